@@ -1,13 +1,13 @@
 """Classifier searches, comparison and the saved scoring model (MLlib).
 
-The searches run MLlib's ``CrossValidator`` over prepared rows with a fold column
-assigned by key hash, so folds do not depend on partitioning, and fit candidates in
-parallel. Prepared rows are checkpointed once and reused by every search.
+The searches fit MLlib estimators over prepared rows with a fold column assigned by
+key hash, so folds do not depend on partitioning, and fit candidates in parallel. Prepared rows are checkpointed once and reused by every search.
 """
 
 from __future__ import annotations
 
 import itertools
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -15,8 +15,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import MinMaxScaler, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, functions as F
+from pyspark.util import inheritable_thread_target
 
 from lumenflow.functions.formatting import correct_flag
 from lumenflow.operators.features import Prepared, assign_folds
@@ -48,48 +48,71 @@ def _accuracy_value(scored: DataFrame) -> float:
 
 
 def cross_validate(train: DataFrame, estimator, param_maps: list[dict], num_folds: int = 6,
-                   parallelism: int = 4):
-    """Fit every candidate on each fold's complement; return the refitted best model and mean accuracies."""
+                   parallelism: int = 8):
+    """Fit every candidate on each fold's complement and score it on the fold.
+
+    Returns the best candidate refitted on all ``train`` rows and each candidate's mean
+    accuracy over the folds (best: highest mean, earliest on ties). Folds come from
+    the ``fold`` column, selected with plain column predicates; each fold's two sides
+    are persisted while its candidates are fitted concurrently, each fit being its
+    own set of distributed jobs.
+    """
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=param_maps, evaluator=evaluator,
-                        numFolds=num_folds, foldCol="fold", parallelism=parallelism, seed=SEED)
-    model = cv.fit(train)
-    return model, [float(m) for m in model.avgMetrics]
+    scores = [[float("nan")] * num_folds for _ in param_maps]
+    pool = ThreadPool(processes=max(1, min(parallelism, len(param_maps))))
+    try:
+        for f in range(num_folds):
+            fit_rows = train.where(F.col("fold") != f).persist()
+            held_out = train.where(F.col("fold") == f).persist()
+
+            def score(i, fit_rows=fit_rows, held_out=held_out):
+                model = estimator.fit(fit_rows, param_maps[i])
+                return i, evaluator.evaluate(model.transform(held_out))
+
+            for i, value in pool.imap_unordered(inheritable_thread_target(score), range(len(param_maps))):
+                scores[i][f] = float(value)
+            fit_rows.unpersist()
+            held_out.unpersist()
+    finally:
+        pool.close()
+    means = [sum(s) / num_folds for s in scores]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    return estimator.fit(train, param_maps[best]), means
 
 
 def _folds(prepared: Prepared, num_folds: int) -> DataFrame:
     return assign_folds(prepared.train(), num_folds=num_folds)
 
 
-def logistic_regression_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 4):
+def logistic_regression_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 8):
     est = LogisticRegression(family="multinomial", labelCol="label", featuresCol="features")
     grid = list(itertools.product(LOGISTIC_REG_PARAMS, LOGISTIC_ELASTIC_NET))
     maps = [{est.regParam: r, est.elasticNetParam: e} for r, e in grid]
-    model, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
+    best, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
     table = search_table(prepared.rows.sparkSession, [(float(r), float(e)) for r, e in grid], scores,
                          "reg_param double, elastic_net_param double")
-    return table, model.bestModel
+    return table, best
 
 
-def decision_tree_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 4):
+def decision_tree_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 8):
     est = DecisionTreeClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(TREE_IMPURITIES, TREE_DEPTHS))
     maps = [{est.impurity: i, est.maxDepth: d} for i, d in grid]
-    model, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
+    best, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
     table = search_table(prepared.rows.sparkSession, [(i, d) for i, d in grid], scores,
                          "impurity string, max_depth int")
-    return table, model.bestModel
+    return table, best
 
 
-def random_forest_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 4):
+def random_forest_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 8):
     est = RandomForestClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(FOREST_SIZES, TREE_DEPTHS, TREE_IMPURITIES))
     maps = [{est.numTrees: n, est.maxDepth: d, est.impurity: i} for n, d, i in grid]
-    model, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
+    best, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
     table = search_table(prepared.rows.sparkSession, [(n, d, i) for n, d, i in grid], scores,
                          "num_trees int, max_depth int, impurity string")
-    return table, model.bestModel
+    return table, best
 
 
 def perceptron_layers(prepared: Prepared) -> list[list[int]]:
@@ -97,14 +120,14 @@ def perceptron_layers(prepared: Prepared) -> list[list[int]]:
     return [[len(prepared.features), *hidden, len(prepared.classes)] for hidden in PERCEPTRON_HIDDEN]
 
 
-def multilayer_perceptron_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 4):
+def multilayer_perceptron_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 8):
     est = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", seed=SEED)
     layers = perceptron_layers(prepared)
     maps = [{est.layers: lay} for lay in layers]
-    model, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
+    best, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
     table = search_table(prepared.rows.sparkSession, [(",".join(str(x) for x in lay),) for lay in layers],
                          scores, "layers string")
-    return table, model.bestModel
+    return table, best
 
 
 def naive_bayes_search(prepared: Prepared, num_folds: int = 6):
@@ -118,7 +141,7 @@ def naive_bayes_search(prepared: Prepared, num_folds: int = 6):
 
 
 def compare_classifiers(prepared: Prepared, families=FAMILIES, num_folds: int = 6,
-                        parallelism: int = 4) -> DataFrame:
+                        parallelism: int = 8) -> DataFrame:
     """``classifier, train_accuracy, test_accuracy`` for each family's chosen, refitted candidate."""
     rows = []
     train, test = prepared.train(), prepared.test()

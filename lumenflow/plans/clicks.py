@@ -51,3 +51,63 @@ def clicks_by_user_and_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clicks_by_time_of_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.clicks_by_time_of_day_events(read_table(spark, data_dir, "events"))
+
+
+# Reference SQL (DuckDB) over the same tables, used to check the jobs above.
+
+# Valid click lines with their typed fields; the base of the other click-log queries.
+_VALID_CLICKS_SQL = r"""
+WITH fields AS (
+    SELECT path, line_no, value,
+           regexp_matches(value, '^([^ ,]*) ([+-]?[0-9]+):([+-]?[0-9]+):([+-]?[0-9]+),([^,]*)$') AS shaped,
+           regexp_extract(value, '^([^ ,]*) ([+-]?[0-9]+):([+-]?[0-9]+):([+-]?[0-9]+),([^,]*)$', 1) AS date,
+           regexp_extract(value, '^([^ ,]*) ([+-]?[0-9]+):([+-]?[0-9]+):([+-]?[0-9]+),([^,]*)$', 2) AS h,
+           regexp_extract(value, '^([^ ,]*) ([+-]?[0-9]+):([+-]?[0-9]+):([+-]?[0-9]+),([^,]*)$', 3) AS m,
+           regexp_extract(value, '^([^ ,]*) ([+-]?[0-9]+):([+-]?[0-9]+):([+-]?[0-9]+),([^,]*)$', 4) AS s,
+           regexp_extract(value, '^([^ ,]*) ([+-]?[0-9]+):([+-]?[0-9]+):([+-]?[0-9]+),([^,]*)$', 5) AS user_id
+    FROM click_lines
+    WHERE value <> 'Datetime,User ID'
+),
+classified AS (
+    SELECT *, shaped AND (starts_with(h, '-') OR TRY_CAST(h AS DOUBLE) < 24) AS valid,
+           CASE WHEN starts_with(h, '-') OR TRY_CAST(h AS DOUBLE) < 6 THEN '0-6'
+                WHEN TRY_CAST(h AS DOUBLE) < 12 THEN '6-12'
+                WHEN TRY_CAST(h AS DOUBLE) < 18 THEN '12-18'
+                ELSE '18-24' END AS bucket
+    FROM fields
+)
+"""
+
+CLICK_HISTOGRAM_SQL = _VALID_CLICKS_SQL + """
+SELECT bucket, COUNT(*) AS clicks FROM classified WHERE valid GROUP BY bucket
+"""
+
+CLICK_LOG_QUARANTINE_SQL = _VALID_CLICKS_SQL + """
+SELECT path, line_no, value FROM classified WHERE NOT valid
+"""
+
+PARSE_CLICK_LOG_SQL = _VALID_CLICKS_SQL + """
+SELECT path, line_no, date, TRY_CAST(h AS INTEGER) AS hour, TRY_CAST(m AS INTEGER) AS minute,
+       TRY_CAST(s AS INTEGER) AS second, user_id
+FROM classified WHERE valid
+"""
+
+DROP_HEADER_LINES_SQL = """
+SELECT path, line_no, value FROM click_lines WHERE value <> 'Datetime,User ID'
+"""
+
+CLICK_TIME_BUCKETS_SQL = _VALID_CLICKS_SQL + """
+SELECT path, line_no, bucket FROM classified WHERE valid
+"""
+
+CLICKS_BY_USER_AND_BUCKET_SQL = _VALID_CLICKS_SQL + """
+SELECT user_id, bucket, COUNT(*) AS clicks FROM classified WHERE valid GROUP BY user_id, bucket
+"""
+
+CLICKS_BY_TIME_OF_DAY_EVENTS_SQL = """
+SELECT CASE WHEN hour(ts) < 6 THEN '0-6' WHEN hour(ts) < 12 THEN '6-12'
+            WHEN hour(ts) < 18 THEN '12-18' ELSE '18-24' END AS bucket,
+       COUNT(*) AS clicks
+FROM events WHERE event_type = 'click' AND ts IS NOT NULL
+GROUP BY 1
+"""

@@ -28,3 +28,51 @@ def replay_exports_to_topic(spark: SparkSession, data_dir: str, topic_dir: str |
     messages = ops.replay_segments(read_table(spark, data_dir, "export_files"))
     write_topic(messages, topic)
     return spark.read.parquet(topic).select("path", "seq", "value")
+
+
+# Reference SQL (DuckDB) over the same tables, used to check the jobs above.
+
+# Each message with the first failing check's reason (null when good) and typed fields.
+_PARSED_MESSAGES = r"""
+WITH decoded AS (
+    SELECT partition, "offset", value, TRY(decode(value)) AS text FROM topic_records),
+split AS (
+    SELECT *, string_split(regexp_replace(text, '\r$', ''), ',') AS f FROM decoded),
+fields AS (
+    SELECT partition, "offset", value, text, f, len(f) AS n_fields,
+           trim(f[1], ' ') AS r1, trim(f[2], ' ') AS r2, trim(f[3], ' ') AS r3, trim(f[4], ' ') AS r4,
+           f[5] AS class
+    FROM split),
+checked AS (
+    SELECT *,
+           list_bool_and(list_transform([r1, r2, r3, r4], lambda x: COALESCE(regexp_matches(x,
+               '^[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)$'), false))) AS numeric,
+           TRY_CAST(r1 AS FLOAT) AS sepal_length, TRY_CAST(r2 AS FLOAT) AS sepal_width,
+           TRY_CAST(r3 AS FLOAT) AS petal_length, TRY_CAST(r4 AS FLOAT) AS petal_width
+    FROM fields),
+reasoned AS (
+    SELECT *, CASE
+        WHEN value IS NULL THEN 'null_value'
+        WHEN text IS NULL THEN 'invalid_utf8'
+        WHEN n_fields < 5 THEN 'missing_fields'
+        WHEN NOT numeric THEN 'not_a_number'
+        WHEN NOT list_bool_and(list_transform([sepal_length, sepal_width, petal_length, petal_width],
+                 lambda x: x IS NOT NULL AND isfinite(x))) THEN 'not_finite'
+        END AS reason
+    FROM checked)
+"""
+
+PARSE_MEASUREMENT_MESSAGES_SQL = _PARSED_MESSAGES + """
+SELECT partition, "offset", sepal_length, sepal_width, petal_length, petal_width, class
+FROM reasoned WHERE reason IS NULL
+"""
+
+MESSAGE_REJECTS_SQL = _PARSED_MESSAGES + """
+SELECT partition, "offset", reason FROM reasoned WHERE reason IS NOT NULL
+"""
+
+REPLAY_EXPORTS_TO_TOPIC_SQL = """
+SELECT path, i::BIGINT AS seq, encode(parts[i + 1]) AS value
+FROM (SELECT path, string_split(content, chr(10)) AS parts FROM export_files) f,
+     range(1, len(f.parts)) t(i)
+"""

@@ -149,3 +149,36 @@ def replay_and_score(spark: SparkSession, data_dir: str, run_dir: str | None = N
     messages = read_topic_stream(spark, topic, schema=schema)
     scored = ss.score_messages(messages, model, ids=ss.FILE_IDS)
     return _monitor(spark, scored, run, ids=ss.FILE_IDS, topic=topic)
+
+
+# Reference SQL (DuckDB) over the same tables, used to check the jobs above.
+
+COUNT_LINES_ON_UPLOAD_SQL = """
+SELECT e.name AS path, COALESCE(c.n, 0)::BIGINT AS n_lines
+FROM (SELECT DISTINCT name FROM upload_events WHERE event_type = 'OBJECT_FINALIZE') e
+LEFT JOIN (SELECT path, COUNT(*) AS n FROM text_lines GROUP BY path) c ON c.path = e.name
+"""
+
+PUBLISH_FILE_ARRIVALS_SQL = """
+SELECT DISTINCT event_id, encode(name) AS value FROM upload_events WHERE event_type = 'OBJECT_FINALIZE'
+"""
+
+COUNT_NOTIFIED_FILES_SQL = """
+WITH named AS (
+    SELECT message_id, delivery_attempt, TRY(decode(data)) AS filename FROM file_notices),
+segments AS (
+    SELECT path, 1 + SUM(length(value || eol) - length(replace(value || eol, chr(10), ''))) AS n_segments
+    FROM text_lines GROUP BY path),
+empty AS (
+    SELECT DISTINCT name FROM upload_events WHERE event_type = 'OBJECT_FINALIZE' AND size = 0),
+counted AS (
+    SELECT n.message_id, n.delivery_attempt, n.filename,
+           CASE WHEN n.filename IS NULL OR n.filename = '' OR starts_with(n.filename, '/')
+                     OR list_contains(string_split(n.filename, '/'), '..') THEN NULL
+                WHEN s.n_segments IS NOT NULL THEN s.n_segments
+                WHEN e.name IS NOT NULL THEN 1 END::BIGINT AS n_lines
+    FROM named n LEFT JOIN segments s ON s.path = n.filename LEFT JOIN empty e ON e.name = n.filename)
+SELECT message_id, delivery_attempt, filename, n_lines,
+       'Number of lines in the file, ' || filename || ': ' || n_lines AS report
+FROM counted
+"""

@@ -61,3 +61,62 @@ def file_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconstruct_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reconstruct_files(text_lines(spark, data_dir))
+
+
+# Reference SQL (DuckDB) over the same tables, used to check the jobs above.
+# Words are runs of characters outside Python's whitespace set (RE2 syntax).
+
+_WORDS = r"'[^\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'"
+
+LINE_COUNT_SQL = "SELECT COUNT(*) AS n_lines FROM text_lines"
+
+MEAN_WORDS_PER_LINE_SQL = f"""
+SELECT CASE WHEN COUNT(*) = 0 THEN 'NaN'::DOUBLE
+            ELSE SUM(len(regexp_extract_all(value, {_WORDS})))::DOUBLE / COUNT(*) END AS avg_words
+FROM text_lines
+"""
+
+MERGEABLE_WORD_MEAN_BY_FILE_SQL = f"""
+SELECT path, SUM(len(regexp_extract_all(value, {_WORDS})))::BIGINT AS n_words, COUNT(*) AS n_lines,
+       SUM(len(regexp_extract_all(value, {_WORDS})))::DOUBLE / COUNT(*) AS avg_words
+FROM text_lines GROUP BY path
+"""
+
+WORDS_PER_LINE_SQL = f"""
+SELECT path, line_no, len(regexp_extract_all(value, {_WORDS}))::INTEGER AS n_words FROM text_lines
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, COUNT(*) AS n
+FROM (SELECT unnest(regexp_extract_all(value, {_WORDS})) AS word FROM text_lines)
+GROUP BY word
+"""
+
+DISTINCT_WORDS_SQL = f"""
+SELECT COUNT(DISTINCT word) AS n_distinct
+FROM (SELECT unnest(regexp_extract_all(value, {_WORDS})) AS word FROM text_lines)
+"""
+
+FILE_LINE_STATS_SQL = f"""
+SELECT path, COUNT(*) AS n_lines,
+       (1 + SUM(length(value || eol) - length(replace(value || eol, chr(10), ''))))::BIGINT AS n_segments,
+       SUM(len(regexp_extract_all(value, {_WORDS})))::BIGINT AS n_words,
+       COUNT(*) FILTER (WHERE len(regexp_extract_all(value, {_WORDS})) = 0) AS n_blank
+FROM text_lines GROUP BY path
+"""
+
+RECONSTRUCT_FILES_SQL = """
+SELECT path, text, length(text)::BIGINT AS n_chars
+FROM (SELECT path, string_agg(value || eol, '' ORDER BY line_no) AS text FROM text_lines GROUP BY path)
+"""
+
+# Streamed line counts per path equal the batch counts.
+COUNT_LINES_PER_PATH_SQL = "SELECT path, COUNT(*) AS n_lines FROM text_lines GROUP BY path"
+
+MEAN_WORDS_STREAM_SQL = f"""
+SELECT COALESCE(SUM(len(regexp_extract_all(value, {_WORDS}))), 0)::BIGINT AS n_words,
+       COUNT(*) AS n_lines,
+       CASE WHEN COUNT(*) = 0 THEN 'NaN'::DOUBLE
+            ELSE SUM(len(regexp_extract_all(value, {_WORDS})))::DOUBLE / COUNT(*) END AS avg_words
+FROM text_lines
+"""
