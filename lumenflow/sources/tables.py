@@ -37,15 +37,27 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.S
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of new Parquet files.
 
-    A file stream watches a folder, so the table's folder is watched and only files
-    named like the table are taken. Files that appear later are read as new batches.
+    A table stored as a folder (``<name>.parquet/part-*``) is watched as that folder.
+    A table stored as a single file is watched through its parent folder, taking only
+    files with the table's name. Files that appear later are read as new batches.
     """
+    path = table_path(data_dir, name)
     if schema is None:
-        schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+        schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a directory, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,

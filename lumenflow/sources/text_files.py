@@ -28,7 +28,7 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     Each file becomes one value in one task, so this suits files that fit in a task's
     memory; large files should be read with :func:`read_lines` instead.
     """
-    df = spark.read.option("wholetext", True).text(path)
+    df = spark.read.text(path, wholetext=True)
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
 
 
