@@ -9,17 +9,14 @@ user are not checked; the user may be empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # The header line of a click-log file.
 HEADER = "Datetime,User ID"
 
-# date (no space, no comma), one space, three signed integer fields, one comma, user (no comma).
-CLICK_LINE_PATTERN = r"\A([^ ,]*) ([+-]?[0-9]+):([+-]?[0-9]+):([+-]?[0-9]+),([^,]*)\z"
 
-
-def _field(value: Column, i: int) -> Column:
-    return F.regexp_extract(value, CLICK_LINE_PATTERN, i)
+# One clock field: an optional sign then ASCII digits.
+CLOCK_FIELD_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def is_header(value: Column) -> Column:
@@ -34,25 +31,31 @@ def hour_below_24(hour_text: Column) -> Column:
     return negative | small
 
 
-def parse_fields(value: Column) -> dict[str, Column]:
-    """Validity flag and typed fields of a click line (fields are meaningful when valid)."""
-    matches = value.rlike(CLICK_LINE_PATTERN)
-    hour_text = _field(value, 2)
-    valid = matches & hour_below_24(hour_text)
-    return {
-        "valid": valid,
-        "date": _field(value, 1),
-        "hour": _to_int(hour_text),
-        "minute": _to_int(_field(value, 3)),
-        "second": _to_int(_field(value, 4)),
-        "user_id": _field(value, 5),
-        "negative_hour": hour_text.startswith("-"),
-    }
-
-
-def _to_int(text: Column) -> Column:
-    """Signed digit text as INT; null only when the value does not fit in 32 bits."""
-    return text.try_cast("int")
+def parse_click_lines(lines: DataFrame, keep: list[str], value: str = "value",
+                      metrics: str = "click_lines") -> DataFrame:
+    """Columns ``keep``, ``valid`` and the typed fields of each line (fields are meaningful when valid).
+
+    Splitting on the single-character separators is cheaper than a regular expression
+    over the whole line; the stages are separate projections so each split runs once.
+    The result is observed under ``metrics``; the observation keeps a later filter on
+    ``valid`` above the parse instead of re-inlining it below.
+    """
+    parts = lines.select(*keep, F.split(F.col(value), ",", -1).alias("_c"))
+    head = parts.select(*keep, F.size("_c").alias("_nc"), F.get("_c", 1).alias("user_id"),
+                        F.split(F.get("_c", 0), " ", -1).alias("_s"))
+    clock = head.select(*keep, "_nc", "user_id", F.size("_s").alias("_ns"), F.get("_s", 0).alias("date"),
+                        F.split(F.get("_s", 1), ":", -1).alias("_t"))
+    fields = clock.select(*keep, "_nc", "_ns", "user_id", "date", F.size("_t").alias("_nt"),
+                          *(F.get("_t", i).alias(f"_f{i}") for i in range(3)))
+    shaped = ((F.col("_nc") == 2) & (F.col("_ns") == 2) & (F.col("_nt") == 3)
+              & F.col("_f0").rlike(CLOCK_FIELD_PATTERN) & F.col("_f1").rlike(CLOCK_FIELD_PATTERN)
+              & F.col("_f2").rlike(CLOCK_FIELD_PATTERN))
+    typed = fields.select(
+        *keep, F.coalesce(shaped & hour_below_24(F.col("_f0")), F.lit(False)).alias("valid"),
+        "date", F.col("_f0").try_cast("int").alias("hour"), F.col("_f1").try_cast("int").alias("minute"),
+        F.col("_f2").try_cast("int").alias("second"), "user_id",
+        F.coalesce(F.col("_f0").startswith("-"), F.lit(False)).alias("negative_hour"))
+    return typed.observe(metrics, F.count(F.lit(1)).alias("lines"), F.count(F.when(~F.col("valid"), 1)).alias("bad"))
 
 
 def time_of_day_bucket(hour: Column, negative: Column | None = None) -> Column:

@@ -15,7 +15,7 @@ Checks run in order and the first failure names the reason:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from lumenflow.operators.measurements import FEATURES
 
@@ -35,27 +35,45 @@ def encode_utf8(text: Column) -> Column:
     return F.encode(text, "UTF-8")
 
 
-def parse_measurement_payload(payload: Column, features=FEATURES) -> dict[str, Column]:
-    """``reason`` (null when the message is good), the float features and ``class``."""
-    text = decode_utf8(payload)
-    fields = F.split(F.regexp_replace(text, r"\r\z", ""), ",", -1)
-    raw = [F.btrim(F.get(fields, i), F.lit(" ")) for i in range(len(features))]
-    numeric = None
-    finite = None
-    values = []
-    for r in raw:
-        is_num = F.coalesce(r.rlike(NUMBER_PATTERN), F.lit(False))
-        v = F.when(is_num, r.try_cast("float"))
-        fin = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-        numeric = is_num if numeric is None else numeric & is_num
-        finite = fin if finite is None else finite & fin
-        values.append(v)
-    reason = (F.when(payload.isNull(), F.lit("null_value"))
-              .when(text.isNull(), F.lit("invalid_utf8"))
-              .when(F.size(fields) < len(features) + 1, F.lit("missing_fields"))
+def parse_measurements(messages: DataFrame, keep: list[str], value: str = "value",
+                       features=FEATURES, metrics: str = "measurement_messages") -> DataFrame:
+    """Columns ``keep``, ``reason`` (null when the message is good), the float features and ``class``.
+
+    The work is staged as successive projections (decode and split once, then trim and
+    convert each field once, then decide the reason), so no intermediate value is
+    recomputed inside the later conditions. The result is observed under ``metrics``
+    (messages and rejects seen); the observation also keeps a later filter on
+    ``reason`` above the parse, so a filter does not re-inline the whole parse below
+    it and every message is parsed once.
+    """
+    d = len(features)
+    decoded = messages.select(*keep, F.col(value).isNull().alias("_null"),
+                              decode_utf8(F.col(value)).alias("_text"))
+    split = decoded.select(*keep, "_null", "_text",
+                           F.split(F.regexp_replace("_text", r"\r\z", ""), ",", -1).alias("_fields"))
+    raw = split.select(*keep, "_null", "_text", F.size("_fields").alias("_n"),
+                       *(F.btrim(F.get("_fields", i), F.lit(" ")).alias(f"_r{i}") for i in range(d)),
+                       F.get("_fields", d).alias("class"))
+    typed = raw.select(*keep, "_null", "_text", "_n", "class",
+                       *(F.coalesce(F.col(f"_r{i}").rlike(NUMBER_PATTERN), F.lit(False)).alias(f"_ok{i}")
+                         for i in range(d)),
+                       *(F.col(f"_r{i}").try_cast("float").alias(f"_v{i}") for i in range(d)))
+    numeric = _all(F.col(f"_ok{i}") for i in range(d))
+    finite = _all(F.col(f"_v{i}").isNotNull() & ~F.isnan(f"_v{i}") & (F.abs(f"_v{i}") != F.lit(float("inf")))
+                  for i in range(d))
+    reason = (F.when(F.col("_null"), F.lit("null_value"))
+              .when(F.col("_text").isNull(), F.lit("invalid_utf8"))
+              .when(F.col("_n") < d + 1, F.lit("missing_fields"))
               .when(~numeric, F.lit("not_a_number"))
               .when(~finite, F.lit("not_finite")))
-    out = {"reason": reason}
-    out.update({f: v for f, v in zip(features, values)})
-    out["class"] = F.get(fields, len(features))
+    parsed = typed.select(*keep, reason.alias("reason"),
+                          *(F.when(F.col(f"_ok{i}"), F.col(f"_v{i}")).alias(f) for i, f in enumerate(features)),
+                          "class")
+    return parsed.observe(metrics, F.count(F.lit(1)).alias("messages"), F.count("reason").alias("rejected"))
+
+
+def _all(conds):
+    out = None
+    for c in conds:
+        out = c if out is None else out & c
     return out

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from lumenflow.functions.clicks import is_header, parse_fields, time_of_day_bucket
+from lumenflow.functions.clicks import is_header, parse_click_lines, time_of_day_bucket
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:
@@ -20,8 +20,7 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
 
 def _classified(lines: DataFrame) -> DataFrame:
     """Non-header lines with their parsed fields and a ``valid`` flag."""
-    fields = parse_fields(F.col("value"))
-    return drop_header_lines(lines).select("path", "line_no", "value", *(c.alias(n) for n, c in fields.items()))
+    return parse_click_lines(drop_header_lines(lines), ["path", "line_no", "value"])
 
 
 def parse_click_log(lines: DataFrame) -> DataFrame:

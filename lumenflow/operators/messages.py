@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from lumenflow.functions.messages import encode_utf8, parse_measurement_payload
+from lumenflow.functions.messages import encode_utf8, parse_measurements
 from lumenflow.operators.measurements import FEATURES
 
 
 def parse_with_reasons(messages: DataFrame) -> DataFrame:
     """``partition, offset, reason`` (null when good), four float features and ``class``."""
-    parsed = parse_measurement_payload(F.col("value"))
-    return messages.select("partition", "offset", *(c.alias(n) for n, c in parsed.items()))
+    return parse_measurements(messages, ["partition", "offset"])
 
 
 def parse_measurement_messages(messages: DataFrame) -> DataFrame:

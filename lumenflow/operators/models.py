@@ -52,33 +52,31 @@ def cross_validate(train: DataFrame, estimator, param_maps: list[dict], num_fold
     """Fit every candidate on each fold's complement and score it on the fold.
 
     Returns the best candidate refitted on all ``train`` rows and each candidate's mean
-    accuracy over the folds (best: highest mean, earliest on ties). Folds come from
-    the ``fold`` column, selected with plain column predicates; each fold's two sides
-    are persisted while its candidates are fitted concurrently, each fit being its
-    own set of distributed jobs.
+    accuracy over the folds (best: highest mean, earliest on ties). The training rows
+    are persisted once; each fold's sides are plain column filters over them, and all
+    (fold, candidate) fits run concurrently, each fit being its own distributed jobs.
     """
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
+    train = train.persist()
     scores = [[float("nan")] * num_folds for _ in param_maps]
-    pool = ThreadPool(processes=max(1, min(parallelism, len(param_maps))))
+
+    def score(task):
+        i, f = task
+        model = estimator.fit(train.where(F.col("fold") != f), param_maps[i])
+        return i, f, evaluator.evaluate(model.transform(train.where(F.col("fold") == f)))
+
+    tasks = [(i, f) for f in range(num_folds) for i in range(len(param_maps))]
+    pool = ThreadPool(processes=max(1, min(parallelism, len(tasks))))
     try:
-        for f in range(num_folds):
-            fit_rows = train.where(F.col("fold") != f).persist()
-            held_out = train.where(F.col("fold") == f).persist()
-
-            def score(i, fit_rows=fit_rows, held_out=held_out):
-                model = estimator.fit(fit_rows, param_maps[i])
-                return i, evaluator.evaluate(model.transform(held_out))
-
-            for i, value in pool.imap_unordered(inheritable_thread_target(score), range(len(param_maps))):
-                scores[i][f] = float(value)
-            fit_rows.unpersist()
-            held_out.unpersist()
+        for i, f, value in pool.imap_unordered(inheritable_thread_target(score), tasks):
+            scores[i][f] = float(value)
+        means = [sum(s) / num_folds for s in scores]
+        best = max(range(len(means)), key=lambda i: (means[i], -i))
+        return estimator.fit(train, param_maps[best]), means
     finally:
         pool.close()
-    means = [sum(s) / num_folds for s in scores]
-    best = max(range(len(means)), key=lambda i: (means[i], -i))
-    return estimator.fit(train, param_maps[best]), means
+        train.unpersist()
 
 
 def _folds(prepared: Prepared, num_folds: int) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from lumenflow.operators import clicks as ops
 from lumenflow.plans.common import materialize
 from lumenflow.session import new_run_dir
-from lumenflow.sources.tables import read_table
+from lumenflow.sources.tables import read_table, spread
 from lumenflow.sources.text_files import write_key_counts
 
 
 def click_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "click_lines")
+    return spread(read_table(spark, data_dir, "click_lines"))
 
 
 def click_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lumenflow.operators import messages as ops
 from lumenflow.session import new_run_dir
-from lumenflow.sources.tables import read_table
+from lumenflow.sources.tables import read_table, spread
 from lumenflow.sources.topics import write_topic
 
 
 def parse_measurement_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed rows of good messages; rejects with their reason are written to ``rejects``."""
     out = out_dir or new_run_dir(spark, "parse_measurement_messages")
-    messages = read_table(spark, data_dir, "topic_records")
+    messages = spread(read_table(spark, data_dir, "topic_records"))
     ops.message_rejects(messages).write.mode("overwrite").parquet(f"{out}/rejects")
     return ops.parse_measurement_messages(messages)
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.message_rejects(read_table(spark, data_dir, "topic_records"))
+    return ops.message_rejects(spread(read_table(spark, data_dir, "topic_records")))
 
 
 def replay_exports_to_topic(spark: SparkSession, data_dir: str, topic_dir: str | None = None) -> DataFrame:

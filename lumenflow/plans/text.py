@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lumenflow.operators import text as ops
 from lumenflow.plans.common import materialize
 from lumenflow.session import new_run_dir
-from lumenflow.sources.tables import read_table
+from lumenflow.sources.tables import read_table, spread
 from lumenflow.sources.text_files import write_csv, write_lines
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return spread(read_table(spark, data_dir, "text_lines"))
 
 
 def line_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

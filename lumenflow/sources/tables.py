@@ -67,3 +67,17 @@ def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give per-row work at least one task per core.
+
+    A scan that yields fewer splits than the session's default parallelism (a small
+    table in one row group, say) is spread round-robin before CPU-heavy per-row work.
+    A large input already yields many splits and is left as it is, so it pays no
+    shuffle. Filters and column pruning still reach the scan below the spread.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.formatting import correct_flag, format_percent
-from lumenflow.functions.messages import parse_measurement_payload
+from lumenflow.functions.messages import parse_measurements
 from lumenflow.operators.measurements import FEATURES
 from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches
 
@@ -37,27 +37,26 @@ def _names(ids) -> list[str]:
 
 def parse_messages(messages: DataFrame, ids=TOPIC_IDS) -> DataFrame:
     """Message ``ids``, ``reason`` (null when good), the four float features and ``class``."""
-    parsed = parse_measurement_payload(F.col("value"))
-    return messages.select(*_names(ids), *(c.alias(n) for n, c in parsed.items()))
+    return parse_measurements(messages, _names(ids))
 
 
 def score_messages(messages: DataFrame, model: PipelineModel, ids=TOPIC_IDS) -> DataFrame:
-    """Parsed messages scored by ``model``; a good message of a class the model does not know
-    gets reason ``unseen_class``. Columns: ids, ``reason, class, label, prediction, correct``.
+    """Parsed messages scored by ``model`` in one pass; a good message of a class the model
+    does not know gets reason ``unseen_class``. Columns: ids, ``reason, class, label,
+    prediction, correct`` (the last three null for rejects).
+
+    The saved pipeline maps unknown classes to an extra index and replaces missing or
+    non-finite features, so it runs over every parsed message without failing.
     """
     known = len(model.stages[0].labels)
-    parsed = parse_messages(messages, ids)
-    good = parsed.where(F.col("reason").isNull())
-    scored = model.transform(good).select(
-        *_names(ids),
-        F.when(F.col("label") >= known, F.lit("unseen_class")).alias("reason"),
-        "class", "label", "prediction")
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        *_names(ids), "reason", "class",
-        F.lit(None).cast("double").alias("label"), F.lit(None).cast("double").alias("prediction"))
-    both = scored.unionByName(bad)
-    return both.withColumn("correct", F.when(F.col("reason").isNull(),
-                                             correct_flag(F.col("prediction"), F.col("label"))))
+    scored = model.transform(parse_messages(messages, ids))
+    reason = F.coalesce(F.col("reason"), F.when(F.col("label") >= known, F.lit("unseen_class")))
+    staged = scored.select(*_names(ids), reason.alias("reason"), "class", "label", "prediction")
+    good = F.col("reason").isNull()
+    return staged.select(*_names(ids), "reason", "class",
+                         F.when(good, F.col("label")).alias("label"),
+                         F.when(good, F.col("prediction")).alias("prediction"),
+                         F.when(good, correct_flag(F.col("prediction"), F.col("label"))).alias("correct"))
 
 
 def _ids_of(scored: DataFrame) -> list[str]:
