@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lumenflow.operators.messages import replay_segments
 from lumenflow.plans.measurements import saved_model_path
 from lumenflow.session import new_run_dir
 from lumenflow.sources.tables import read_table, read_table_stream
-from lumenflow.sources.topics import read_topic_stream, write_topic
+from lumenflow.sources.topics import read_topic_stream
 from lumenflow.streaming import clicks as sc
 from lumenflow.streaming import scoring as ss
 from lumenflow.streaming import text as st
 from lumenflow.streaming import uploads as su
+from lumenflow.streaming.replay import REPLAYED, start_replay
 from lumenflow.streaming.sinks import run_to_end, run_together
 
 
@@ -139,14 +139,19 @@ def monitor_predictions(spark: SparkSession, data_dir: str, run_dir: str | None
     return _monitor(spark, scored, run)
 
 
-def replay_and_score(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Replay export files to a topic, score the topic live and report message counts and accuracy."""
+def replay_and_score(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay export files to a topic, score the topic live and report message counts and accuracy.
+
+    Both ends are checkpointed streams: the replay appends each new file's lines to the
+    topic exactly once, and the scoring queries read the topic as it grows.
+    """
     run = _run_dir(spark, "replay_and_score", run_dir)
     topic = f"{run}/topic"
-    write_topic(replay_segments(read_table(spark, data_dir, "export_files")), topic)
+    files = read_table_stream(spark, data_dir, "export_files", max_files_per_trigger=max_files_per_trigger)
+    run_to_end(start_replay(files, topic, f"{run}/checkpoints/replay"))
     model = PipelineModel.load(saved_model_path(spark, data_dir, f"{run}/model"))
-    schema = spark.read.parquet(topic).schema
-    messages = read_topic_stream(spark, topic, schema=schema)
+    messages = read_topic_stream(spark, topic, schema=REPLAYED)
     scored = ss.score_messages(messages, model, ids=ss.FILE_IDS)
     return _monitor(spark, scored, run, ids=ss.FILE_IDS, topic=topic)
 

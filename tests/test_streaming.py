@@ -119,3 +119,20 @@ def test_predictions_resume_without_loss_or_repeats(spark, scratch, sf001):
     summary = streams.monitor_predictions(spark, sf001).first()
     assert summary["n_scored"] + summary["n_rejected"] == topic.count()
     assert summary["n_scored"] == rows.count()
+
+
+def test_replay_and_score_counts_every_line(spark, scratch, sf001):
+    from lumenflow.operators.messages import replay_segments
+
+    data, run = os.path.join(scratch, "data"), os.path.join(scratch, "run")
+    os.makedirs(data)
+    read_table(spark, sf001, "measurements").write.parquet(os.path.join(data, "measurements.parquet"))
+    exports = read_table(spark, sf001, "export_files")
+    paths = [r["path"] for r in exports.select("path").orderBy("path").collect()]
+    _append(exports.where(F.col("path") == paths[0]), data, "export_files")
+    first = streams.replay_and_score(spark, data, run).first()
+    _append(exports.where(F.col("path") != paths[0]), data, "export_files")
+    final = streams.replay_and_score(spark, data, run).first()
+    expected = replay_segments(exports).count()
+    assert final["n_messages"] == expected >= first["n_messages"]
+    assert final["n_scored"] + final["n_rejected"] == expected
