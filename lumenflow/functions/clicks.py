@@ -33,7 +33,11 @@ def hour_below_24(hour_text: Column) -> Column:
 
 def parse_click_lines(lines: DataFrame, keep: list[str], value: str = "value",
                       metrics: str = "click_lines") -> DataFrame:
-    """Columns ``keep``, ``valid`` and the typed fields of each line (fields are meaningful when valid).
+    """Columns ``keep``, ``valid``, ``problem`` and the typed fields of each line.
+
+    ``problem`` names the first rule a malformed line breaks (``comma_count``,
+    ``space_count``, ``clock_fields``, ``clock_digits``, ``hour_range``) and is null
+    for a valid line; the typed fields are meaningful when the line is valid.
 
     Splitting on the single-character separators is cheaper than a regular expression
     over the whole line; the stages are separate projections so each split runs once.
@@ -50,8 +54,15 @@ def parse_click_lines(lines: DataFrame, keep: list[str], value: str = "value",
     shaped = ((F.col("_nc") == 2) & (F.col("_ns") == 2) & (F.col("_nt") == 3)
               & F.col("_f0").rlike(CLOCK_FIELD_PATTERN) & F.col("_f1").rlike(CLOCK_FIELD_PATTERN)
               & F.col("_f2").rlike(CLOCK_FIELD_PATTERN))
+    problem = (F.when(F.col("_nc") != 2, F.lit("comma_count"))
+               .when(F.col("_ns") != 2, F.lit("space_count"))
+               .when(F.col("_nt") != 3, F.lit("clock_fields"))
+               .when(~(F.col("_f0").rlike(CLOCK_FIELD_PATTERN) & F.col("_f1").rlike(CLOCK_FIELD_PATTERN)
+                       & F.col("_f2").rlike(CLOCK_FIELD_PATTERN)), F.lit("clock_digits"))
+               .when(~hour_below_24(F.col("_f0")), F.lit("hour_range")))
     typed = fields.select(
         *keep, F.coalesce(shaped & hour_below_24(F.col("_f0")), F.lit(False)).alias("valid"),
+        problem.alias("problem"),
         "date", F.col("_f0").try_cast("int").alias("hour"), F.col("_f1").try_cast("int").alias("minute"),
         F.col("_f2").try_cast("int").alias("second"), "user_id",
         F.coalesce(F.col("_f0").startswith("-"), F.lit(False)).alias("negative_hour"))

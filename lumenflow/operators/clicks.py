@@ -58,3 +58,12 @@ def clicks_by_time_of_day_events(events: DataFrame, click_type: str = "click") -
     clicks = events.where((F.col("event_type") == click_type) & F.col("ts").isNotNull())
     return (clicks.select(time_of_day_bucket(F.hour("ts")).alias("bucket"))
             .groupBy("bucket").agg(F.count(F.lit(1)).alias("clicks")))
+
+
+def click_quarantine_summary(lines: DataFrame) -> DataFrame:
+    """``path, problem, n_lines``: malformed lines per file and the first rule they break.
+
+    Points at the log producers that write broken lines, and how they break them.
+    """
+    bad = _classified(lines).where(~F.col("valid"))
+    return bad.groupBy("path", "problem").agg(F.count(F.lit(1)).alias("n_lines"))

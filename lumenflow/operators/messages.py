@@ -34,3 +34,8 @@ def replay_segments(files: DataFrame, skip: int = 1) -> DataFrame:
     segments = files.select("path", F.posexplode(F.split(F.col("content"), "\n", -1)).alias("seq", "segment"))
     return (segments.where(F.col("seq") >= skip)
             .select("path", F.col("seq").cast("bigint").alias("seq"), encode_utf8(F.col("segment")).alias("value")))
+
+
+def message_reject_summary(messages: DataFrame) -> DataFrame:
+    """``partition, reason, n_messages``: rejected messages per topic partition and reason."""
+    return message_rejects(messages).groupBy("partition", "reason").agg(F.count(F.lit(1)).alias("n_messages"))

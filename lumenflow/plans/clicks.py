@@ -29,6 +29,11 @@ def click_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return result
 
 
+def click_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed click-log lines counted per file and per first broken rule."""
+    return ops.click_quarantine_summary(click_lines(spark, data_dir))
+
+
 def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.click_log_quarantine(click_lines(spark, data_dir))
 
@@ -111,3 +116,21 @@ SELECT CASE WHEN hour(ts) < 6 THEN '0-6' WHEN hour(ts) < 12 THEN '6-12'
 FROM events WHERE event_type = 'click' AND ts IS NOT NULL
 GROUP BY 1
 """
+
+CLICK_QUARANTINE_SUMMARY_SQL = r"""
+WITH parts AS (
+    SELECT path, string_split(value, ',') AS c FROM click_lines WHERE value <> 'Datetime,User ID'),
+heads AS (SELECT path, c, string_split(c[1], ' ') AS s FROM parts),
+clocks AS (SELECT path, c, s, string_split(s[2], ':') AS t FROM heads),
+judged AS (
+    SELECT path, CASE
+        WHEN len(c) <> 2 THEN 'comma_count'
+        WHEN len(s) <> 2 THEN 'space_count'
+        WHEN len(t) <> 3 THEN 'clock_fields'
+        WHEN NOT (regexp_full_match(t[1], '[+-]?[0-9]+') AND regexp_full_match(t[2], '[+-]?[0-9]+')
+                  AND regexp_full_match(t[3], '[+-]?[0-9]+')) THEN 'clock_digits'
+        WHEN NOT (starts_with(t[1], '-') OR TRY_CAST(t[1] AS DOUBLE) < 24) THEN 'hour_range'
+        END AS problem
+    FROM clocks)
+SELECT path, problem, COUNT(*) AS n_lines FROM judged WHERE problem IS NOT NULL GROUP BY path, problem
+"""

@@ -18,6 +18,11 @@ def parse_measurement_messages(spark: SparkSession, data_dir: str, out_dir: str
     return ops.parse_measurement_messages(messages)
 
 
+def message_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected measurement messages counted per topic partition and reason."""
+    return ops.message_reject_summary(spread(read_table(spark, data_dir, "topic_records")))
+
+
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.message_rejects(spread(read_table(spark, data_dir, "topic_records")))
 
@@ -76,3 +81,7 @@ SELECT path, i::BIGINT AS seq, encode(parts[i + 1]) AS value
 FROM (SELECT path, string_split(content, chr(10)) AS parts FROM export_files) f,
      range(1, len(f.parts)) t(i)
 """
+
+MESSAGE_REJECT_SUMMARY_SQL = _PARSED_MESSAGES + """
+SELECT partition, reason, COUNT(*) AS n_messages FROM reasoned WHERE reason IS NOT NULL GROUP BY partition, reason
+"""

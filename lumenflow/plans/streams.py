@@ -68,6 +68,15 @@ def word_count_stream(spark: SparkSession, data_dir: str, run_dir: str | None =
     return st.read_word_counts(spark, f"{run}/counts")
 
 
+def file_line_stats_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-file line records, LF segments, words and blank lines, kept up to date as lines stream in."""
+    run = _run_dir(spark, "file_line_stats_stream", run_dir)
+    lines = read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger=max_files_per_trigger)
+    run_to_end(st.start_file_line_stats(lines, f"{run}/stats", f"{run}/checkpoint"))
+    return st.read_file_line_stats(spark, f"{run}/stats")
+
+
 def count_lines_on_upload(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Line count of every finalized upload, from the stream of storage events, keyed by path."""

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.text import word_count as words_in, words
-from lumenflow.operators.text import safe_mean
+from lumenflow.operators.text import file_line_stats, safe_mean
 from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches
 
 PATH_COUNTS = T.StructType([T.StructField("path", T.StringType()), T.StructField("n_lines", T.LongType())])
 WORD_TOTALS = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_lines", T.LongType())])
+FILE_STATS = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("n_lines", T.LongType()),
+    T.StructField("n_segments", T.LongType()), T.StructField("n_words", T.LongType()),
+    T.StructField("n_blank", T.LongType())])
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 
 
@@ -64,3 +68,13 @@ def start_word_counts(lines: DataFrame, out_dir: str, checkpoint: str, name: str
 
 def read_word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_by_key(read_batches(spark, out_dir, WORD_COUNTS), ["word"])
+
+
+def start_file_line_stats(lines: DataFrame, out_dir: str, checkpoint: str, name: str | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep per-file line, segment, word and blank-line totals up to date; all are sums."""
+    return _start(file_line_stats(lines), out_dir, checkpoint, name, available_now)
+
+
+def read_file_line_stats(spark: SparkSession, out_dir: str) -> DataFrame:
+    return latest_by_key(read_batches(spark, out_dir, FILE_STATS), ["path"])

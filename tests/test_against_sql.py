@@ -51,6 +51,9 @@ CASES = {
     "parse_measurement_messages": (messages.parse_measurement_messages, messages.PARSE_MEASUREMENT_MESSAGES_SQL),
     "message_rejects": (messages.message_rejects, messages.MESSAGE_REJECTS_SQL),
     "replay_exports_to_topic": (messages.replay_exports_to_topic, messages.REPLAY_EXPORTS_TO_TOPIC_SQL),
+    "click_quarantine_summary": (clicks.click_quarantine_summary, clicks.CLICK_QUARANTINE_SUMMARY_SQL),
+    "message_reject_summary": (messages.message_reject_summary, messages.MESSAGE_REJECT_SUMMARY_SQL),
+    "file_line_stats_stream": (streams.file_line_stats_stream, text.FILE_LINE_STATS_SQL),
 }
 
 SETS = ["sf0.001", "sf0.01", "odd"]

@@ -88,3 +88,15 @@ def test_scan_reads_one_column_with_pushed_filter(spark, sf001):
     plan = ops.click_histogram(jobs.click_lines(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:string>" in plan
     assert "PushedFilters: [IsNotNull(value), Not(EqualTo(value,Datetime,User ID))]" in plan
+
+
+def test_quarantine_summary_names_the_first_broken_rule(spark):
+    lines = _lines(spark)
+    summary = {(r["path"], r["problem"]): r["n_lines"] for r in ops.click_quarantine_summary(lines).collect()}
+    assert sum(summary.values()) == ops.click_log_quarantine(lines).count()
+    assert summary[("clicks/a.csv", "hour_range")] == 1
+    assert summary[("clicks/a.csv", "comma_count")] == 2  # an extra field, an empty line
+    # two spaces, a leading space, a T separator and two header variants without a space before the comma
+    assert summary[("clicks/a.csv", "space_count")] == 5
+    assert summary[("clicks/a.csv", "clock_fields")] == 1
+    assert summary[("clicks/a.csv", "clock_digits")] == 2  # fractional seconds, a non-ASCII digit

@@ -136,3 +136,14 @@ def test_replay_and_score_counts_every_line(spark, scratch, sf001):
     expected = replay_segments(exports).count()
     assert final["n_messages"] == expected >= first["n_messages"]
     assert final["n_scored"] + final["n_rejected"] == expected
+
+
+def test_file_line_stats_stream_resumes(spark, scratch, sf001):
+    data, run = os.path.join(scratch, "data"), os.path.join(scratch, "run")
+    table, groups = _staged(spark, sf001, data, "text_lines", "line_no")
+    _append(groups[0], data, "text_lines")
+    streams.file_line_stats_stream(spark, data, run)
+    for g in groups[1:]:
+        _append(g, data, "text_lines")
+    result = streams.file_line_stats_stream(spark, data, run, max_files_per_trigger=1)
+    assert _rows(result) == _rows(text_ops.file_line_stats(table))
