@@ -69,15 +69,25 @@ def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give per-row work at least one task per core.
+# Inputs at most this large are spread when they yield too few splits; a larger input
+# already spans many splits, and one that does not should lower
+# spark.sql.files.maxPartitionBytes rather than pay a shuffle of its full size.
+SPREAD_MAX_BYTES = 1 << 30
 
-    A scan that yields fewer splits than the session's default parallelism (a small
-    table in one row group, say) is spread round-robin before CPU-heavy per-row work.
-    A large input already yields many splits and is left as it is, so it pays no
-    shuffle. Filters and column pruning still reach the scan below the spread.
+
+def spread(df: DataFrame, min_partitions: int | None = None, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Give per-row work at least one task per core when the input is small.
+
+    A small table stored in one row group yields a single scan task, so CPU-heavy
+    per-row work (regular expressions over long lines) would run on one core. Such an
+    input (fewer splits than the session's default parallelism and at most
+    ``max_bytes`` by the plan's size estimate) is spread round-robin; anything else is
+    left as it is. Filters and column pruning still reach the scan below the spread.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(target) if size <= max_bytes else df
