@@ -25,6 +25,11 @@ from lumenflow.operators.naive_bayes import cross_validate_naive_bayes, fit_naiv
 
 SEED = 0
 
+# Candidate fits in flight at once. Each fit is a chain of short distributed jobs and
+# waits on the driver between them, so more fits than cores keep the cluster busy;
+# each fit also caches its own training copy, which bounds how many can run together.
+SEARCH_PARALLELISM = 16
+
 # Candidate grids, in search order (outer parameter first).
 NAIVE_BAYES_SMOOTHING = (0.01, 0.1, 1.0, 10.0)
 LOGISTIC_REG_PARAMS = (0.01, 0.1, 1.0, 10.0)
@@ -48,7 +53,7 @@ def _accuracy_value(scored: DataFrame) -> float:
 
 
 def cross_validate(train: DataFrame, estimator, param_maps: list[dict], num_folds: int = 6,
-                   parallelism: int = 8):
+                   parallelism: int = SEARCH_PARALLELISM):
     """Fit every candidate on each fold's complement and score it on the fold.
 
     Returns the best candidate refitted on all ``train`` rows and each candidate's mean
@@ -83,7 +88,7 @@ def _folds(prepared: Prepared, num_folds: int) -> DataFrame:
     return assign_folds(prepared.train(), num_folds=num_folds)
 
 
-def logistic_regression_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 8):
+def logistic_regression_search(prepared: Prepared, num_folds: int = 6, parallelism: int = SEARCH_PARALLELISM):
     est = LogisticRegression(family="multinomial", labelCol="label", featuresCol="features")
     grid = list(itertools.product(LOGISTIC_REG_PARAMS, LOGISTIC_ELASTIC_NET))
     maps = [{est.regParam: r, est.elasticNetParam: e} for r, e in grid]
@@ -93,7 +98,7 @@ def logistic_regression_search(prepared: Prepared, num_folds: int = 6, paralleli
     return table, best
 
 
-def decision_tree_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 8):
+def decision_tree_search(prepared: Prepared, num_folds: int = 6, parallelism: int = SEARCH_PARALLELISM):
     est = DecisionTreeClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(TREE_IMPURITIES, TREE_DEPTHS))
     maps = [{est.impurity: i, est.maxDepth: d} for i, d in grid]
@@ -103,7 +108,7 @@ def decision_tree_search(prepared: Prepared, num_folds: int = 6, parallelism: in
     return table, best
 
 
-def random_forest_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 8):
+def random_forest_search(prepared: Prepared, num_folds: int = 6, parallelism: int = SEARCH_PARALLELISM):
     est = RandomForestClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(FOREST_SIZES, TREE_DEPTHS, TREE_IMPURITIES))
     maps = [{est.numTrees: n, est.maxDepth: d, est.impurity: i} for n, d, i in grid]
@@ -118,7 +123,7 @@ def perceptron_layers(prepared: Prepared) -> list[list[int]]:
     return [[len(prepared.features), *hidden, len(prepared.classes)] for hidden in PERCEPTRON_HIDDEN]
 
 
-def multilayer_perceptron_search(prepared: Prepared, num_folds: int = 6, parallelism: int = 8):
+def multilayer_perceptron_search(prepared: Prepared, num_folds: int = 6, parallelism: int = SEARCH_PARALLELISM):
     est = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", seed=SEED)
     layers = perceptron_layers(prepared)
     maps = [{est.layers: lay} for lay in layers]
@@ -139,7 +144,7 @@ def naive_bayes_search(prepared: Prepared, num_folds: int = 6):
 
 
 def compare_classifiers(prepared: Prepared, families=FAMILIES, num_folds: int = 6,
-                        parallelism: int = 8) -> DataFrame:
+                        parallelism: int = SEARCH_PARALLELISM) -> DataFrame:
     """``classifier, train_accuracy, test_accuracy`` for each family's chosen, refitted candidate."""
     rows = []
     train, test = prepared.train(), prepared.test()

@@ -65,9 +65,9 @@ class NaiveBayesModel:
     def prediction(self, features: Column) -> Column:
         """Best label as a double; ties go to the smaller label."""
         xs = nonnegative_features(features, self.d)
-        priors = F.array(*(F.lit(v) for v in self.prior_terms()))
-        weights = F.array(*(F.lit(v) for v in self.flat_weights()))
-        return argmax_label(xs, priors, weights, self.num_labels, self.d)
+        priors, weights = self.prior_terms(), self.flat_weights()
+        return argmax_label(xs, lambda k: F.lit(priors[k]), lambda k, j: F.lit(weights[k * self.d + j]),
+                            self.num_labels)
 
     def parameters(self, spark: SparkSession, feature_names) -> DataFrame:
         """``label, feature, log_prior, log_weight`` for every label and feature."""
@@ -79,19 +79,22 @@ class NaiveBayesModel:
         return spark.createDataFrame(rows, "label double, feature string, log_prior double, log_weight double")
 
 
-def argmax_label(xs: list[Column], priors: Column, weights: Column, num_labels: int, d: int) -> Column:
+def argmax_label(xs: list[Column], prior, weight, num_labels: int) -> Column:
     """The label with the highest score, ties to the smaller label, as a double.
 
-    ``priors`` holds ln(n_k + a) per label and ``weights`` the log weights label-major;
-    one lambda scores every label, so the expression stays small for many labels.
+    ``prior(k)`` gives ln(n_k + a) and ``weight(k, j)`` the log weight of feature j for
+    label k, each as a column (a literal, or a per-fold pick from a literal array). The
+    score is plain arithmetic, so it runs inside generated code.
     """
-    def scored(k):
-        total = priors[k]
-        for j in range(d):
-            total = total + xs[j] * weights[k * d + j]
-        return F.struct(total.alias("score"), (-k).alias("neg"))
-
-    best = F.array_max(F.transform(F.sequence(F.lit(0), F.lit(num_labels - 1)), scored))
+    if num_labels == 0:
+        return F.lit(None).cast("double")
+    candidates = []
+    for k in range(num_labels):
+        total = prior(k)
+        for j, x in enumerate(xs):
+            total = total + x * weight(k, j)
+        candidates.append(F.struct(total.alias("score"), F.lit(-k).alias("neg")))
+    best = F.greatest(*candidates) if num_labels > 1 else candidates[0]
     return (-best["neg"]).cast("double")
 
 
@@ -126,11 +129,16 @@ def cross_validate_naive_bayes(train: DataFrame, num_labels: int, d: int, grid=(
     pred_cols = []
     for i, a in enumerate(grid):
         models = [_from_sums([r for r in by_fold if r["fold"] != f], num_labels, d, a) for f in range(num_folds)]
-        priors = F.element_at(F.array(*(F.array(*(F.lit(v) for v in m.prior_terms())) for m in models)),
-                              fold_index)
-        weights = F.element_at(F.array(*(F.array(*(F.lit(v) for v in m.flat_weights())) for m in models)),
-                               fold_index)
-        pred = argmax_label(xs, priors, weights, num_labels, d)
+        priors = [m.prior_terms() for m in models]
+        weights = [m.flat_weights() for m in models]
+
+        def prior(k, priors=priors):
+            return F.element_at(F.array(*(F.lit(p[k]) for p in priors)), fold_index)
+
+        def weight(k, j, weights=weights):
+            return F.element_at(F.array(*(F.lit(w[k * d + j]) for w in weights)), fold_index)
+
+        pred = argmax_label(xs, prior, weight, num_labels)
         pred_cols.append(correct_flag(pred, F.col("label")).alias(f"c{i}"))
     per_fold = (rows.select("fold", *pred_cols)
                 .groupBy("fold").agg(*(F.avg(f"c{i}").alias(f"a{i}") for i in range(len(grid)))))
