@@ -23,9 +23,20 @@ def _classified(lines: DataFrame) -> DataFrame:
     return parse_click_lines(drop_header_lines(lines), ["path", "line_no", "value"])
 
 
-def parse_click_log(lines: DataFrame) -> DataFrame:
-    """Typed rows of the valid lines: ``path, line_no, date, hour, minute, second, user_id``."""
-    return (_classified(lines).where("valid")
+def parse_click_log(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed rows of the valid lines: ``path, line_no, date, hour, minute, second, user_id``.
+
+    With ``on_error="drop"`` malformed lines are left out (see :func:`click_log_quarantine`
+    for them); with ``"fail"`` the first malformed line stops the job with its location.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    classified = _classified(lines)
+    if on_error == "fail":
+        classified = classified.withColumn("valid", F.when(F.col("valid"), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed click line "), F.col("path"), F.lit(":"),
+                                   F.col("line_no").cast("string")))))
+    return (classified.where("valid")
             .select("path", "line_no", "date", "hour", "minute", "second", "user_id"))
 
 

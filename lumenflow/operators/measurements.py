@@ -38,6 +38,15 @@ def cast_columns(df: DataFrame, types: dict[str, str], sources: dict[str, str] |
     return df.withColumns({c: F.col(sources.get(c, c)).cast(t) for c, t in types.items()})
 
 
+def project_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None,
+                    rename: dict[str, str] | None = None) -> DataFrame:
+    """Select ``keep`` (all columns when None), drop ``drop``, then rename by ``rename``."""
+    out = df.select(*keep) if keep is not None else df
+    if drop:
+        out = out.drop(*drop)
+    return out.withColumnsRenamed(rename) if rename else out
+
+
 def cast_features(df: DataFrame, features=FEATURES, to: str = "float") -> DataFrame:
     """Narrow the features to 32-bit floats (nearest float; null and NaN stay)."""
     return cast_columns(df, {c: to for c in features})

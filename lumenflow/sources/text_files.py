@@ -22,6 +22,17 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     return df.select(F.col("_metadata.file_path").alias("path"), "value")
 
 
+def read_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of text files arriving in ``folder`` as a stream: ``path``, ``value``.
+
+    Each new file is read once, when it first appears.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"), "value")
+
+
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: ``path`` and its whole UTF-8 ``text``.
 

@@ -69,3 +69,21 @@ def run_together(spark: SparkSession, *queries: StreamingQuery) -> None:
         for q in queries:
             if q.isActive:
                 q.stop()
+
+
+def start_stream(df: DataFrame, checkpoint: str, mode: str = "append", sink: str = "parquet",
+                 path: str | None = None, name: str | None = None, available_now: bool = False,
+                 **options) -> StreamingQuery:
+    """Start ``df`` as a streaming query to ``sink`` in output ``mode`` with a durable checkpoint.
+
+    ``append`` suits row outputs and ``complete``/``update`` aggregates; file sinks take
+    ``path``. Every query gets a checkpoint so a restart resumes where it stopped.
+    """
+    writer = df.writeStream.outputMode(mode).format(sink).option("checkpointLocation", checkpoint).options(**options)
+    if path is not None:
+        writer = writer.option("path", path)
+    if name:
+        writer = writer.queryName(name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

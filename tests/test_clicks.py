@@ -100,3 +100,12 @@ def test_quarantine_summary_names_the_first_broken_rule(spark):
     assert summary[("clicks/a.csv", "space_count")] == 5
     assert summary[("clicks/a.csv", "clock_fields")] == 1
     assert summary[("clicks/a.csv", "clock_digits")] == 2  # fractional seconds, a non-ASCII digit
+
+
+def test_strict_parsing_stops_on_a_malformed_line(spark):
+    import pytest as _pytest
+
+    good = spark.createDataFrame([("p", 0, "Datetime,User ID"), ("p", 1, "d 1:2:3,u")], SCHEMA)
+    assert ops.parse_click_log(good, on_error="fail").count() == 1
+    with _pytest.raises(Exception, match="malformed click line p:2"):
+        ops.parse_click_log(spark.createDataFrame([("p", 2, "d 25:2:3,u")], SCHEMA), on_error="fail").collect()

@@ -113,3 +113,16 @@ def test_prepared_rows_on_tables(spark, sf01):
     for j in range(4):
         assert min(v[j] for v in train) == 0.0 and max(v[j] for v in train) == 1.0
     assert prepared.classes[:3] == sorted(prepared.classes[:3], key=lambda c: c) or len(prepared.classes) >= 3
+
+
+def test_project_columns(spark):
+    df = _rows(spark, [(1, 1.0, 2.0, 3.0, 4.0, "a")])
+    out = ms.project_columns(df, keep=["row_id", "class", "petal_width"], drop=["petal_width"],
+                             rename={"class": "species"})
+    assert out.columns == ["row_id", "species"]
+
+
+def test_cast_can_reproduce_an_overwrite(spark):
+    df = _rows(spark, [(1, 5.9, 3.0, 5.1, 1.8, "a")])
+    row = ms.cast_columns(df, {"petal_width": "int"}, sources={"petal_width": "sepal_length"}).first()
+    assert row["petal_width"] == 5

@@ -130,3 +130,26 @@ def test_word_count_files(spark, scratch):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, result.collect()))
     assert sorted(map(tuple, text_files.read_csv_pairs(spark, many, "word string, n bigint").collect())) == \
         sorted(map(tuple, result.collect()))
+
+
+def test_line_stream_over_text_files(spark, scratch):
+    from lumenflow.streaming import text as st
+
+    folder = os.path.join(scratch, "uploads")
+    os.makedirs(folder)
+    for name, content in (("a.txt", "x y\n\nz"), ("b c.txt", "one\r\ntwo\r\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(content)
+    out, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
+    st.start_line_counts(text_files.read_lines_stream(spark, folder), out, ck).awaitTermination()
+    got = {os.path.basename(r["path"]).replace("%20", " "): r["n_lines"]
+           for r in st.read_line_counts(spark, out).collect()}
+    assert got == {"a.txt": 3, "b c.txt": 2}
+
+
+def test_sql_over_views(spark):
+    from lumenflow.sources.tables import sql_over_views
+
+    df = spark.createDataFrame([(1, None), (2, "a")], "id int, c string")
+    out = sql_over_views(spark, "SELECT id FROM rows_seen WHERE c IS NOT NULL", rows_seen=df)
+    assert [r["id"] for r in out.collect()] == [2]
