@@ -78,23 +78,60 @@ def _long_values(df: DataFrame, features) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
+# Distinct (feature, value) pairs per range when exact quantiles sort the values.
+ROWS_PER_RANGE = 1_000_000
+
+
 def column_quartiles_exact(df: DataFrame, features=FEATURES, probabilities=(0.25, 0.75)) -> DataFrame:
     """``feature, q1, q3, iqr``; q(p) is the value at 1-based position ceil(p * n).
 
-    Values are sorted ascending with NaN above every number. The work is one count
-    per distinct (feature, value) (partially aggregated in each task) and a running
-    sum over each feature's distinct values, so cost follows the number of distinct
-    values, not rows.
+    Values are sorted ascending with NaN above every number. This is a distributed
+    sort: values are counted per distinct (feature, value) (partially aggregated in
+    each task), the counts are range-partitioned by (feature, value) into ranges of at
+    most ``ROWS_PER_RANGE`` pairs, and only the per-range totals reach the driver. The
+    running count is then taken inside the few ranges that hold a wanted position, so
+    no task ever sees more than one range, whatever the number of distinct values.
     """
+    from lumenflow.session import ensure_checkpoint_dir
+
+    spark = df.sparkSession
     counts = _long_values(df, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    by_feature = Window.partitionBy("feature")
-    running = by_feature.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select("feature", "value", F.sum("c").over(running).alias("cum"),
-                           F.sum("c").over(by_feature).alias("n"))
-    p1, p3 = probabilities
-    q = ranked.groupBy("feature").agg(
-        F.min(F.when(F.col("cum") >= F.ceil(F.col("n") * p1), F.col("value"))).alias("q1"),
-        F.min(F.when(F.col("cum") >= F.ceil(F.col("n") * p3), F.col("value"))).alias("q3"))
+    n_pairs = counts.count()
+    empty = spark.createDataFrame([], "feature string, q1 double, q3 double, iqr double")
+    if n_pairs == 0:
+        return empty
+    ranges = max(1, math.ceil(n_pairs / ROWS_PER_RANGE))
+    ensure_checkpoint_dir(spark)
+    # Checkpointed so the range boundaries (sampled) and range ids stay fixed for both uses.
+    ranged = (counts.repartitionByRange(ranges, "feature", "value")
+              .withColumn("range_id", F.spark_partition_id()).checkpoint(eager=True))
+    totals = ranged.groupBy("range_id", "feature").agg(F.sum("c").alias("s")).collect()
+    per_feature: dict[str, list] = {}
+    for r in sorted(totals, key=lambda r: r["range_id"]):
+        per_feature.setdefault(r["feature"], []).append((r["range_id"], r["s"]))
+    wanted = []  # (feature, name, range_id, rank within the range)
+    for feature, parts in per_feature.items():
+        n = sum(s for _, s in parts)
+        for p, name in zip(probabilities, ("q1", "q3")):
+            rank, before = math.ceil(p * n), 0
+            for range_id, s in parts:
+                if before + s >= rank:
+                    wanted.append((feature, name, range_id, rank - before))
+                    break
+                before += s
+    running = Window.partitionBy("range_id", "feature").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    picks = None
+    for feature, name, range_id, rank in wanted:
+        part = (ranged.where((F.col("range_id") == range_id) & (F.col("feature") == feature))
+                .select("value", F.sum("c").over(running).alias("cum"))
+                .agg(F.min(F.when(F.col("cum") >= rank, F.col("value"))).alias("value"))
+                .select(F.lit(feature).alias("feature"), F.lit(name).alias("which"), "value"))
+        picks = part if picks is None else picks.unionByName(part)
+    if picks is None:
+        return empty
+    q = picks.groupBy("feature").agg(F.max(F.when(F.col("which") == "q1", F.col("value"))).alias("q1"),
+                                     F.max(F.when(F.col("which") == "q3", F.col("value"))).alias("q3"))
     return q.select("feature", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 

@@ -126,3 +126,17 @@ def test_cast_can_reproduce_an_overwrite(spark):
     df = _rows(spark, [(1, 5.9, 3.0, 5.1, 1.8, "a")])
     row = ms.cast_columns(df, {"petal_width": "int"}, sources={"petal_width": "sepal_length"}).first()
     assert row["petal_width"] == 5
+
+
+def test_exact_quartiles_across_many_ranges(spark, monkeypatch):
+    import random
+    rng = random.Random(11)
+    rows = [(i, rng.choice([NAN, rng.uniform(-5, 5), 1.5]), float(i % 13), rng.uniform(0, 1), 2.0, "c")
+            for i in range(257)]
+    monkeypatch.setattr(ms, "ROWS_PER_RANGE", 7)
+    got = {r["feature"]: r for r in ms.column_quartiles_exact(_rows(spark, rows)).collect()}
+    for j, f in enumerate(ms.FEATURES):
+        col = [r[1 + j] for r in rows]
+        for p, name in ((0.25, "q1"), (0.75, "q3")):
+            want = _brute_quartile(col, p)
+            assert (math.isnan(want) and math.isnan(got[f][name])) or got[f][name] == want, (f, name)
