@@ -17,10 +17,6 @@ WHITESPACE_CLASS = r"\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}
 # A word: one or more characters outside the whitespace set (Java regex syntax).
 WORD_PATTERN = f"[^{WHITESPACE_CLASS}]+"
 
-# The same word pattern in RE2 syntax, for DuckDB checks.
-WORD_PATTERN_RE2 = (r"[^\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-                    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+")
-
 
 def word_count(value: Column | str) -> Column:
     """Number of words in a line; 0 for empty and whitespace-only lines."""

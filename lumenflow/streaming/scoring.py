@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.formatting import correct_flag, format_percent
 from lumenflow.functions.messages import parse_measurements
-from lumenflow.operators.measurements import FEATURES
 from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches
 
 # Message identity: (partition, offset) on a topic; replayed files use (path, seq).
