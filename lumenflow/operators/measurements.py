@@ -101,10 +101,13 @@ def column_quartiles_exact(df: DataFrame, features=FEATURES, probabilities=(0.25
     if n_pairs == 0:
         return empty
     ranges = max(1, math.ceil(n_pairs / ROWS_PER_RANGE))
-    ensure_checkpoint_dir(spark)
-    # Checkpointed so the range boundaries (sampled) and range ids stay fixed for both uses.
-    ranged = (counts.repartitionByRange(ranges, "feature", "value")
-              .withColumn("range_id", F.spark_partition_id()).checkpoint(eager=True))
+    if ranges == 1:
+        ranged = counts.withColumn("range_id", F.lit(0))
+    else:
+        ensure_checkpoint_dir(spark)
+        # Checkpointed so the sampled range boundaries and the range ids stay fixed.
+        ranged = (counts.repartitionByRange(ranges, "feature", "value")
+                  .withColumn("range_id", F.spark_partition_id()).checkpoint(eager=True))
     totals = ranged.groupBy("range_id", "feature").agg(F.sum("c").alias("s")).collect()
     per_feature: dict[str, list] = {}
     for r in sorted(totals, key=lambda r: r["range_id"]):
@@ -119,19 +122,21 @@ def column_quartiles_exact(df: DataFrame, features=FEATURES, probabilities=(0.25
                     wanted.append((feature, name, range_id, rank - before))
                     break
                 before += s
+    if not wanted:
+        return empty
     running = Window.partitionBy("range_id", "feature").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    picks = None
-    for feature, name, range_id, rank in wanted:
-        part = (ranged.where((F.col("range_id") == range_id) & (F.col("feature") == feature))
-                .select("value", F.sum("c").over(running).alias("cum"))
-                .agg(F.min(F.when(F.col("cum") >= rank, F.col("value"))).alias("value"))
-                .select(F.lit(feature).alias("feature"), F.lit(name).alias("which"), "value"))
-        picks = part if picks is None else picks.unionByName(part)
-    if picks is None:
-        return empty
-    q = picks.groupBy("feature").agg(F.max(F.when(F.col("which") == "q1", F.col("value"))).alias("q1"),
-                                     F.max(F.when(F.col("which") == "q3", F.col("value"))).alias("q3"))
+    in_wanted = ranged.where(F.col("range_id").isin(sorted({w[2] for w in wanted})))
+    cum = in_wanted.select("range_id", "feature", "value", F.sum("c").over(running).alias("cum"))
+    picks = cum.agg(*(F.min(F.when((F.col("range_id") == r) & (F.col("feature") == f) & (F.col("cum") >= k),
+                                   F.col("value"))).alias(f"{name}_{i}")
+                      for i, (f, name, r, k) in enumerate(wanted)))
+    by_feature: dict[str, dict] = {}
+    for i, (f, name, _, _) in enumerate(wanted):
+        by_feature.setdefault(f, {})[name] = f"{name}_{i}"
+    rows = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(cols["q1"]).alias("q1"), F.col(cols["q3"]).alias("q3"))
+                     for f, cols in by_feature.items()))
+    q = picks.select(F.inline(rows))
     return q.select("feature", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
