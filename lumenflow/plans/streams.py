@@ -27,6 +27,11 @@ def _run_dir(spark: SparkSession, name: str, run_dir: str | None) -> str:
     return run_dir or new_run_dir(spark, name)
 
 
+def _reader(read, spark: SparkSession, folder: str):
+    """A function returning the current contents of a stream's output, read afresh on each call."""
+    return lambda: read(spark, folder)
+
+
 def click_histogram_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The click histogram kept up to date over streamed click-log lines; bad lines quarantined."""
@@ -81,9 +86,11 @@ def count_lines_on_upload(spark: SparkSession, data_dir: str, run_dir: str | Non
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Line count of every finalized upload, from the stream of storage events, keyed by path."""
     run = _run_dir(spark, "count_lines_on_upload", run_dir)
+    lines = read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger=max_files_per_trigger)
+    run_to_end(st.start_line_counts(lines, f"{run}/line_index", f"{run}/checkpoints/line_index"))
     events = read_table_stream(spark, data_dir, "upload_events", max_files_per_trigger=max_files_per_trigger)
-    lines = read_table(spark, data_dir, "text_lines")
-    run_to_end(su.start_count_lines_on_upload(events, lines, f"{run}/counts", f"{run}/checkpoint"))
+    index = _reader(st.read_line_counts, spark, f"{run}/line_index")
+    run_to_end(su.start_count_lines_on_upload(events, index, f"{run}/counts", f"{run}/checkpoints/counts"))
     return su.read_upload_counts(spark, f"{run}/counts")
 
 
@@ -101,10 +108,12 @@ def count_notified_files(spark: SparkSession, data_dir: str, run_dir: str | None
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """For every delivered notice, the named file's newline-segment count and a report line."""
     run = _run_dir(spark, "count_notified_files", run_dir)
+    lines = read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger=max_files_per_trigger)
+    run_to_end(st.start_file_line_stats(lines, f"{run}/file_index", f"{run}/checkpoints/file_index"))
     notices = read_table_stream(spark, data_dir, "file_notices", max_files_per_trigger=max_files_per_trigger)
-    lines = read_table(spark, data_dir, "text_lines")
     uploads = read_table(spark, data_dir, "upload_events")
-    run_to_end(su.start_count_notified_files(notices, lines, uploads, f"{run}/reports", f"{run}/checkpoint"))
+    index = _reader(st.read_file_line_stats, spark, f"{run}/file_index")
+    run_to_end(su.start_count_notified_files(notices, index, uploads, f"{run}/reports", f"{run}/checkpoints/reports"))
     return su.read_notice_reports(spark, f"{run}/reports")
 
 

@@ -1,10 +1,12 @@
 """File events: line counts on upload, publishing arrivals, and answering file notices.
 
-Events and notices arrive as streams. Per batch, only the files they name are looked
-up in the text-line store (a semi-join on path), so each batch costs a scan of
-matching lines rather than a recount of every file. Results are written per batch
-with overwrite of that batch's folder; the checkpoint commit after the write is the
-acknowledgement, so a failed batch is redone and never reported twice.
+Events and notices arrive as streams. The per-file facts they need (line counts,
+newline segments) come from an index with one row per file, kept up to date by a
+stream over the text lines; each batch of events looks up only the files it names,
+so the lines are read once, as they arrive, not once per batch of events. Results
+are written per batch with overwrite of that batch's folder; the checkpoint commit
+after the write is the acknowledgement, so a failed batch is redone and never
+reported twice.
 """
 
 from __future__ import annotations
@@ -13,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.messages import decode_utf8, encode_utf8
-from lumenflow.functions.text import lf_count
 from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches
 
 FINALIZE = "OBJECT_FINALIZE"
@@ -34,35 +35,37 @@ def _names_side(names: DataFrame, max_rows: int = MAX_BROADCAST_NAMES) -> DataFr
     return F.broadcast(names) if n <= max_rows else names
 
 
-def line_counts_for(lines: DataFrame, names: DataFrame) -> DataFrame:
-    """``path, n_lines`` for each name (0 when the store has no line of it)."""
-    side = _names_side(names.select(F.col("path")).distinct())
-    counts = (lines.select("path").join(side, "path", "left_semi")
-              .groupBy("path").agg(F.count(F.lit(1)).alias("n_lines")))
-    return (names.select("path").distinct().join(counts, "path", "left")
-            .select("path", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")))
+def lookup(index: DataFrame, names: DataFrame) -> DataFrame:
+    """The index rows (keyed by ``path``) of the distinct names, joined by a broadcast of the names."""
+    return index.join(_names_side(names.select("path").distinct()), "path", "left_semi")
 
 
 class UploadLineCounter:
-    """``foreachBatch`` step: count the lines of each finalized upload named in the batch."""
+    """``foreachBatch`` step: count the lines of each finalized upload named in the batch.
 
-    def __init__(self, lines: DataFrame, out_dir: str):
-        self.lines = lines
+    ``line_index()`` returns the current ``path, n_lines`` index.
+    """
+
+    def __init__(self, line_index, out_dir: str):
+        self.line_index = line_index
         self.sink = BatchFolderSink(out_dir)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         names = events.where(F.col("event_type") == FINALIZE).select(F.col("name").alias("path")).distinct()
         names = names.persist()
         try:
-            self.sink(line_counts_for(self.lines, names), batch_id)
+            found = lookup(self.line_index(), names)
+            counts = (names.join(found, "path", "left")
+                      .select("path", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")))
+            self.sink(counts, batch_id)
         finally:
             names.unpersist()
 
 
-def start_count_lines_on_upload(events: DataFrame, lines: DataFrame, out_dir: str, checkpoint: str,
+def start_count_lines_on_upload(events: DataFrame, line_index, out_dir: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
     """Count the lines of every finalized upload; repeated events rewrite the same path's count."""
-    writer = (events.writeStream.foreachBatch(UploadLineCounter(lines, out_dir))
+    writer = (events.writeStream.foreachBatch(UploadLineCounter(line_index, out_dir))
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
@@ -101,19 +104,14 @@ def refused_name(filename) -> F.Column:
             | F.array_contains(F.split(filename, "/", -1), ".."))
 
 
-def file_segment_counts(lines: DataFrame, names: DataFrame) -> DataFrame:
-    """``path, n_segments`` (one more than the LF count of the file's bytes) for named files with lines."""
-    side = _names_side(names)
-    per_line = lines.join(side, "path", "left_semi").select(
-        "path", (lf_count("value") + F.when(F.col("eol").contains("\n"), 1).otherwise(0)).alias("lf"))
-    return per_line.groupBy("path").agg((F.sum("lf") + 1).cast("bigint").alias("n_segments"))
-
-
 class NoticeReporter:
-    """``foreachBatch`` step: report the newline-segment count of every file a notice names."""
+    """``foreachBatch`` step: report the newline-segment count of every file a notice names.
+
+    ``segment_index()`` returns the current ``path, n_segments`` index.
+    """
 
-    def __init__(self, lines: DataFrame, uploads: DataFrame, out_dir: str):
-        self.lines = lines
+    def __init__(self, segment_index, uploads: DataFrame, out_dir: str):
+        self.segment_index = segment_index
         self.uploads = uploads
         self.sink = BatchFolderSink(out_dir)
 
@@ -121,19 +119,20 @@ class NoticeReporter:
         named = notices.select("message_id", "delivery_attempt", decode_utf8(F.col("data")).alias("filename"))
         named = named.persist()
         try:
-            self.sink(report_notices(named, self.lines, self.uploads), batch_id)
+            self.sink(report_notices(named, self.segment_index(), self.uploads), batch_id)
         finally:
             named.unpersist()
 
 
-def report_notices(named: DataFrame, lines: DataFrame, uploads: DataFrame) -> DataFrame:
+def report_notices(named: DataFrame, segment_index: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per notice: ``message_id, delivery_attempt, filename, n_lines, report``.
 
-    A name without lines is an empty file (one segment) when a finalize event with
-    size 0 exists for it, and missing (null) otherwise.
+    ``segment_index`` holds ``path, n_segments`` for every file with lines. A name
+    without lines is an empty file (one segment) when a finalize event with size 0
+    exists for it, and missing (null) otherwise.
     """
     wanted = named.where(~refused_name(F.col("filename"))).select(F.col("filename").alias("path")).distinct()
-    segments = file_segment_counts(lines, wanted)
+    segments = lookup(segment_index.select("path", "n_segments"), wanted)
     empty = (uploads.where((F.col("event_type") == FINALIZE) & (F.col("size") == 0))
              .select(F.col("name").alias("path")).join(_names_side(wanted), "path", "left_semi")
              .distinct().withColumn("empty", F.lit(True)))
@@ -148,9 +147,9 @@ def report_notices(named: DataFrame, lines: DataFrame, uploads: DataFrame) -> Da
                                              F.lit(": "), n_lines.cast("string"))).alias("report"))
 
 
-def start_count_notified_files(notices: DataFrame, lines: DataFrame, uploads: DataFrame, out_dir: str,
+def start_count_notified_files(notices: DataFrame, segment_index, uploads: DataFrame, out_dir: str,
                                checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    writer = (notices.writeStream.foreachBatch(NoticeReporter(lines, uploads, out_dir))
+    writer = (notices.writeStream.foreachBatch(NoticeReporter(segment_index, uploads, out_dir))
               .option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
