@@ -20,7 +20,7 @@ from pyspark.util import inheritable_thread_target
 
 from lumenflow.functions.formatting import correct_flag
 from lumenflow.operators.features import Prepared, assign_folds
-from lumenflow.operators.measurements import FEATURES, LABEL_SOURCE, drop_incomplete
+from lumenflow.operators.measurements import FEATURES, LABEL_SOURCE
 from lumenflow.operators.naive_bayes import cross_validate_naive_bayes, fit_naive_bayes, search_table
 
 SEED = 0
@@ -183,8 +183,7 @@ def _clamp_statement(ranges: dict, features=FEATURES) -> str:
     return "SELECT *, " + ", ".join(cols) + " FROM __THIS__"
 
 
-def train_scoring_model(measurements: DataFrame, prepared: Prepared, path: str,
-                        features=FEATURES) -> PipelineModel:
+def train_scoring_model(prepared: Prepared, path: str, features=FEATURES) -> PipelineModel:
     """Fit and save a pipeline that takes raw features and ``class`` and adds ``label`` and ``prediction``.
 
     Stages: the label index (unknown classes get the next index instead of failing),
@@ -196,13 +195,14 @@ def train_scoring_model(measurements: DataFrame, prepared: Prepared, path: str,
     clamp = SQLTransformer(statement=_clamp_statement(prepared.ranges, features))
     assembler = VectorAssembler(inputCols=[f"{f}__in" for f in features], outputCol="raw_features",
                                 handleInvalid="keep")
-    # The scaler is fitted on the surviving training rows' raw float values.
-    complete = drop_incomplete(measurements.select("row_id", *features, LABEL_SOURCE))
-    train_ids = prepared.train().select("row_id")
-    train_raw = complete.join(train_ids, "row_id", "left_semi").select(
-        *(F.col(f).cast("float").alias(f) for f in features), LABEL_SOURCE)
-    scaler = MinMaxScaler(inputCol="raw_features", outputCol="features").fit(
-        assembler.transform(clamp.transform(train_raw)))
+    # The scaler needs only each feature's training minimum and maximum, which the
+    # preparation already found; fitting it on those two rows gives the same scaler
+    # without another pass over the table.
+    spark = prepared.rows.sparkSession
+    bounds = spark.createDataFrame(
+        [tuple(float(prepared.ranges[f][i]) for f in features) for i in (0, 1)],
+        ", ".join(f"{f}__in double" for f in features))
+    scaler = MinMaxScaler(inputCol="raw_features", outputCol="features").fit(assembler.transform(bounds))
     classifier = LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.0,
                                     labelCol="label", featuresCol="features").fit(prepared.train())
     model = PipelineModel(stages=[indexer, clamp, assembler, scaler, classifier])

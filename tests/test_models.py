@@ -95,3 +95,15 @@ def test_saved_model_round_trip(spark, sf001, scratch):
     assert all(again[k] == v for k, v in first.items())
     scored = jobs.score_with_saved_model(spark, sf001, path)
     assert scored.count() == scored.select("row_id").distinct().count()
+
+
+def test_saved_pipeline_scales_like_preparation(spark, sf001, scratch, prepared):
+    from lumenflow.operators import measurements as ms
+
+    path = os.path.join(scratch, "model")
+    md.train_scoring_model(prepared, path)
+    raw = ms.cast_features(ms.drop_incomplete(jobs.measurements(spark, sf001)))
+    piped = {r["row_id"]: r["features"] for r in PipelineModel.load(path).transform(raw).collect()}
+    # Training rows lie within the training range, where the pipeline's clamping does nothing.
+    for r in prepared.train().collect():
+        assert list(piped[r["row_id"]]) == pytest.approx(list(r["features"]), abs=1e-12)
