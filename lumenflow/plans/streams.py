@@ -109,10 +109,10 @@ def count_notified_files(spark: SparkSession, data_dir: str, run_dir: str | None
     """For every delivered notice, the named file's newline-segment count and a report line."""
     run = _run_dir(spark, "count_notified_files", run_dir)
     lines = read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger=max_files_per_trigger)
-    run_to_end(st.start_file_line_stats(lines, f"{run}/file_index", f"{run}/checkpoints/file_index"))
+    run_to_end(st.start_segment_index(lines, f"{run}/segment_index", f"{run}/checkpoints/segment_index"))
     notices = read_table_stream(spark, data_dir, "file_notices", max_files_per_trigger=max_files_per_trigger)
     uploads = read_table(spark, data_dir, "upload_events")
-    index = _reader(st.read_file_line_stats, spark, f"{run}/file_index")
+    index = _reader(st.read_segment_index, spark, f"{run}/segment_index")
     run_to_end(su.start_count_notified_files(notices, index, uploads, f"{run}/reports", f"{run}/checkpoints/reports"))
     return su.read_notice_reports(spark, f"{run}/reports")
 

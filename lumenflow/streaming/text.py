@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lumenflow.functions.text import word_count as words_in, words
+from lumenflow.functions.text import lf_count, word_count as words_in, words
 from lumenflow.operators.text import file_line_stats, safe_mean
 from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches
 
 PATH_COUNTS = T.StructType([T.StructField("path", T.StringType()), T.StructField("n_lines", T.LongType())])
 WORD_TOTALS = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_lines", T.LongType())])
+SEGMENTS = T.StructType([T.StructField("path", T.StringType()), T.StructField("n_segments", T.LongType())])
 FILE_STATS = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("n_lines", T.LongType()),
     T.StructField("n_segments", T.LongType()), T.StructField("n_words", T.LongType()),
@@ -78,3 +79,15 @@ def start_file_line_stats(lines: DataFrame, out_dir: str, checkpoint: str, name:
 
 def read_file_line_stats(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_by_key(read_batches(spark, out_dir, FILE_STATS), ["path"])
+
+
+def start_segment_index(lines: DataFrame, out_dir: str, checkpoint: str, name: str | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep ``path, n_segments`` (one more than the file's LF count) up to date; the state is one sum per file."""
+    lf = lf_count("value") + F.when(F.col("eol").contains("\n"), 1).otherwise(0)
+    agg = lines.select("path", lf.alias("lf")).groupBy("path").agg((F.sum("lf") + 1).cast("bigint").alias("n_segments"))
+    return _start(agg, out_dir, checkpoint, name, available_now)
+
+
+def read_segment_index(spark: SparkSession, out_dir: str) -> DataFrame:
+    return latest_by_key(read_batches(spark, out_dir, SEGMENTS), ["path"])
