@@ -145,22 +145,31 @@ def naive_bayes_search(prepared: Prepared, num_folds: int = 6):
 
 def compare_classifiers(prepared: Prepared, families=FAMILIES, num_folds: int = 6,
                         parallelism: int = SEARCH_PARALLELISM) -> DataFrame:
-    """``classifier, train_accuracy, test_accuracy`` for each family's chosen, refitted candidate."""
-    rows = []
+    """``classifier, train_accuracy, test_accuracy`` for each family's chosen, refitted candidate.
+
+    The family searches run side by side (each with ``parallelism`` fits in flight), so
+    a family with few candidates does not leave the cluster idle.
+    """
     train, test = prepared.train(), prepared.test()
-    for family in families:
+    searches = {"logistic_regression": logistic_regression_search,
+                "decision_tree": decision_tree_search,
+                "random_forest": random_forest_search,
+                "multilayer_perceptron": multilayer_perceptron_search}
+
+    def run(family):
         if family == "naive_bayes":
             _, nb = naive_bayes_search(prepared, num_folds)
             pred = nb.prediction(F.col("features"))
-            acc = [_accuracy_value(part.withColumn("prediction", pred)) for part in (train, test)]
-        else:
-            search = {"logistic_regression": logistic_regression_search,
-                      "decision_tree": decision_tree_search,
-                      "random_forest": random_forest_search,
-                      "multilayer_perceptron": multilayer_perceptron_search}[family]
-            _, best = search(prepared, num_folds, parallelism)
-            acc = [_accuracy_value(best.transform(part)) for part in (train, test)]
-        rows.append((family, acc[0], acc[1]))
+            return family, [_accuracy_value(part.withColumn("prediction", pred)) for part in (train, test)]
+        _, best = searches[family](prepared, num_folds, parallelism)
+        return family, [_accuracy_value(best.transform(part)) for part in (train, test)]
+
+    pool = ThreadPool(processes=max(1, len(families)))
+    try:
+        results = dict(pool.map(inheritable_thread_target(run), list(families)))
+    finally:
+        pool.close()
+    rows = [(family, *results[family]) for family in families]
     return prepared.rows.sparkSession.createDataFrame(
         rows, "classifier string, train_accuracy double, test_accuracy double")
 
