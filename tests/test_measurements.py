@@ -140,3 +140,58 @@ def test_exact_quartiles_across_many_ranges(spark, monkeypatch):
         for p, name in ((0.25, "q1"), (0.75, "q3")):
             want = _brute_quartile(col, p)
             assert (math.isnan(want) and math.isnan(got[f][name])) or got[f][name] == want, (f, name)
+
+
+def test_assembled_vectors_round_trip(spark, sf001):
+    from lumenflow.plans import measurements as jobs
+
+    raw = {r["row_id"]: [r[f] for f in ms.FEATURES]
+           for r in ms.drop_incomplete(jobs.measurements(spark, sf001)).collect()}
+    got = {r["row_id"]: list(r["features"]) for r in jobs.assemble_features(spark, sf001).collect()}
+    assert got.keys() == raw.keys()
+    for k, v in got.items():
+        assert all((math.isnan(a) and math.isnan(b)) or a == b for a, b in zip(v, raw[k]))
+
+
+def test_prepared_rows_match_a_pandas_recomputation(spark, sf01):
+    import hashlib
+
+    import numpy as np
+
+    from lumenflow.plans import measurements as jobs
+
+    pdf = jobs.measurements(spark, sf01).toPandas()
+    pdf = pdf.dropna(subset=list(ms.FEATURES) + ["class"])
+    counts = pdf["class"].value_counts()
+    order = sorted(counts.index, key=lambda c: (-counts[c], [ord(ch) for ch in c]))
+    label = {c: float(i) for i, c in enumerate(order)}
+
+    def h(prefix, key):
+        return int(hashlib.md5(f"{prefix}{key}".encode()).hexdigest()[:8], 16)
+
+    pdf["split"] = ["train" if h("0:", k) % 100 < 80 else "test" for k in pdf["row_id"]]
+    for f in ms.FEATURES:
+        pdf[f] = pdf[f].astype(np.float32).astype(np.float64)
+    train = pdf[pdf["split"] == "train"]
+    keep = np.ones(len(pdf), dtype=bool)
+    for f in ms.FEATURES:
+        values = sorted(train[f], key=lambda v: (math.isnan(v), v))
+        q1, q3 = values[math.ceil(0.25 * len(values)) - 1], values[math.ceil(0.75 * len(values)) - 1]
+        low, high = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        x = pdf[f].to_numpy()
+        keep &= ~np.isnan(x) & (x >= low) & (x <= high)
+    kept = pdf[keep]
+    kept_train = kept[kept["split"] == "train"]
+    expected = {}
+    for _, r in kept.iterrows():
+        vec = []
+        for f in ms.FEATURES:
+            lo, hi = kept_train[f].min(), kept_train[f].max()
+            vec.append(0.5 if hi == lo else (r[f] - lo) / (hi - lo))
+        expected[r["row_id"]] = (r["split"], label[r["class"]], vec)
+    got = {r["row_id"]: (r["split"], r["label"], list(r["features"]))
+           for r in jobs.prepare_training_data(spark, sf01).collect()}
+    assert got.keys() == expected.keys()
+    for k, (split, lab, vec) in got.items():
+        assert (split, lab) == expected[k][:2]
+        assert vec == pytest.approx(expected[k][2], abs=1e-12)

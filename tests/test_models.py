@@ -107,3 +107,13 @@ def test_saved_pipeline_scales_like_preparation(spark, sf001, scratch, prepared)
     # Training rows lie within the training range, where the pipeline's clamping does nothing.
     for r in prepared.train().collect():
         assert list(piped[r["row_id"]]) == pytest.approx(list(r["features"]), abs=1e-12)
+
+
+def test_logistic_search_beats_majority(prepared):
+    table, best = md.logistic_regression_search(prepared)
+    rows = _check_search(table, 12)
+    assert [(r["reg_param"], r["elastic_net_param"]) for r in rows][:4] == [(0.01, 0.01), (0.01, 0.1), (0.01, 1.0),
+                                                                            (0.1, 0.01)]
+    majority = prepared.train().groupBy("label").count().orderBy(F.desc("count")).first()["label"]
+    share = prepared.test().where(F.col("label") == majority).count() / prepared.test().count()
+    assert md.classification_accuracy(best.transform(prepared.test())).first()["accuracy"] > share
