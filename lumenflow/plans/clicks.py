@@ -58,7 +58,7 @@ def clicks_by_time_of_day_events(spark: SparkSession, data_dir: str) -> DataFram
     return ops.clicks_by_time_of_day_events(read_table(spark, data_dir, "events"))
 
 
-# Reference SQL (DuckDB) over the same tables, used to check the jobs above.
+# Check SQL (DuckDB) stating the same results over the same tables, used to test the jobs above.
 
 # Valid click lines with their typed fields; the base of the other click-log queries.
 _VALID_CLICKS_SQL = r"""

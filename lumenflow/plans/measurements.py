@@ -146,7 +146,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, model_path: str |
     return md.score_with_saved_model(rows, path).select("row_id", "class", "label", "prediction")
 
 
-# Reference SQL (DuckDB) over the same tables, used to check the jobs above.
+# Check SQL (DuckDB) stating the same results over the same tables, used to test the jobs above.
 
 VIRGINICA_FILTERED_COUNT_SQL = """
 SELECT COUNT(*) AS n FROM measurements

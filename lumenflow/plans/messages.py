@@ -35,7 +35,7 @@ def replay_exports_to_topic(spark: SparkSession, data_dir: str, topic_dir: str |
     return spark.read.parquet(topic).select("path", "seq", "value")
 
 
-# Reference SQL (DuckDB) over the same tables, used to check the jobs above.
+# Check SQL (DuckDB) stating the same results over the same tables, used to test the jobs above.
 
 # Each message with the first failing check's reason (null when good) and typed fields.
 _PARSED_MESSAGES = r"""

@@ -174,7 +174,7 @@ def replay_and_score(spark: SparkSession, data_dir: str, run_dir: str | None = N
     return _monitor(spark, scored, run, ids=ss.FILE_IDS, topic=topic)
 
 
-# Reference SQL (DuckDB) over the same tables, used to check the jobs above.
+# Check SQL (DuckDB) stating the same results over the same tables, used to test the jobs above.
 
 COUNT_LINES_ON_UPLOAD_SQL = """
 SELECT e.name AS path, COALESCE(c.n, 0)::BIGINT AS n_lines

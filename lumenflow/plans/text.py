@@ -63,7 +63,7 @@ def reconstruct_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reconstruct_files(text_lines(spark, data_dir))
 
 
-# Reference SQL (DuckDB) over the same tables, used to check the jobs above.
+# Check SQL (DuckDB) stating the same results over the same tables, used to test the jobs above.
 # Words are runs of characters outside Python's whitespace set (RE2 syntax).
 
 _WORDS = r"'[^\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'"

@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     """Load table ``name`` from ``data_dir`` with its stored schema.
 
     ``fmt`` and ``options`` pass straight to ``spark.read`` so that a warehouse
-    connector (for example ``format("bigquery")`` with a ``table`` option) can stand
+    connector (for example ``format("jdbc")`` with its options) can stand
     in for the Parquet files.
     """
     if fmt == "parquet":

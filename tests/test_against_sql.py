@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with check SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
