@@ -9,7 +9,7 @@ from lumenflow.plans import clicks as jobs
 
 SCHEMA = "path string, line_no bigint, value string"
 
-# (line, bucket or None for malformed, or "header")
+# Made-up click-log lines for the test: (line, bucket or None for malformed, or "header")
 LINES = [
     ("Datetime,User ID", "header"),
     ("2024-01-01 05:59:59,7", "0-6"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SCHEMA = "partition int, offset bigint, value binary"
 
-# (payload, expected reason or None when the message is good)
+# Made-up payloads for the test: (payload, expected reason or None when the message is good)
 PAYLOADS = [
     (b"5.0,3.1,1.4,0.3,Iris-setosa", None),
     (b"5.0,3.1,1.4,0.3,Iris-setosa,extra", None),
