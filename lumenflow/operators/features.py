@@ -31,11 +31,8 @@ def index_labels(df: DataFrame, col: str = LABEL_SOURCE) -> DataFrame:
 
 
 def collect_labels(labels: DataFrame) -> list[str]:
-    """Class names in label order (label 0 first)."""
-    rows = labels.orderBy("label").select("class").limit(MAX_LITERAL_LABELS + 1).collect()
-    if len(rows) > MAX_LITERAL_LABELS:
-        raise ValueError(f"more than {MAX_LITERAL_LABELS} classes")
-    return [r["class"] for r in rows]
+    """Class names in label order (label 0 first): the model's label metadata, one per class."""
+    return [r["class"] for r in labels.orderBy("label").select("class").collect()]
 
 
 def label_of(classes: list[str], col: str = LABEL_SOURCE) -> Column:
@@ -104,13 +101,6 @@ def minmax_scale(df: DataFrame, ranges: dict[str, tuple[float, float]], features
     return df.withColumns({f: scaled(F.col(f), *ranges[f]) for f in features})
 
 
-def complete_labelled(measurements: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Complete rows with ``label`` and ``split``, and the label table they used."""
-    complete = drop_incomplete(measurements)
-    labels = index_labels(complete)
-    return train_test_split(apply_labels(complete, labels)), labels
-
-
 def training_fences(measurements: DataFrame, features=FEATURES, k: float = 1.5) -> DataFrame:
     """``feature, q1, q3, iqr, low, high`` over training rows, features as 32-bit floats.
 
@@ -159,7 +149,11 @@ def prepare_training_data(measurements: DataFrame, features=FEATURES, k: float =
     complete = drop_incomplete(measurements.select("row_id", *features, LABEL_SOURCE))
     labels = index_labels(complete)
     classes = collect_labels(labels)
-    split = train_test_split(complete.withColumn("label", label_of(classes)))
+    if len(classes) <= MAX_LITERAL_LABELS:
+        labelled = complete.withColumn("label", label_of(classes))
+    else:
+        labelled = apply_labels(complete, labels)
+    split = train_test_split(labelled)
     floats = split.select("row_id", "split", "label",
                           *(F.col(f).cast("float").cast("double").alias(f) for f in features))
     train_floats = floats.where("split = 'train'")

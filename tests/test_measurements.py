@@ -195,3 +195,13 @@ def test_prepared_rows_match_a_pandas_recomputation(spark, sf01):
     for k, (split, lab, vec) in got.items():
         assert (split, lab) == expected[k][:2]
         assert vec == pytest.approx(expected[k][2], abs=1e-12)
+
+
+def test_label_join_matches_literal_map(spark, monkeypatch):
+    df = _rows(spark, [(i, 1.0, 1.0, 1.0, 1.0, c) for i, c in enumerate(["b", "a", "B", "b", "a", "", "é"])])
+    labels = fe.index_labels(df)
+    by_map = sorted(map(tuple, fe.apply_labels(df, labels).select("row_id", "label").collect()))
+    monkeypatch.setattr(fe, "MAX_LITERAL_LABELS", 1)
+    by_join = sorted(map(tuple, fe.apply_labels(df, labels).select("row_id", "label").collect()))
+    assert by_map == by_join
+    assert fe.collect_labels(labels) == ["a", "b", "", "B", "é"]
