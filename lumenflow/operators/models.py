@@ -57,31 +57,35 @@ def cross_validate(train: DataFrame, estimator, param_maps: list[dict], num_fold
     """Fit every candidate on each fold's complement and score it on the fold.
 
     Returns the best candidate refitted on all ``train`` rows and each candidate's mean
-    accuracy over the folds (best: highest mean, earliest on ties). The training rows
-    are persisted once; each fold's sides are plain column filters over them, and all
-    (fold, candidate) fits run concurrently, each fit being its own distributed jobs.
+    accuracy over the folds (best: highest mean, earliest on ties). Each fold's sides are
+    plain column filters over the training rows, persisted once; all (fold, candidate)
+    fits run concurrently, each fit being its own distributed jobs.
     """
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
-    train = train.persist()
+    # Each fold's two sides are persisted once and shared by every candidate; an
+    # uncached input would make each of the concurrent fits cache its own copy.
+    fit_rows = [train.where(F.col("fold") != f).persist() for f in range(num_folds)]
+    held_out = [train.where(F.col("fold") == f).persist() for f in range(num_folds)]
     scores = [[float("nan")] * num_folds for _ in param_maps]
 
     def score(task):
         i, f = task
-        model = estimator.fit(train.where(F.col("fold") != f), param_maps[i])
-        return i, f, evaluator.evaluate(model.transform(train.where(F.col("fold") == f)))
+        model = estimator.fit(fit_rows[f], param_maps[i])
+        return i, f, evaluator.evaluate(model.transform(held_out[f]))
 
     tasks = [(i, f) for f in range(num_folds) for i in range(len(param_maps))]
     pool = ThreadPool(processes=max(1, min(parallelism, len(tasks))))
     try:
         for i, f, value in pool.imap_unordered(inheritable_thread_target(score), tasks):
             scores[i][f] = float(value)
-        means = [sum(s) / num_folds for s in scores]
-        best = max(range(len(means)), key=lambda i: (means[i], -i))
-        return estimator.fit(train, param_maps[best]), means
     finally:
         pool.close()
-        train.unpersist()
+        for df in fit_rows + held_out:
+            df.unpersist()
+    means = [sum(s) / num_folds for s in scores]
+    best = max(range(len(means)), key=lambda i: (means[i], -i))
+    return estimator.fit(train, param_maps[best]), means
 
 
 def _folds(prepared: Prepared, num_folds: int) -> DataFrame:

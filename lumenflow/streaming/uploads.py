@@ -19,7 +19,7 @@ from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batch
 
 FINALIZE = "OBJECT_FINALIZE"
 
-# Batches naming more files than this join the line store by shuffle instead of broadcast.
+# Batches naming more files than this join the per-file index by shuffle instead of broadcast.
 MAX_BROADCAST_NAMES = 200_000
 
 UPLOAD_COUNTS = T.StructType([T.StructField("path", T.StringType()), T.StructField("n_lines", T.LongType())])
