@@ -147,3 +147,16 @@ def test_file_line_stats_stream_resumes(spark, scratch, sf001):
         _append(g, data, "text_lines")
     result = streams.file_line_stats_stream(spark, data, run, max_files_per_trigger=1)
     assert _rows(result) == _rows(text_ops.file_line_stats(table))
+
+
+def test_generic_stream_writer_resumes(spark, scratch):
+    from lumenflow.streaming.sinks import start_stream
+
+    source, out, ck = (os.path.join(scratch, n) for n in ("in", "out", "ck"))
+    spark.range(0, 5).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema("id long").parquet(source)
+    start_stream(stream, ck, path=out, available_now=True).awaitTermination()
+    spark.range(5, 9).coalesce(1).write.mode("append").parquet(source)
+    start_stream(spark.readStream.schema("id long").parquet(source), ck, path=out,
+                 available_now=True).awaitTermination()
+    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == list(range(9))
