@@ -109,3 +109,45 @@ def test_strict_parsing_stops_on_a_malformed_line(spark):
     assert ops.parse_click_log(good, on_error="fail").count() == 1
     with _pytest.raises(Exception, match="malformed click line p:2"):
         ops.parse_click_log(spark.createDataFrame([("p", 2, "d 25:2:3,u")], SCHEMA), on_error="fail").collect()
+
+
+def _python_bucket(line: str):
+    """The click-line rule written directly in Python: a bucket, None when malformed, or 'header'."""
+    import re
+
+    if line == "Datetime,User ID":
+        return "header"
+    if line.count(",") != 1:
+        return None
+    head, _user = line.split(",")
+    if head.count(" ") != 1:
+        return None
+    fields = head.split(" ")[1].split(":")
+    if len(fields) != 3 or not all(re.fullmatch(r"[+-]?[0-9]+", f) for f in fields):
+        return None
+    hour = int(fields[0])
+    if hour >= 24:
+        return None
+    return "0-6" if hour < 6 else "6-12" if hour < 12 else "12-18" if hour < 18 else "18-24"
+
+
+def test_random_lines_follow_the_rule(spark):
+    import random
+
+    rng = random.Random(5)
+    pieces = ["2026-03-01", "7", "07", "23", "24", "-3", "+5", "1.5", ":", ":", ",", ",", " ", " ", "T", "x", "",
+              "00", "9999999999", "١"]
+    lines = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    lines += [f"d {rng.randint(-30, 40)}:{rng.randint(0, 99)}:{rng.randint(0, 99)},{rng.randint(0, 9)}"
+              for _ in range(1000)]
+    df = spark.createDataFrame([("p", i, v) for i, v in enumerate(lines)], SCHEMA)
+    buckets = {r["line_no"]: r["bucket"] for r in ops.click_time_buckets(df).collect()}
+    bad = {r["line_no"] for r in ops.click_log_quarantine(df).collect()}
+    for i, line in enumerate(lines):
+        want = _python_bucket(line)
+        if want == "header":
+            assert i not in buckets and i not in bad
+        elif want is None:
+            assert i in bad and i not in buckets, line
+        else:
+            assert buckets.get(i) == want, line

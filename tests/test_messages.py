@@ -60,3 +60,45 @@ def test_percent_text_rounds_half_to_even(spark):
     df = spark.createDataFrame([(0.03125,), (2 / 3,), (1.0,), (0.0,), (0.75,)], "r double")
     assert [r[0] for r in df.select(format_percent(F.col("r"))).collect()] == ["3.12", "66.67", "100.00", "0.00",
                                                                               "75.00"]
+
+
+def _python_reason(payload):
+    """The message rule written directly in Python: the first failing check, or None."""
+    import re
+
+    import numpy as np
+
+    if payload is None:
+        return "null_value"
+    try:
+        text = payload.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_utf8"
+    if text.endswith("\r"):
+        text = text[:-1]
+    fields = text.split(",")
+    if len(fields) < 5:
+        return "missing_fields"
+    raw = [f.strip(" ") for f in fields[:4]]
+    number = r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)"
+    if not all(re.fullmatch(number, r) for r in raw):
+        return "not_a_number"
+    with np.errstate(over="ignore"):
+        values = [np.float32(float(r)) for r in raw]
+    if not all(np.isfinite(v) for v in values):
+        return "not_finite"
+    return None
+
+
+def test_random_payloads_follow_the_rule(spark):
+    import random
+
+    rng = random.Random(9)
+    pieces = [b"5", b"3.1", b".5", b"1e3", b"-2", b"+7", b"NaN", b"Infinity", b"abc", b"1e40", b" ", b",",
+              b",", b",", b"\r", b"Iris-setosa", b"", b"\xff", b"\xc3\xa9", b'"', b"\t"]
+    payloads = [b"".join(rng.choice(pieces) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    payloads += [None]
+    df = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)], SCHEMA)
+    reasons = {r["offset"]: r["reason"] for r in ops.message_rejects(df).collect()}
+    for i, p in enumerate(payloads):
+        assert reasons.get(i) == _python_reason(p), p
