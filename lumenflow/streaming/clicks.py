@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.operators.clicks import click_log_quarantine, click_time_buckets
-from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches
+from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches, start_stateful
 
 HISTOGRAM = T.StructType([T.StructField("bucket", T.StringType()), T.StructField("clicks", T.LongType())])
 QUARANTINE = T.StructType([T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -23,7 +23,7 @@ def start_click_histogram(lines: DataFrame, out_dir: str, checkpoint: str,
     agg = click_time_buckets(lines).groupBy("bucket").agg(F.count(F.lit(1)).alias("clicks"))
     writer = (agg.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out_dir))
               .option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_stateful(agg.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
 
 
 def start_quarantine(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

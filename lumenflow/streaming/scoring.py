@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.formatting import correct_flag, format_percent
 from lumenflow.functions.messages import parse_measurements
-from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches
+from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches, start_stateful
 
 # Message identity: (partition, offset) on a topic; replayed files use (path, seq).
 TOPIC_IDS = (T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()))
@@ -102,7 +102,7 @@ def start_running_accuracy(scored: DataFrame, out_dir: str, checkpoint: str,
                                F.count(F.lit(1)).alias("n_scored"))
     writer = (agg.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out_dir))
               .option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_stateful(agg.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
 
 
 def accuracy_text(n_correct, n_scored):

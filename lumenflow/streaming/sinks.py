@@ -87,3 +87,26 @@ def start_stream(df: DataFrame, checkpoint: str, mode: str = "append", sink: str
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def start_stateful(spark: SparkSession, writer, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a stateful query whose state is split into ``state_partitions`` partitions.
+
+    A stateful query fixes its partition count when it first starts (a restart keeps
+    the count its checkpoint recorded), and Spark takes it from the shuffle-partition
+    setting at that moment. The setting is applied only while the query starts; the
+    query runs on its own copy of the session configuration.
+    """
+    partitions = state_partitions or default_state_partitions(spark)
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)

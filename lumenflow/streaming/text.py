@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.text import lf_count, word_count as words_in, words
 from lumenflow.operators.text import file_line_stats, safe_mean
-from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches
+from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches, start_stateful
 
 PATH_COUNTS = T.StructType([T.StructField("path", T.StringType()), T.StructField("n_lines", T.LongType())])
 WORD_TOTALS = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_lines", T.LongType())])
@@ -30,7 +30,7 @@ def _start(agg: DataFrame, out_dir: str, checkpoint: str, name: str | None, avai
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_stateful(agg.sparkSession, writer)
 
 
 def start_line_counts(lines: DataFrame, out_dir: str, checkpoint: str, name: str | None = None,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.messages import decode_utf8, encode_utf8
-from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches
+from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches, start_stateful
 
 FINALIZE = "OBJECT_FINALIZE"
 
@@ -95,7 +95,7 @@ def start_publish_file_arrivals(events: DataFrame, topic_dir: str, checkpoint: s
     msgs = file_arrival_messages(events, dedupe_delay).withColumn("key", F.lit(None).cast("binary"))
     writer = (msgs.writeStream.format("parquet").outputMode("append")
               .option("path", topic_dir).option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_stateful(msgs.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
 
 
 def refused_name(filename) -> F.Column:
