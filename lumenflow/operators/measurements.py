@@ -96,19 +96,21 @@ def column_quartiles_exact(df: DataFrame, features=FEATURES, probabilities=(0.25
 
     spark = df.sparkSession
     counts = _long_values(df, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    n_pairs = counts.count()
+    feature_totals = counts.groupBy("feature").agg(F.count(F.lit(1)).alias("pairs"), F.sum("c").alias("s")).collect()
+    n_pairs = sum(r["pairs"] for r in feature_totals)
     empty = spark.createDataFrame([], "feature string, q1 double, q3 double, iqr double")
     if n_pairs == 0:
         return empty
     ranges = max(1, math.ceil(n_pairs / ROWS_PER_RANGE))
     if ranges == 1:
         ranged = counts.withColumn("range_id", F.lit(0))
+        totals = [{"range_id": 0, "feature": r["feature"], "s": r["s"]} for r in feature_totals]
     else:
         ensure_checkpoint_dir(spark)
         # Checkpointed so the sampled range boundaries and the range ids stay fixed.
         ranged = (counts.repartitionByRange(ranges, "feature", "value")
                   .withColumn("range_id", F.spark_partition_id()).checkpoint(eager=True))
-    totals = ranged.groupBy("range_id", "feature").agg(F.sum("c").alias("s")).collect()
+        totals = ranged.groupBy("range_id", "feature").agg(F.sum("c").alias("s")).collect()
     per_feature: dict[str, list] = {}
     for r in sorted(totals, key=lambda r: r["range_id"]):
         per_feature.setdefault(r["feature"], []).append((r["range_id"], r["s"]))
