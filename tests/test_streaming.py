@@ -160,3 +160,25 @@ def test_generic_stream_writer_resumes(spark, scratch):
     start_stream(spark.readStream.schema("id long").parquet(source), ck, path=out,
                  available_now=True).awaitTermination()
     assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == list(range(9))
+
+
+def test_arrivals_with_bounded_dedupe_state(spark, scratch):
+    from lumenflow.streaming import uploads
+
+    schema = ("event_id string, event_type string, bucket string, name string, size bigint, generation bigint, "
+              "event_time timestamp")
+    # Made-up storage events: one finalize delivered twice, one delete, one upload of a name with a space.
+    rows = [("e1", "OBJECT_FINALIZE", "b", "in/a.txt", 3, 1, "2026-03-01 10:00:00"),
+            ("e1", "OBJECT_FINALIZE", "b", "in/a.txt", 3, 1, "2026-03-01 10:00:00"),
+            ("e2", "OBJECT_DELETE", "b", "in/a.txt", 0, 1, "2026-03-01 11:00:00"),
+            ("e3", "OBJECT_FINALIZE", "b", "in/b c.txt", 0, 2, "2026-03-01 12:00:00")]
+    source = os.path.join(scratch, "events")
+    (spark.createDataFrame(rows, "event_id string, event_type string, bucket string, name string, size bigint, "
+                                 "generation bigint, event_time string")
+     .withColumn("event_time", F.col("event_time").cast("timestamp")).coalesce(1).write.parquet(source))
+    stream = spark.readStream.schema(schema).parquet(source)
+    topic = os.path.join(scratch, "topic")
+    uploads.start_publish_file_arrivals(stream, topic, os.path.join(scratch, "ck"),
+                                        dedupe_delay="1 day").awaitTermination()
+    got = sorted((r["event_id"], bytes(r["value"])) for r in spark.read.parquet(topic).collect())
+    assert got == [("e1", b"in/a.txt"), ("e3", b"in/b c.txt")]
