@@ -102,3 +102,22 @@ def test_random_payloads_follow_the_rule(spark):
     reasons = {r["offset"]: r["reason"] for r in ops.message_rejects(df).collect()}
     for i, p in enumerate(payloads):
         assert reasons.get(i) == _python_reason(p), p
+
+
+def test_topic_round_trip(spark, tmp_path):
+    import os
+
+    from lumenflow.sources.topics import TOPIC_SCHEMA, read_topic_stream, write_topic
+    from lumenflow.streaming.sinks import start_stream
+
+    topic = os.path.join(str(tmp_path), "topic")
+    msgs = spark.createDataFrame([(bytearray(b"a,b"),), (bytearray(b""),), (None,)], "value binary")
+    write_topic(msgs.select(F.lit(None).cast("binary").alias("key"), "value", F.lit("t").alias("topic"),
+                            F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+                            F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType")), topic)
+    out = os.path.join(str(tmp_path), "out")
+    start_stream(read_topic_stream(spark, topic, schema=TOPIC_SCHEMA).select("value"),
+                 os.path.join(str(tmp_path), "ck"), path=out, available_now=True).awaitTermination()
+    got = sorted("null" if r["value"] is None else bytes(r["value"]).decode()
+                 for r in spark.read.parquet(out).collect())
+    assert got == ["", "a,b", "null"]
