@@ -141,9 +141,11 @@ def cross_validate_naive_bayes(train: DataFrame, num_labels: int, d: int, grid=(
         pred = argmax_label(xs, prior, weight, num_labels)
         pred_cols.append(correct_flag(pred, F.col("label")).alias(f"c{i}"))
     per_fold = (rows.select("fold", *pred_cols)
-                .groupBy("fold").agg(*(F.avg(f"c{i}").alias(f"a{i}") for i in range(len(grid)))))
-    means = per_fold.agg(*(F.avg(f"a{i}").alias(f"m{i}") for i in range(len(grid)))).first()
-    scores = [float(means[f"m{i}"]) if means[f"m{i}"] is not None else float("nan") for i in range(len(grid))]
+                .groupBy("fold").agg(*(F.avg(f"c{i}").alias(f"a{i}") for i in range(len(grid)))).collect())
+    # One share per (fold, candidate) reaches the driver; fsum makes the mean independent
+    # of the order the folds arrive in, so exactly tied candidates stay tied.
+    scores = [math.fsum(r[f"a{i}"] for r in per_fold) / num_folds if per_fold else float("nan")
+              for i in range(len(grid))]
     return search_table(train.sparkSession, [(float(a),) for a in grid], scores, "smoothing double")
 
 

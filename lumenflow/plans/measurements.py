@@ -347,8 +347,8 @@ best AS (
     WHERE rk = 1),
 per_fold AS (
     SELECT i, a, fold, AVG(CASE WHEN k = label THEN 1.0 ELSE 0.0 END) AS acc FROM best GROUP BY i, a, fold),
-cv AS (SELECT i, a, AVG(acc) AS cv_accuracy FROM per_fold GROUP BY i, a)
+cv AS (SELECT i, a, fsum(acc) / 6 AS cv_accuracy FROM per_fold GROUP BY i, a)
 SELECT a::DOUBLE AS smoothing, cv_accuracy,
-       i = (SELECT i FROM cv ORDER BY cv_accuracy DESC, i LIMIT 1) AS chosen
+       i = (SELECT i FROM cv ORDER BY round(cv_accuracy, 12) DESC, i LIMIT 1) AS chosen
 FROM cv
 """
