@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,28 +16,29 @@ from lumenflow.llm.shipping import ship_package
 SLICE_CHARS = 8 << 20
 
 
-def slices(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts that hold about ``SLICE_CHARS`` characters each."""
+def slices(texts: list) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts, or of rows with a ``text``, that hold about ``SLICE_CHARS`` characters each."""
     start, size = 0, 0
     for at, text in enumerate(texts):
-        if size and size + len(text) > SLICE_CHARS:
+        length = len(text["text"] if isinstance(text, dict) else text)
+        if size and size + length > SLICE_CHARS:
             yield start, at
             start, size = at, 0
-        size += len(text)
+        size += length
     if start < len(texts):
         yield start, len(texts)
 
 
 def map_texts(df: DataFrame, keep: str | list[str], text_col: str, columns: str,
-              work: Callable[[list[str]], dict[str, list]]) -> DataFrame:
+              work: Callable[[list], dict[str, list]], empty: Column | None = None) -> DataFrame:
     """One output row per input row: the columns to ``keep``, then the ``columns`` that ``work`` returns for some texts.
 
-    Null texts reach ``work`` as empty ones. Only the named columns are read, so others may
+    Null texts reach ``work`` as ``empty``, an empty text by default. Only the named columns are read, so others may
     have any name.
     """
     ship_package(df.sparkSession)
     keep = [keep] if isinstance(keep, str) else keep
-    rows = df.select(*keep, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    rows = df.select(*keep, F.coalesce(F.col(text_col), F.lit("") if empty is None else empty).alias("_text"))
     schema = StructType([*(df.schema[name] for name in keep), *StructType.fromDDL(columns).fields])
     arrow = to_arrow_schema(schema)
 

@@ -24,6 +24,14 @@ def _padded(words: list[bytes]) -> str:
     return (b" " + b" ".join(words) + b" ").decode("latin-1")
 
 
+def _automaton_of(name: tuple, items: list, window: int) -> ahocorasick.Automaton:
+    """The last automaton that this worker process used, or a new one."""
+    if name not in _automata:
+        _automata.clear()
+        _automata[name] = _automaton(items, window)
+    return _automata[name]
+
+
 def _automaton(items: list[tuple[str | None, list[bytes]]], window: int) -> ahocorasick.Automaton:
     """All windows of the items; each value is the number of words and the items that have it."""
     owners = defaultdict(set)
@@ -90,11 +98,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         hits: dict[int, np.ndarray] = {}
         found: dict[int, set] = defaultdict(set)
         for number, block in enumerate(blocks.value):
-            key = (name, number)
-            if key not in _automata:
-                _automata.clear()
-                _automata[key] = _automaton(block, window)
-            automaton = _automata[key]
+            automaton = _automaton_of((name, number), block, window)
             if not len(automaton):
                 continue
             for k, own in enumerate(words):

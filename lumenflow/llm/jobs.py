@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenflow.llm import decontaminate, exact_dedup, html_text, token_counts, toxicity
+from lumenflow.llm import decontaminate, exact_dedup, html_text, token_counts, token_files, toxicity
+from lumenflow.llm import repeated_passages as passages
+from lumenflow.llm import sentencepiece_ids as sentencepiece
+from lumenflow.session import new_run_dir
 from lumenflow.sources.tables import read_table
 
 
@@ -57,3 +60,32 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays of all documents with its text, white space aside."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
+                     out_dir: str | None = None) -> DataFrame:
+    """Write every document's token ids to compressed files in ``doc_id`` order and report what they hold."""
+    out_dir = out_dir or new_run_dir(spark, "token-ids")
+    token_files.write_token_ids(read_table(spark, data_dir, "documents"), out_dir,
+                                tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0)
+    return token_files.read_token_ids(spark, out_dir, with_ids=False)
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives its text back."""
+    return encoded_and_checked(read_table(spark, data_dir, "documents"),
+                               tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def encoded_and_checked(documents: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids`` and ``round_trip`` for each document."""
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    encoded = sentencepiece.encode_texts(documents.select(F.struct("doc_id", digest.alias("digest")).alias("doc"), "text"),
+                                         model_file, "doc")
+    decoded = sentencepiece.decode_ids(encoded, model_file, ["doc", "n_tokens", "ids"])
+    return decoded.select("doc.doc_id", "n_tokens", "ids", (F.col("doc.digest") == digest).alias("round_trip"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines and sentences that an earlier document has too."""
+    return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))

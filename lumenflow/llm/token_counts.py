@@ -37,6 +37,14 @@ class PieceCounts:
         return [sum(n * pieces[word] for word, n in words.items()) for words in frequencies]
 
 
+def _counts_of(model: str) -> PieceCounts:
+    """One object for each worker process, which keeps what earlier tasks have counted."""
+    if model not in _counters:
+        _counters.clear()
+        _counters[model] = PieceCounts(model)
+    return _counters[model]
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
                  limit: int = 2048) -> DataFrame:
     """UTF-8 bytes and tokens of each whole text, and whether the tokens exceed ``limit``.
@@ -53,12 +61,8 @@ def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         raise ValueError("token_counts needs a tokenizer that drops white space")
 
     def work(texts: list[str]) -> dict[str, list]:
-        counts = _counters.get(model)
-        if counts is None:
-            _counters.clear()
-            counts = _counters[model] = PieceCounts(model)
         encoded = [text.encode() for text in texts]
-        totals = counts.totals(encoded)
+        totals = _counts_of(model).totals(encoded)
         return {"n_bytes": [len(text) for text in encoded], "n_tokens": totals,
                 "over_limit": [n > limit for n in totals]}
 
