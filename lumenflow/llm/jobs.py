@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenflow.llm import decontaminate, exact_dedup, html_text, token_counts, token_files, toxicity
+from lumenflow.llm import decontaminate, exact_dedup, html_text, similar_texts, token_counts, token_files, toxicity
 from lumenflow.llm import repeated_passages as passages
 from lumenflow.llm import sentencepiece_ids as sentencepiece
 from lumenflow.session import new_run_dir
@@ -89,3 +89,8 @@ def encoded_and_checked(documents: DataFrame, model_file: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines and sentences that an earlier document has too."""
     return passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word sequences."""
+    return similar_texts.similar_texts(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
