@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenflow.llm import decontaminate, exact_dedup, html_text, similar_texts, token_counts, token_files, toxicity
+from lumenflow.llm import repeated_bytes as byte_repeats
 from lumenflow.llm import repeated_passages as passages
 from lumenflow.llm import sentencepiece_ids as sentencepiece
 from lumenflow.session import new_run_dir
@@ -94,3 +95,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by sharing nine tenths of their three-word sequences."""
     return similar_texts.similar_texts(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur twice or more in all documents."""
+    return byte_repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
