@@ -31,41 +31,47 @@ KEY = ["id", "digest"]
 def repeated_starts(pieces: list[bytes], length: int) -> np.ndarray:
     """Where strings of ``length`` bytes start that occur twice or more in the pieces, as places in their sequence.
 
-    Every piece is a shard. The interleave of all suffixes starts in shard order. A round walks
-    through it, puts each suffix's preceding symbols in front, and deals the longer suffixes out
-    by those symbols, keeping their order. After ``k`` symbols it is sorted by them, and suffixes
-    that share them are neighbours without a boundary between. A suffix alone between two
-    boundaries repeats nowhere, nor does any longer one that it ends, so both leave the interleave.
+    Every piece is a shard. The interleave starts with the ends of all strings, in shard order. A
+    round walks through it, takes the two symbols before each place, and deals the places out by
+    those symbols, keeping their order. After ``k`` symbols it is sorted by them, and places that
+    share them are neighbours without a boundary between. A place alone between two boundaries
+    shares its symbols with no other, and will not with more of them, so it leaves the interleave.
     """
-    text = np.frombuffer(b"".join(pieces), np.uint8).astype(np.uint16)
-    ends = np.cumsum([0, *map(len, pieces)])
-    # Every suffix, the empty ones at the pieces' ends included, and where its piece starts.
-    place = np.append(np.arange(len(text)), ends[1:])
-    start = np.append(np.repeat(ends[:-1], np.diff(ends)), ends[:-1])
-    shared = np.zeros(len(place), np.int64)
-    done = 0
+    text = np.frombuffer(b"".join(pieces), np.uint8)
+    pairs = text[:-1].astype(np.uint16) << np.uint16(8) | text[1:]
+    sizes = np.array([len(piece) for piece in pieces], np.int64)
+    counts = np.maximum(sizes - length + 1, 0)
+    offsets = np.cumsum(sizes) - sizes - (np.cumsum(counts) - counts) + length
+    place = (np.arange(counts.sum()) + np.repeat(offsets, counts)).astype(np.int32)
+    shared, done = np.zeros(len(place), np.int32), 0
     while done < length and len(place):
         step = 2 if length - done >= 2 else 1
-        inside = place - start >= step
-        place, start, shared = place[inside] - step, start[inside], shared[inside]
-        symbol = text[place] if step == 1 else text[place] << np.uint16(8) | text[place + 1]
+        place -= step
+        symbol = pairs[place] if step == 2 else text[place]
         order = np.argsort(symbol, kind="stable")
-        place, start, shared, symbol = place[order], start[order], shared[order], symbol[order]
+        place, shared, symbol = place[order], shared[order], symbol[order]
         boundary = np.ones(len(place) + 1, bool)
-        boundary[1:-1] = (symbol[1:] != symbol[:-1]) | (shared[1:] != shared[:-1])
-        kept = ~(boundary[:-1] & boundary[1:])
-        shared = np.cumsum(boundary[:-1])[kept]
-        place, start, done = place[kept], start[kept], done + step
-    return np.sort(place)
+        np.logical_or(symbol[1:] != symbol[:-1], shared[1:] != shared[:-1], out=boundary[1:-1])
+        shared = np.cumsum(boundary[:-1], dtype=np.int32)
+        alone = boundary[:-1] & boundary[1:]
+        if alone.any():
+            place, shared = place[~alone], shared[~alone]
+        done += step
+    return np.sort(place).astype(np.int64)
+
+
+def anchor_reach(length: int) -> int:
+    """Places from the start of a string that may be its anchor. What follows the last of them is as long in all strings."""
+    return length * 3 // 8
 
 
 def anchors(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
     """First and last start of strings of ``length`` bytes that share an anchor, and the anchor's place.
 
-    A string's anchor is the place of the smallest hash of eight bytes in its first three
-    quarters, so equal strings have it at the same place.
+    A string's anchor is the place of the smallest hash of eight bytes among its first
+    ``anchor_reach(length)`` places, so equal strings have it at the same place.
     """
-    reach, total = length * 3 // 4, len(text) - length + 1
+    reach, total = anchor_reach(length), len(text) - length + 1
     for at in range(0, total, CHUNK):
         count = min(CHUNK, total - at)
         part = text[at:at + count + reach + 6]
@@ -91,26 +97,34 @@ def _marks(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             bodies = batch.column(2).to_pylist()
             for start, end in slices(bodies):
-                rows, firsts, lasts, cores, wholes = [], [], [], [], []
+                rows, firsts, places, lasts, cores, wholes = [], [], [], [], [], []
                 for row in range(start, end):
                     text = memoryview(bodies[row].encode())
                     for first, last, place in anchors(text, length):
                         rows.append(row)
                         firsts.append(first)
+                        places.append(place)
                         lasts.append(last)
-                        cores.append(xxhash.xxh3_64_intdigest(text[place:place + length // 4]))
+                        cores.append(xxhash.xxh3_64_intdigest(text[place:place + length - anchor_reach(length)]))
                         wholes.append(xxhash.xxh3_64_intdigest(text[first:last + length], place - first))
                 of = pa.array(rows, pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(of), batch.column(1).take(of), pa.array(firsts, pa.int64()), pa.array(lasts, pa.int64()),
+                    [batch.column(0).take(of), batch.column(1).take(of),
+                     *(pa.array(values, pa.int32()) for values in (firsts, places, lasts)),
                      *(pa.array(np.array(values, np.uint64).view(np.int64)) for values in (cores, wholes))],
-                    names=[*KEY, "first", "last", "core", "whole"])
+                    names=[*KEY, "first", "place", "last", "core", "whole"])
 
-    return texts.mapInArrow(run, "id long, digest long, first long, last long, core long, whole long")
+    return texts.mapInArrow(run, "id long, digest long, first int, place int, last int, core long, whole long")
 
 
 def _pieces(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
-    """The text around each anchor that has to be compared."""
+    """The text around each anchor that has to be compared, with a short name in place of its middle.
+
+    The middle is the same in all strings that are compared with each other. A byte that UTF-8
+    never has and the middle's hash stand for it, so strings get shorter but stay as different.
+    """
+    middle = length - anchor_reach(length)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -119,12 +133,13 @@ def _pieces(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "id": [doc_id] * len(asks), "digest": [digest] * len(asks), "first": [a["first"] for a in asks],
                     "core": [a["core"] for a in asks], "open": [a["open"] for a in asks],
-                    "piece": [text[a["first"]:a["last"] + length] for a in asks]},
-                    pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("first", pa.int64()), ("core", pa.int64()),
+                    "piece": [text[a["first"]:a["place"]] + b"\xff" + a["core"].to_bytes(8, "little", signed=True)
+                              + text[a["place"] + middle:a["last"] + length] for a in asks]},
+                    pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("first", pa.int32()), ("core", pa.int64()),
                                ("open", pa.bool_()), ("piece", pa.binary())]))
 
     return (texts.join(asked, KEY).select(*KEY, "text", "asks")
-            .mapInArrow(run, "id long, digest long, first long, core long, open boolean, piece binary"))
+            .mapInArrow(run, "id long, digest long, first int, core long, open boolean, piece binary"))
 
 
 def _merged(pieces: DataFrame, groups: int, length: int) -> DataFrame:
@@ -132,11 +147,11 @@ def _merged(pieces: DataFrame, groups: int, length: int) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         bodies = table["piece"].to_pylist()
         ends = np.cumsum([0, *map(len, bodies)])
-        starts = repeated_starts(bodies, length)
+        starts = repeated_starts(bodies, anchor_reach(length) + 9)
         of = np.searchsorted(ends, starts, "right") - 1
         breaks = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (np.diff(of, prepend=-1) != 0))
         lasts = np.append(breaks[1:], len(starts))[:len(breaks)] - 1
-        owner, base = of[breaks], table["first"].to_numpy()[of[breaks]] - ends[of[breaks]]
+        owner, base = of[breaks], table["first"].to_numpy().astype(np.int64)[of[breaks]] - ends[of[breaks]]
         found = pa.table({"id": table["id"].take(pa.array(owner)), "digest": table["digest"].take(pa.array(owner)),
                           "start": pa.array(starts[breaks] + base), "end": pa.array(starts[lasts] + base + length)})
         return found.filter(table["open"].take(pa.array(owner)))
@@ -169,15 +184,15 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kinds = marks.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("id").alias("owner"))
     cores = kinds.groupBy("core").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
     known = kinds.join(cores, "core").select("core", "whole", "n", "owner", "kinds")
-    mark = F.struct("first", "last", "core", (F.col("n") == 1).alias("open"))
+    mark = F.struct("first", "place", "last", "core", (F.col("n") == 1).alias("open"))
     asks = F.when((F.col("n") == 1) | ((F.col("kinds") > 1) & (F.col("id") == F.col("owner"))), mark)
-    whole = F.when(F.col("n") > 1, F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end")))
+    whole = F.when(F.col("n") > 1, F.struct(F.col("first").cast("long").alias("start"), (F.col("last").cast("long") + length).alias("end")))
     (marks.join(known, ["core", "whole"]).groupBy(*KEY)
      .agg(F.collect_list(whole).alias("whole"), F.collect_list(asks).alias("asks")).write.parquet(f"{folder}/found"))
     found = spark.read.parquet(f"{folder}/found")
     asked = found.where(F.size("asks") > 0).select(*KEY, "asks")
     count = asked.agg(F.sum(F.size("asks"))).first()[0] or 0
-    parts = _merged(_pieces(texts, asked, length), 1 + count * length * 3 // 2 // MERGE_BYTES, length)
+    parts = _merged(_pieces(texts, asked, length), 1 + count * length * 3 // 4 // MERGE_BYTES, length)
     ranges = (parts.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("part"))
               .join(found.select(*KEY, "whole"), KEY, "full")
               .select(*KEY, F.concat(F.coalesce("part", F.array()), F.coalesce("whole", F.array())).alias("ranges")))
