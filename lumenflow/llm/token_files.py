@@ -20,7 +20,7 @@ from lumenflow.llm.arrow import slices
 from lumenflow.llm.shipping import ship_package
 
 #: Ids that are coded together, in whole documents; a longer document makes a longer segment.
-SEGMENT_IDS = 4 << 20
+SEGMENT_IDS = 2 << 20
 MAX_CACHED = 400_000
 #: A run of spaces and newlines with what follows it. A byte-level tokenizer never joins the end of one with the next.
 CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
