@@ -146,61 +146,35 @@ def column_quartiles_approx(df: DataFrame, features=FEATURES, relative_error: fl
                             probabilities=(0.25, 0.75)) -> DataFrame:
     """``feature, q1, q3, iqr`` from Spark's quantile sketch, within ``relative_error`` in rank.
 
-    NaN sorts above every number, so a rank that falls among a feature's NaN values
-    yields NaN; other ranks are looked up among the finite values with the rank and
-    error rescaled to them. One pass builds all sketches.
+    NaN sorts above every number. One pass counts each feature's values, and one builds all
+    sketches over the numbers alone, asked for the middle of the wanted rank's share so that
+    rounding cannot reach the next rank. A rank beyond the numbers is NaN.
     """
-    long = _long_values(df, features).withColumn("is_nan", F.isnan("value"))
-    stats = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("is_nan"), 1)).alias("n_nan"),
-        F.percentile_approx(F.when(~F.col("is_nan"), F.col("value")), list(probabilities),
-                            _accuracy(relative_error)).alias("sketch_q"))
-    # Ranks above the finite values land on NaN. The sketch's probabilities are of the
-    # finite values alone, so they are corrected when NaN values are present.
-    finite = F.col("n") - F.col("n_nan")
-    out = []
-    for i, p in enumerate(probabilities):
-        rank = F.ceil(F.col("n") * p)
-        out.append(F.when(rank > finite, F.lit(float("nan"))).otherwise(F.col("sketch_q")[i]))
-    with_nan = stats.select("feature", "n", "n_nan", out[0].alias("q1"), out[1].alias("q3"))
-    needs_rescale = with_nan.where("n_nan > 0 AND NOT isnan(q1) OR n_nan > 0 AND NOT isnan(q3)")
-    if needs_rescale.isEmpty():
-        result = with_nan
-    else:
-        result = _approx_with_nan(long, with_nan, probabilities, relative_error)
-    return result.select("feature", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
+    counts = df.agg(*(F.count(f).alias(f"n_{f}") for f in features),
+                    *(F.count(F.when(not_nan(F.col(f)), 1)).alias(f"numbers_{f}") for f in features)).first()
+    picks = []
+    for f in features:
+        n, numbers = counts[f"n_{f}"], counts[f"numbers_{f}"]
+        quartiles = []
+        for p in probabilities:
+            rank = max(1, math.ceil(n * p))
+            if not n:
+                quartiles.append(F.lit(None).cast("double"))
+            elif rank > numbers:
+                quartiles.append(F.lit(float("nan")))
+            else:
+                value = F.when(not_nan(F.col(f)), F.col(f).cast("double"))
+                quartiles.append(F.percentile_approx(value, (rank - 0.5) / numbers, _accuracy(relative_error / 2)))
+        picks.append(F.struct(F.lit(f).alias("feature"), quartiles[0].alias("q1"), quartiles[1].alias("q3")))
+    found = df.agg(F.array(*picks).alias("rows")).select(F.inline("rows")).where("q1 IS NOT NULL")
+    return found.select("feature", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
 def _accuracy(relative_error: float) -> int:
     """Sketch accuracy parameter for a relative rank error (1 / error)."""
     if relative_error <= 0:
         return 1_000_000_000
-    return max(1, int(math.ceil(1.0 / relative_error)))
-
-
-def _approx_with_nan(long: DataFrame, with_nan: DataFrame, probabilities, relative_error) -> DataFrame:
-    """Re-ask the sketch at probabilities rescaled to the finite values of each feature."""
-    rows = with_nan.collect()
-    parts = []
-    for r in rows:
-        finite = r["n"] - r["n_nan"]
-        qs = []
-        for i, p in enumerate(probabilities):
-            rank = math.ceil(r["n"] * p)
-            if rank > finite:
-                qs.append(F.lit(float("nan")))
-            else:
-                share = min(1.0, rank / finite)
-                err = relative_error * r["n"] / finite
-                qs.append(F.percentile_approx("value", share, _accuracy(err)))
-        parts.append(long.where((F.col("feature") == r["feature"]) & ~F.col("is_nan"))
-                     .agg(F.lit(r["feature"]).alias("feature"), qs[0].cast("double").alias("q1"),
-                          qs[1].cast("double").alias("q3")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return min(1_000_000_000, max(1, math.ceil(1.0 / relative_error)))
 
 
 def fences_from_quartiles(quartiles: DataFrame, k: float = 1.5) -> DataFrame:

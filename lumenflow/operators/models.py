@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.util import inheritable_thread_target
 
 from lumenflow.functions.formatting import correct_flag
-from lumenflow.operators.features import Prepared, assign_folds
+from lumenflow.operators.features import Prepared, assign_folds, collect_labels, index_labels
 from lumenflow.operators.measurements import FEATURES, LABEL_SOURCE
 from lumenflow.operators.naive_bayes import cross_validate_naive_bayes, fit_naive_bayes, search_table
 
@@ -196,28 +196,37 @@ def _clamp_statement(ranges: dict, features=FEATURES) -> str:
     return "SELECT *, " + ", ".join(cols) + " FROM __THIS__"
 
 
-def train_scoring_model(prepared: Prepared, path: str, features=FEATURES) -> PipelineModel:
+def _finite_ranges(rows: DataFrame, features=FEATURES) -> dict[str, tuple[float, float]]:
+    """Smallest and largest finite value of each feature; 0 to 0 where there is none."""
+    def finite(f):
+        return F.when(~F.isnan(f) & (F.abs(f) < float("inf")), F.col(f).cast("double"))
+
+    found = rows.agg(*(pick(finite(f)).alias(f"{name}_{f}") for f in features for name, pick in (("low", F.min), ("high", F.max)))).first()
+    return {f: (found[f"low_{f}"] or 0.0, found[f"high_{f}"] or 0.0) for f in features}
+
+
+def train_scoring_model(rows: DataFrame, path: str, features=FEATURES) -> PipelineModel:
     """Fit and save a pipeline that takes raw features and ``class`` and adds ``label`` and ``prediction``.
 
-    Stages: the label index (unknown classes get the next index instead of failing),
-    clamping to the training minimum, feature assembly, scaling to the training range
-    and a multinomial logistic regression fitted on the prepared training rows.
+    It is fitted on all ``rows``, which must be complete; NaN and infinite features count as
+    the smallest finite value, as they do in scoring. Stages: the label index (unknown classes
+    get the next index instead of failing), clamping to the smallest value, feature assembly,
+    scaling to the range of finite values and a multinomial logistic regression.
     """
-    indexer = StringIndexerModel.from_labels(prepared.classes, inputCol=LABEL_SOURCE, outputCol="label",
-                                             handleInvalid="keep")
-    clamp = SQLTransformer(statement=_clamp_statement(prepared.ranges, features))
+    ranges = _finite_ranges(rows, features)
+    indexer = StringIndexerModel.from_labels(collect_labels(index_labels(rows)), inputCol=LABEL_SOURCE,
+                                             outputCol="label", handleInvalid="keep")
+    clamp = SQLTransformer(statement=_clamp_statement(ranges, features))
     assembler = VectorAssembler(inputCols=[f"{f}__in" for f in features], outputCol="raw_features",
                                 handleInvalid="keep")
-    # The scaler needs only each feature's training minimum and maximum, which the
-    # preparation already found; fitting it on those two rows gives the same scaler
-    # without another pass over the table.
-    spark = prepared.rows.sparkSession
-    bounds = spark.createDataFrame(
-        [tuple(float(prepared.ranges[f][i]) for f in features) for i in (0, 1)],
-        ", ".join(f"{f}__in double" for f in features))
+    # The scaler needs only each feature's smallest and largest value, which are known.
+    bounds = rows.sparkSession.createDataFrame(
+        [tuple(ranges[f][i] for f in features) for i in (0, 1)], ", ".join(f"{f}__in double" for f in features))
     scaler = MinMaxScaler(inputCol="raw_features", outputCol="features").fit(assembler.transform(bounds))
-    classifier = LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.0,
-                                    labelCol="label", featuresCol="features").fit(prepared.train())
+    prepared = PipelineModel(stages=[indexer, clamp, assembler, scaler]).transform(rows)
+    classifier = LogisticRegression(family="multinomial", regParam=0.01, elasticNetParam=0.0, labelCol="label",
+                                    featuresCol="features").fit(
+        prepared.select(F.col("label").alias("label", metadata={}), "features"))
     model = PipelineModel(stages=[indexer, clamp, assembler, scaler, classifier])
     model.write().overwrite().save(path)
     return model

@@ -124,9 +124,9 @@ def classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def saved_model_path(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Train the scoring model on ``data_dir``'s measurements and save it; returns its path."""
+    """Train the scoring model on all complete measurements and save it; returns its path."""
     path = path or new_run_dir(spark, "scoring_model")
-    md.train_scoring_model(prepare(spark, data_dir), path)
+    md.train_scoring_model(ms.cast_features(ms.drop_incomplete(measurements(spark, data_dir))), path)
     return path
 
 

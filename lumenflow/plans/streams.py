@@ -42,7 +42,7 @@ def click_histogram_stream(spark: SparkSession, data_dir: str, run_dir: str | No
     quarantine = sc.start_quarantine(read_table_stream(spark, data_dir, "click_lines",
                                                        max_files_per_trigger=max_files_per_trigger),
                                      f"{run}/quarantine", f"{run}/checkpoints/quarantine")
-    run_together(spark, hist, quarantine)
+    run_together(hist, quarantine)
     return sc.read_click_histogram(spark, f"{run}/histogram")
 
 
@@ -89,9 +89,8 @@ def count_lines_on_upload(spark: SparkSession, data_dir: str, run_dir: str | Non
     lines = read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger=max_files_per_trigger)
     run_to_end(st.start_line_counts(lines, f"{run}/line_index", f"{run}/checkpoints/line_index"))
     events = read_table_stream(spark, data_dir, "upload_events", max_files_per_trigger=max_files_per_trigger)
-    index = _reader(st.read_line_counts, spark, f"{run}/line_index")
-    run_to_end(su.start_count_lines_on_upload(events, index, f"{run}/counts", f"{run}/checkpoints/counts"))
-    return su.read_upload_counts(spark, f"{run}/counts")
+    run_to_end(su.start_upload_names(events, f"{run}/uploads", f"{run}/checkpoints/uploads"))
+    return su.read_upload_counts(spark, f"{run}/uploads", st.read_line_counts(spark, f"{run}/line_index"))
 
 
 def publish_file_arrivals(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -145,7 +144,7 @@ def _monitor(spark: SparkSession, scored: DataFrame, run: str, ids=ss.TOPIC_IDS,
              topic: str | None = None) -> DataFrame:
     rows = ss.start_predictions(scored, f"{run}/rows", f"{run}/rejects", f"{run}/checkpoints/rows")
     acc = ss.start_running_accuracy(scored, f"{run}/accuracy", f"{run}/checkpoints/accuracy")
-    run_together(spark, rows, acc)
+    run_together(rows, acc)
     return ss.summarize(spark, f"{run}/rows", f"{run}/rejects", f"{run}/accuracy", ids, topic)
 
 

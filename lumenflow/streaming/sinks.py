@@ -52,23 +52,23 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def run_together(spark: SparkSession, *queries: StreamingQuery) -> None:
-    """Wait for all queries; when one fails, stop the others and raise its error."""
+def run_together(*queries: StreamingQuery, poll_seconds: float = 0.2) -> None:
+    """Wait for all queries; when one fails, stop the others and raise its error.
+
+    Only the given queries are asked, so others in the session, ended or failed, make no difference.
+    """
     pending = list(queries)
     try:
         while pending:
-            spark.streams.awaitAnyTermination()
-            done = [q for q in pending if not q.isActive]
-            for q in done:
-                err = q.exception()
-                if err is not None:
-                    raise err
-                pending.remove(q)
-            spark.streams.resetTerminated()
+            for query in list(pending):
+                if query.awaitTermination(poll_seconds):
+                    if (error := query.exception()) is not None:
+                        raise error
+                    pending.remove(query)
     finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def start_stream(df: DataFrame, checkpoint: str, mode: str = "append", sink: str = "parquet",

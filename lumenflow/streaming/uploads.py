@@ -22,7 +22,7 @@ FINALIZE = "OBJECT_FINALIZE"
 # Batches naming more files than this join the per-file index by shuffle instead of broadcast.
 MAX_BROADCAST_NAMES = 200_000
 
-UPLOAD_COUNTS = T.StructType([T.StructField("path", T.StringType()), T.StructField("n_lines", T.LongType())])
+UPLOADED = T.StructType([T.StructField("path", T.StringType())])
 NOTICE_REPORTS = T.StructType([
     T.StructField("message_id", T.StringType()), T.StructField("delivery_attempt", T.IntegerType()),
     T.StructField("filename", T.StringType()), T.StructField("n_lines", T.LongType()),
@@ -40,38 +40,30 @@ def lookup(index: DataFrame, names: DataFrame) -> DataFrame:
     return index.join(_names_side(names.select("path").distinct()), "path", "left_semi")
 
 
-class UploadLineCounter:
-    """``foreachBatch`` step: count the lines of each finalized upload named in the batch.
+class UploadNames:
+    """``foreachBatch`` step: keep the names of the finalized uploads in the batch."""
 
-    ``line_index()`` returns the current ``path, n_lines`` index.
-    """
-
-    def __init__(self, line_index, out_dir: str):
-        self.line_index = line_index
+    def __init__(self, out_dir: str):
         self.sink = BatchFolderSink(out_dir)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        names = events.where(F.col("event_type") == FINALIZE).select(F.col("name").alias("path")).distinct()
-        names = names.persist()
-        try:
-            found = lookup(self.line_index(), names)
-            counts = (names.join(found, "path", "left")
-                      .select("path", F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines")))
-            self.sink(counts, batch_id)
-        finally:
-            names.unpersist()
+        self.sink(events.where(F.col("event_type") == FINALIZE).select(F.col("name").alias("path")).distinct(), batch_id)
 
 
-def start_count_lines_on_upload(events: DataFrame, line_index, out_dir: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
-    """Count the lines of every finalized upload; repeated events rewrite the same path's count."""
-    writer = (events.writeStream.foreachBatch(UploadLineCounter(line_index, out_dir))
-              .option("checkpointLocation", checkpoint))
+def start_upload_names(events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Record every finalized upload's name."""
+    writer = events.writeStream.foreachBatch(UploadNames(out_dir)).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def read_upload_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_by_key(read_batches(spark, out_dir, UPLOAD_COUNTS), ["path"])
+def read_upload_counts(spark: SparkSession, out_dir: str, line_index: DataFrame) -> DataFrame:
+    """``path, n_lines`` of every recorded upload.
+
+    Counts are looked up in the ``path, n_lines`` index when they are read, so lines that
+    arrive after their file's event count too. A file without lines has 0.
+    """
+    names = read_batches(spark, out_dir, UPLOADED).select("path").distinct()
+    return names.join(line_index, "path", "left").select("path", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"))
 
 
 def file_arrival_messages(events: DataFrame, dedupe_delay: str | None = None) -> DataFrame:

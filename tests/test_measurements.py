@@ -205,3 +205,15 @@ def test_label_join_matches_literal_map(spark, monkeypatch):
     by_join = sorted(map(tuple, fe.apply_labels(df, labels).select("row_id", "label").collect()))
     assert by_map == by_join
     assert fe.collect_labels(labels) == ["a", "b", "", "B", "é"]
+
+
+@pytest.mark.parametrize("n", [9, 40, 99, 103])
+def test_approx_quartiles_with_nan_keep_their_rank(spark, n):
+    values = [float("nan") if i % 12 == 5 else float(i) for i in range(n)]
+    df = spark.createDataFrame([(v, v, v, v) for v in values], "sepal_length double, sepal_width double, "
+                                                               "petal_length double, petal_width double")
+    numbers = sorted(v for v in values if not math.isnan(v))
+    for row in ms.column_quartiles_approx(df).collect():
+        for p, value in ((0.25, row["q1"]), (0.75, row["q3"])):
+            rank = numbers.index(value) + 1
+            assert math.floor((p - 0.0001) * n) <= rank <= math.ceil((p + 0.0001) * n)

@@ -97,16 +97,19 @@ def test_saved_model_round_trip(spark, sf001, scratch):
     assert scored.count() == scored.select("row_id").distinct().count()
 
 
-def test_saved_pipeline_scales_like_preparation(spark, sf001, scratch, prepared):
-    from lumenflow.operators import measurements as ms
-
-    path = os.path.join(scratch, "model")
-    md.train_scoring_model(prepared, path)
-    raw = ms.cast_features(ms.drop_incomplete(jobs.measurements(spark, sf001)))
-    piped = {r["row_id"]: r["features"] for r in PipelineModel.load(path).transform(raw).collect()}
-    # Training rows lie within the training range, where the pipeline's clamping does nothing.
-    for r in prepared.train().collect():
-        assert list(piped[r["row_id"]]) == pytest.approx(list(r["features"]), abs=1e-12)
+def test_saved_model_is_fitted_on_every_complete_row(spark, scratch):
+    # Made-up measurements: each class and the ends of the range occur in one row only.
+    rows = [(i, float(i), 3.0, 1.5, 0.2, f"class {i}") for i in range(12)]
+    rows += [(20, float("nan"), 3.0, float("inf"), 0.2, "class 3"), (21, 4.0, 9.0, 1.5, 0.2, "class 3")]
+    df = spark.createDataFrame(rows, "row_id bigint, sepal_length float, sepal_width float, petal_length float, "
+                                     "petal_width float, class string")
+    model = md.train_scoring_model(df, os.path.join(scratch, "model"))
+    assert md.model_classes(model)[0] == "class 3" and len(md.model_classes(model)) == 12
+    scaler = model.stages[3]
+    assert list(scaler.originalMin) == pytest.approx([0.0, 3.0, 1.5, 0.2])
+    assert list(scaler.originalMax) == pytest.approx([11.0, 9.0, 1.5, 0.2])
+    assert model.stages[-1].numClasses == 12
+    assert model.transform(df).where("prediction IS NULL").count() == 0
 
 
 def test_logistic_search_beats_majority(prepared):

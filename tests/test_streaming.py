@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from lumenflow.operators import clicks as click_ops
@@ -84,7 +86,7 @@ def test_upload_counts_and_arrivals_resume(spark, scratch, sf01):
     published = streams.publish_file_arrivals(spark, data, run_pub)
     assert published.count() == published.select("event_id").distinct().count()
     assert published.count() == events.where("event_type = 'OBJECT_FINALIZE'").select("event_id").distinct().count()
-    batches = {r["batch_id"] for r in spark.read.parquet(os.path.join(run_counts, "counts")).collect()}
+    batches = {r["batch_id"] for r in spark.read.parquet(os.path.join(run_counts, "uploads")).collect()}
     assert len(batches) == 2
 
 
@@ -182,3 +184,50 @@ def test_arrivals_with_bounded_dedupe_state(spark, scratch):
                                         dedupe_delay="1 day").awaitTermination()
     got = sorted((r["event_id"], bytes(r["value"])) for r in spark.read.parquet(topic).collect())
     assert got == [("e1", b"in/a.txt"), ("e3", b"in/b c.txt")]
+
+
+def test_upload_event_before_its_lines(spark, scratch):
+    data, run = os.path.join(scratch, "data"), os.path.join(scratch, "run")
+    os.makedirs(data)
+    line = "path string, line_no long, value string, eol string"
+    event = ("event_id string, event_type string, bucket string, name string, size long, generation long, "
+             "event_time timestamp")
+    # Made-up files: the event of "late" comes before its lines.
+    _append(spark.createDataFrame([("early", 0, "x", "")], line), data, "text_lines")
+    _append(spark.createDataFrame([(n, "OBJECT_FINALIZE", "b", n, 1, 1, None) for n in ("early", "late", "none")], event),
+            data, "upload_events")
+    assert _rows(streams.count_lines_on_upload(spark, data, run)) == _rows(
+        spark.createDataFrame([("early", 1), ("late", 0), ("none", 0)], "path string, n_lines long"))
+    _append(spark.createDataFrame([("late", 0, "x", "\n"), ("late", 1, "y", "")], line), data, "text_lines")
+    assert _rows(streams.count_lines_on_upload(spark, data, run)) == _rows(
+        spark.createDataFrame([("early", 1), ("late", 2), ("none", 0)], "path string, n_lines long"))
+
+
+class _Query:
+    """A stand-in for a streaming query that ends after some waits, perhaps with an error."""
+
+    def __init__(self, waits, error=None):
+        self.waits, self.error, self.stopped = waits, error, False
+
+    isActive = property(lambda self: self.waits > 0 and not self.stopped)
+
+    def awaitTermination(self, timeout=None):
+        self.waits -= 1
+        return self.waits <= 0
+
+    def exception(self):
+        return self.error
+
+    def stop(self):
+        self.stopped = True
+
+
+def test_waiting_for_queries_together():
+    from lumenflow.streaming.sinks import run_together
+
+    run_together(_Query(1), _Query(1))
+    run_together(_Query(5), _Query(2))
+    other = _Query(10**9)
+    with pytest.raises(ValueError, match="broken"):
+        run_together(other, _Query(3, ValueError("broken")))
+    assert other.stopped
