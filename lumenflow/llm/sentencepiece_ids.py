@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -42,52 +43,71 @@ class Pieces:
         for value, i in self.byte_ids.items():
             self.texts[i] = chr(0xDC00 + value)
         self.longest = max(map(len, self.ids))
+        self.prefixes = {piece[:size] for piece in self.ids for size in range(1, len(piece) + 1)}
         # Merge ranks are whole numbers below zero, one for each piece; log-probabilities are not.
         self.merges = all(score == int(score) for score in self.scores.values())
         self.lowest = min(self.scores.values()) - 10
         self.apart: dict[tuple[str, str], bool] = {}
+        self.histories: dict[str, tuple[list[float], list[str], list[str], bool]] = {}
         self.words: dict[str, tuple[int, ...]] = {}
 
-    def _merged(self, text: str) -> list[str]:
-        """The pieces that are left after merging neighbours, the best-ranked pair first."""
-        parts = list(text)
-        while True:
-            ranks = [(-self.scores[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.scores]
-            if not ranks:
-                return parts
-            i = min(ranks)[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    def _history(self, piece: str) -> tuple[list[float], list[str], list[str], bool]:
+        """How merging makes a piece: the rank of each merge, the first and last part before and after each, and
+        whether one part is left."""
+        if piece not in self.histories:
+            parts, ranks, firsts, lasts = list(piece), [], [piece[0]], [piece[-1]]
+            while True:
+                found = [(-self.scores[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.scores]
+                if not found:
+                    break
+                rank, i = min(found)
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+                ranks.append(rank)
+                firsts.append(parts[0])
+                lasts.append(parts[-1])
+            if len(self.histories) > MAX_CACHED:
+                self.histories.clear()
+            self.histories[piece] = ([*ranks, math.inf], firsts, lasts, len(parts) == 1)
+        return self.histories[piece]
 
     def _may_follow(self, left: str, right: str) -> bool:
         """Whether merging keeps the boundary between two pieces. A way of cutting a text is the one that merging
-        finds if this holds for all its neighbours."""
+        finds if this holds for all its neighbours.
+
+        The best-ranked merge comes first, so both pieces are made step by step until one across
+        the boundary would come before the next step of either.
+        """
         key = (left, right)
-        if key not in self.apart:
-            if len(self.apart) > MAX_CACHED:
-                self.apart.clear()
-            self.apart[key] = self._merged(left + right) == [left, right]
-        return self.apart[key]
+        if (known := self.apart.get(key)) is not None:
+            return known
+        left_ranks, _, lasts, left_whole = self._history(left)
+        right_ranks, firsts, _, right_whole = self._history(right)
+        i = j = 0
+        apart = left_whole and right_whole
+        while apart:
+            across = self.scores.get(lasts[i] + firsts[j])
+            if across is not None and -across < left_ranks[i] and -across <= right_ranks[j]:
+                apart = False
+            elif left_ranks[i] == right_ranks[j] == math.inf:
+                break
+            elif left_ranks[i] <= right_ranks[j]:
+                i += 1
+            else:
+                j += 1
+        if len(self.apart) > MAX_CACHED:
+            self.apart.clear()
+        self.apart[key] = apart
+        return apart
 
     def cut(self, text: str) -> Iterator[str]:
         """The pieces of a text. State is kept only from the last settled boundary on."""
-        back, value, settled = {0: 0}, {0: 0.0}, 0
-        for end in range(1, len(text) + 1):
-            for begin in range(max(settled, end - self.longest), end):
-                piece = text[begin:end]
-                if begin not in back or (piece not in self.scores and end - begin > 1):
-                    continue
-                if self.merges:
-                    if begin and not self._may_follow(text[back[begin]:begin], piece):
-                        continue
-                    total = 0.0
-                else:
-                    total = value[begin] + self.scores.get(piece, self.lowest)
-                if end not in back or total > value[end]:
-                    back[end], value[end] = begin, total
-            if end == len(text) or end % STRIDE == 0:
-                alive = [end] if end == len(text) else [i for i in range(end - self.longest + 1, end + 1) if i in back]
-                shared = None
-                for at in alive:
+        back, value, settled, size = {0: 0}, {0: 0.0}, 0, len(text)
+        scores, prefixes, merges = self.scores, self.prefixes, self.merges
+        for begin in range(size + 1):
+            if begin == size or (begin and begin % STRIDE == 0):
+                # Every path goes on from one of these boundaries; what their own paths share is settled.
+                shared: set[int] | None = None
+                for at in [i for i in back if i >= begin]:
                     path = {at}
                     while at > settled:
                         at = back[at]
@@ -100,6 +120,23 @@ class Pieces:
                     settled = bounds[-1]
                     back = {i: b for i, b in back.items() if i >= settled}
                     value = {i: v for i, v in value.items() if i >= settled}
+            if begin not in back or begin == size:
+                continue
+            left = text[back[begin]:begin]
+            for end in range(begin + 1, min(size, begin + self.longest) + 1):
+                piece = text[begin:end]
+                if end > begin + 1:
+                    if piece not in prefixes:
+                        break
+                    if piece not in scores:
+                        continue
+                if merges:
+                    if end not in back and (not begin or self._may_follow(left, piece)):
+                        back[end] = begin
+                else:
+                    total = value[begin] + scores.get(piece, self.lowest)
+                    if end not in back or total > value[end]:
+                        back[end], value[end] = begin, total
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
         found: list[int] = []
