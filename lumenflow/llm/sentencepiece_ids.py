@@ -18,7 +18,7 @@ SPACE = "▁"
 #: A run of spaces with what follows it. No piece holds a space after another character, so every path parts there.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BYTES = re.compile("[\udc00-\udcff]+")
-MAX_CACHED = 400_000
+MAX_CACHED = 250_000
 #: Characters read between two looks for a boundary that all paths share.
 STRIDE = 32
 _models: dict[bytes, Pieces] = {}
