@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.messages import decode_utf8, encode_utf8
-from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches, start_stateful
+from lumenflow.streaming.sinks import BatchFolderSink, read_batches, start_stateful
 
 FINALIZE = "OBJECT_FINALIZE"
 
