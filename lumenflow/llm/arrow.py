@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,17 +17,23 @@ from lumenflow.llm.shipping import ship_package
 SLICE_CHARS = 8 << 20
 
 
-def slices(texts: list) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts, or of rows with a ``text``, that hold about ``SLICE_CHARS`` characters each."""
-    start, size = 0, 0
-    for at, text in enumerate(texts):
-        length = len(text["text"] if isinstance(text, dict) else text)
-        if size and size + length > SLICE_CHARS:
+def slices(sizes: Iterable[int]) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts, given their lengths, that hold about ``SLICE_CHARS`` characters each."""
+    start, total, end = 0, 0, 0
+    for at, size in enumerate(sizes):
+        if total and total + size > SLICE_CHARS:
             yield start, at
-            start, size = at, 0
-        size += length
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = at, 0
+        total, end = total + size, at + 1
+    if start < end:
+        yield start, end
+
+
+def _sizes(texts: pa.Array) -> list[int]:
+    """Lengths of texts, of rows with a ``text``, or of lists, which take the memory of longer texts."""
+    if pa.types.is_list(texts.type):
+        return pc.multiply(pc.list_value_length(texts), 8).to_pylist()
+    return pc.utf8_length(pc.struct_field(texts, "text") if pa.types.is_struct(texts.type) else texts).to_pylist()
 
 
 def map_texts(df: DataFrame, keep: str | list[str], text_col: str, columns: str,
@@ -44,9 +51,9 @@ def map_texts(df: DataFrame, keep: str | list[str], text_col: str, columns: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(len(keep)).to_pylist()
-            for start, end in slices(texts):
-                found = work(texts[start:end])
+            texts = batch.column(len(keep))
+            for start, end in slices(_sizes(texts)):
+                found = work(texts.slice(start, end - start).to_pylist())
                 kept = [batch.column(i).slice(start, end - start) for i in range(len(keep))]
                 made = [pa.array(found[field.name], field.type) for field in list(arrow)[len(keep):]]
                 yield pa.RecordBatch.from_arrays([*kept, *made], names=arrow.names)

@@ -96,7 +96,7 @@ def _marks(texts: DataFrame, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bodies = batch.column(2).to_pylist()
-            for start, end in slices(bodies):
+            for start, end in slices(map(len, bodies)):
                 rows, firsts, places, lasts, cores, wholes = [], [], [], [], [], []
                 for row in range(start, end):
                     text = memoryview(bodies[row].encode())

@@ -36,7 +36,7 @@ def _digests(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for start, end in slices(texts):
+            for start, end in slices(map(len, texts)):
                 own = [{digest for _, _, digest, _ in passages(text)} for text in texts[start:end]]
                 rows_of = np.repeat(np.arange(start, end), [len(digests) for digests in own])
                 halves = np.frombuffer(b"".join(digest for digests in own for digest in digests), "<i8").reshape(-1, 2)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -17,39 +17,33 @@ from lumenflow.llm.arrow import map_texts
 SPACE = "▁"
 #: A run of spaces with what follows it. No piece holds a space after another character, so every path parts there.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: The same, parted also between letters, digits and signs, for files without a piece of two kinds.
+PART = re.compile(rf"{SPACE}*(?:[^\W\d_]+|[\d_]+|[^\w{SPACE}]+)|{SPACE}+")
 BYTES = re.compile("[\udc00-\udcff]+")
-MAX_CACHED = 250_000
+MAX_CACHED = 400_000
+#: Longer words are not remembered.
+MAX_WORD = 100
 #: Characters read between two looks for a boundary that all paths share.
 STRIDE = 32
+#: The longest end of the text read so far that begins a piece, the pieces that end with it, each with its length and
+#: the pieces known to stand before it or not, and the states that follow by the next character.
+type State = tuple[str, list[tuple[str, int, dict[str, bool]]], dict[str, State]]
 _models: dict[bytes, Pieces] = {}
 
 
-class Pieces:
-    """The pieces of a SentencePiece file and the best way to cut text into them."""
+class PieceSearch:
+    """The best way to cut text into pieces with scores."""
 
-    def __init__(self, model: bytes):
-        library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.normalize = library.normalize
-        pieces = range(library.get_piece_size())
-        kinds = {i: "byte" if library.is_byte(i) else "other" if library.is_control(i) or library.is_unknown(i)
-                 or library.is_unused(i) else "text" for i in pieces}
-        names = [library.id_to_piece(i) for i in pieces]
-        self.ids = {names[i]: i for i in pieces if kinds[i] == "text"}
-        self.scores = {names[i]: library.get_score(i) for i in pieces if kinds[i] == "text"}
-        self.byte_ids = {int(names[i][3:-1], 16): i for i in pieces if kinds[i] == "byte"}
-        self.unknown = library.unk_id()
-        self.prefixed = self.normalize("a").startswith(SPACE)
-        self.texts = [name.replace(SPACE, " ") if kinds[i] == "text" else "" for i, name in enumerate(names)]
-        for value, i in self.byte_ids.items():
-            self.texts[i] = chr(0xDC00 + value)
-        self.longest = max(map(len, self.ids))
-        self.prefixes = {piece[:size] for piece in self.ids for size in range(1, len(piece) + 1)}
+    def __init__(self, scores: dict[str, float]):
+        self.scores = scores
+        self.prefixes = {piece[:size] for piece in scores for size in range(1, len(piece) + 1)}
         # Merge ranks are whole numbers below zero, one for each piece; log-probabilities are not.
-        self.merges = all(score == int(score) for score in self.scores.values())
-        self.lowest = min(self.scores.values()) - 10
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.merges = all(score == int(score) for score in scores.values())
+        self.lowest = min(scores.values()) - 10
         self.histories: dict[str, tuple[list[float], list[str], list[str], bool]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.lefts: dict[str, dict[str, bool]] = {}
+        self.n_pairs = self.n_steps = 0
+        self.states: dict[str, State] = {"": ("", [], {})}
 
     def _history(self, piece: str) -> tuple[list[float], list[str], list[str], bool]:
         """How merging makes a piece: the rank of each merge, the first and last part before and after each, and
@@ -71,20 +65,18 @@ class Pieces:
         return self.histories[piece]
 
     def _may_follow(self, left: str, right: str) -> bool:
-        """Whether merging keeps the boundary between two pieces. A way of cutting a text is the one that merging
-        finds if this holds for all its neighbours.
+        """Whether merging makes ``right`` and keeps the boundary between it and ``left``, which is empty at the start
+        of a text. A way of cutting a text is the one that merging finds if this holds for all its neighbours.
 
         The best-ranked merge comes first, so both pieces are made step by step until one across
         the boundary would come before the next step of either.
         """
-        key = (left, right)
-        if (known := self.apart.get(key)) is not None:
-            return known
-        left_ranks, _, lasts, left_whole = self._history(left)
-        right_ranks, firsts, _, right_whole = self._history(right)
+        right_ranks, firsts, _, apart = self._history(right)
+        if left:
+            left_ranks, _, lasts, left_whole = self._history(left)
+            apart = apart and left_whole
         i = j = 0
-        apart = left_whole and right_whole
-        while apart:
+        while left and apart:
             across = self.scores.get(lasts[i] + firsts[j])
             if across is not None and -across < left_ranks[i] and -across <= right_ranks[j]:
                 apart = False
@@ -94,53 +86,106 @@ class Pieces:
                 i += 1
             else:
                 j += 1
-        if len(self.apart) > MAX_CACHED:
-            self.apart.clear()
-        self.apart[key] = apart
+        if self.n_pairs > MAX_CACHED:
+            self.n_pairs = 0
+            for known in self.lefts.values():
+                known.clear()
+        self.n_pairs += 1
+        self.lefts[right][left] = apart
         return apart
 
+    def _step(self, state: State, character: str) -> State:
+        """The state after one more character."""
+        seen = state[0] + character
+        while len(seen) > 1 and seen not in self.prefixes:
+            seen = seen[1:]
+        if seen not in self.states:
+            ends = [seen[i:] for i in range(len(seen)) if seen[i:] in self.scores or i == len(seen) - 1]
+            self.states[seen] = (seen, [(piece, len(piece), self.lefts.setdefault(piece, {})) for piece in ends], {})
+        if self.n_steps > MAX_CACHED:
+            self.n_steps = 0
+            for _, _, following in self.states.values():
+                following.clear()
+        self.n_steps += 1
+        state[2][character] = self.states[seen]
+        return self.states[seen]
+
     def cut(self, text: str) -> Iterator[str]:
-        """The pieces of a text. State is kept only from the last settled boundary on."""
-        back, value, settled, size = {0: 0}, {0: 0.0}, 0, len(text)
-        scores, prefixes, merges = self.scores, self.prefixes, self.merges
-        for begin in range(size + 1):
-            if begin == size or (begin and begin % STRIDE == 0):
-                # Every path goes on from one of these boundaries; what their own paths share is settled.
-                shared: set[int] | None = None
-                for at in [i for i in back if i >= begin]:
-                    path = {at}
-                    while at > settled:
-                        at = back[at]
-                        path.add(at)
-                    shared = path if shared is None else shared & path
-                bounds = sorted(i for i in shared or () if i >= settled)
-                for a, b in pairwise(bounds):
-                    yield text[a:b]
-                if bounds and bounds[-1] > settled:
-                    settled = bounds[-1]
-                    back = {i: b for i, b in back.items() if i >= settled}
-                    value = {i: v for i, v in value.items() if i >= settled}
-            if begin not in back or begin == size:
-                continue
-            left = text[back[begin]:begin]
-            for end in range(begin + 1, min(size, begin + self.longest) + 1):
-                piece = text[begin:end]
-                if end > begin + 1:
-                    if piece not in prefixes:
+        """The pieces of a text. Paths are kept only from the last settled boundary on."""
+        last, value, settled, state = {0: ""}, {0: 0.0}, 0, self.states[""]
+
+        def path(at: int) -> list[int]:
+            """Boundaries of the best way from the settled one to ``at``, in reverse."""
+            found = [at]
+            while at > settled:
+                at -= len(last[at])
+                found.append(at)
+            return found
+
+        for end, character in enumerate(text, 1):
+            state = state[2].get(character) or self._step(state, character)
+            if self.merges:
+                for piece, size, lefts in state[1]:
+                    left = last[end - size]
+                    apart = lefts.get(left)
+                    if self._may_follow(left, piece) if apart is None else apart:
+                        last[end] = piece
                         break
-                    if piece not in scores:
-                        continue
-                if merges:
-                    if end not in back and (not begin or self._may_follow(left, piece)):
-                        back[end] = begin
-                else:
-                    total = value[begin] + scores.get(piece, self.lowest)
-                    if end not in back or total > value[end]:
-                        back[end], value[end] = begin, total
+            else:
+                value[end], last[end] = max((value[end - size] + self.scores.get(piece, self.lowest), piece)
+                                            for piece, size, _ in state[1])
+            if end % STRIDE == 0:
+                # No later piece begins before the state's own text; what all paths to there on share is settled.
+                shared = sorted(set.intersection(*(set(path(at)) for at in range(end - len(state[0]), end + 1))))
+                for bound in shared[1:]:
+                    yield last[bound]
+                settled = shared[-1]
+                last = {at: piece for at, piece in last.items() if at >= settled}
+                value = {at: total for at, total in value.items() if at >= settled}
+        for bound in path(len(text))[-2::-1]:
+            yield last[bound]
+
+
+class KnownWords(dict[str, tuple[int, ...]]):
+    """The ids of words, found when first asked for."""
+
+    def __init__(self, find: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.find(word)
+        if len(word) <= MAX_WORD:
+            if len(self) >= MAX_CACHED:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
+class Pieces:
+    """The pieces of a SentencePiece file, and texts and ids made of them."""
+
+    def __init__(self, model: bytes):
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.normalize = library.normalize
+        pieces = range(library.get_piece_size())
+        kinds = {i: "byte" if library.is_byte(i) else "other" if library.is_control(i) or library.is_unknown(i)
+                 or library.is_unused(i) else "text" for i in pieces}
+        names = [library.id_to_piece(i) for i in pieces]
+        self.ids = {names[i]: i for i in pieces if kinds[i] == "text"}
+        self.search = PieceSearch({names[i]: library.get_score(i) for i in pieces if kinds[i] == "text"})
+        self.byte_ids = {int(names[i][3:-1], 16): i for i in pieces if kinds[i] == "byte"}
+        self.unknown = library.unk_id()
+        self.prefixed = self.normalize("a").startswith(SPACE)
+        self.texts = [name.replace(SPACE, " ") if kinds[i] == "text" else "" for i, name in enumerate(names)]
+        for value, i in self.byte_ids.items():
+            self.texts[i] = chr(0xDC00 + value)
+        self.split = (PART if all(len(PART.findall(piece)) == 1 for piece in self.ids) else WORD).findall
+        self.words = KnownWords(self._word_ids)
 
     def _word_ids(self, word: str) -> tuple[int, ...]:
         found: list[int] = []
-        for piece in self.cut(word):
+        for piece in self.search.cut(word):
             if piece in self.ids:
                 found.append(self.ids[piece])
             elif self.byte_ids:
@@ -150,15 +195,7 @@ class Pieces:
         return tuple(found)
 
     def encode(self, text: str) -> list[int]:
-        words = WORD.findall(self.normalize(text))
-        if new := set(words).difference(self.words):
-            if len(self.words) + len(new) > MAX_CACHED:
-                self.words, new = {}, set(words)
-            self.words.update((word, self._word_ids(word)) for word in new)
-        ids = list(chain.from_iterable(map(self.words.__getitem__, words)))
-        for word in words if len(words) < len(text) // 64 else ():  # long runs without a space would fill the memory
-            self.words.pop(word, None)
-        return ids
+        return list(chain.from_iterable(map(self.words.__getitem__, self.split(self.normalize(text)))))
 
     def decode(self, ids: list[int]) -> str:
         text = "".join(map(self.texts.__getitem__, ids))

@@ -76,7 +76,7 @@ def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for start, end in slices(texts):
+            for start, end in slices(map(len, texts)):
                 sets = [shingles(text, size) for text in texts[start:end]]
                 marks = [signatures(own, percent) if len(own) else own for own in sets]
                 whole = np.array([[(own * SPREAD[k]).sum(dtype=np.uint64) for k in (4, 5)] for own in sets], np.uint64)

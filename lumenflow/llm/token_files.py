@@ -99,7 +99,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
         number = before = size = 0
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for start, end in slices(texts):
+            for start, end in slices(map(len, texts)):
                 doc_ids.append(batch.column(0).slice(start, end - start))
                 ids += [np.append(own, np.uint32(end_id)) for own in encoder.encode(texts[start:end])]
                 size = sum(map(len, ids))

@@ -27,10 +27,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, sf001):
 
 
 def test_scores_without_merges_give_the_best_sum():
-    pieces = sentencepiece_ids.Pieces.__new__(sentencepiece_ids.Pieces)
-    pieces.scores = {"a": -2.5, "b": -2.25, "c": -3.0, "ab": -3.5, "bc": -2.75, "abc": -6.1, "ca": -4.0}
-    pieces.prefixes = {piece[:size] for piece in pieces.scores for size in range(1, 4)}
-    pieces.longest, pieces.merges, pieces.lowest = 3, False, -20.0
+    pieces = sentencepiece_ids.PieceSearch(
+        {"a": -2.5, "b": -2.25, "c": -3.0, "ab": -3.5, "bc": -2.75, "abc": -6.1, "ca": -4.0})
 
     def total(parts):
         return sum(pieces.scores.get(part, pieces.lowest if len(part) == 1 else -1e9) for part in parts)
