@@ -22,8 +22,9 @@ from lumenflow.llm.shipping import ship_package
 #: Ids that are coded together, in whole documents; a longer document makes a longer segment.
 SEGMENT_IDS = 2 << 20
 MAX_CACHED = 400_000
-#: A run of spaces and newlines with what follows it. A byte-level tokenizer never joins the end of one with the next.
-CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: A run of spaces and newlines with what follows it, letters and the signs after them apart. A byte-level tokenizer
+#: never joins the end of one with the next.
+CHUNK = re.compile(r"[ \n]*(?:[^\W\d_]++(?!\w)|[^ \n]+)|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 _encoders: dict[str, TextIds] = {}
 
