@@ -28,7 +28,7 @@ STRIDE = 32
 #: The longest end of the text read so far that begins a piece, the pieces that end with it, each with its length and
 #: the pieces known to stand before it or not, and the states that follow by the next character.
 type State = tuple[str, list[tuple[str, int, dict[str, bool]]], dict[str, State]]
-_models: dict[bytes, Pieces] = {}
+_objects: dict[tuple[type, bytes], Encoder | Decoder] = {}
 
 
 class PieceSearch:
@@ -162,24 +162,26 @@ class KnownWords(dict[str, tuple[int, ...]]):
         return ids
 
 
-class Pieces:
-    """The pieces of a SentencePiece file, and texts and ids made of them."""
+def _names(library: sentencepiece.SentencePieceProcessor) -> tuple[dict[str, int], dict[int, int]]:
+    """The ids of the pieces that stand for text, and of those that stand for single bytes."""
+    texts, values = {}, {}
+    for i in range(library.get_piece_size()):
+        if library.is_byte(i):
+            values[int(library.id_to_piece(i)[3:-1], 16)] = i
+        elif not (library.is_control(i) or library.is_unknown(i) or library.is_unused(i)):
+            texts[library.id_to_piece(i)] = i
+    return texts, values
+
+
+class Encoder:
+    """Ids of texts under a SentencePiece file."""
 
     def __init__(self, model: bytes):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.normalize = library.normalize
-        pieces = range(library.get_piece_size())
-        kinds = {i: "byte" if library.is_byte(i) else "other" if library.is_control(i) or library.is_unknown(i)
-                 or library.is_unused(i) else "text" for i in pieces}
-        names = [library.id_to_piece(i) for i in pieces]
-        self.ids = {names[i]: i for i in pieces if kinds[i] == "text"}
-        self.search = PieceSearch({names[i]: library.get_score(i) for i in pieces if kinds[i] == "text"})
-        self.byte_ids = {int(names[i][3:-1], 16): i for i in pieces if kinds[i] == "byte"}
+        self.ids, self.byte_ids = _names(library)
         self.unknown = library.unk_id()
-        self.prefixed = self.normalize("a").startswith(SPACE)
-        self.texts = [name.replace(SPACE, " ") if kinds[i] == "text" else "" for i, name in enumerate(names)]
-        for value, i in self.byte_ids.items():
-            self.texts[i] = chr(0xDC00 + value)
+        self.search = PieceSearch({piece: library.get_score(i) for piece, i in self.ids.items()})
         self.split = (PART if all(len(PART.findall(piece)) == 1 for piece in self.ids) else WORD).findall
         self.words = KnownWords(self._word_ids)
 
@@ -197,18 +199,36 @@ class Pieces:
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.words.__getitem__, self.split(self.normalize(text)))))
 
+
+class Decoder:
+    """Texts of ids under a SentencePiece file."""
+
+    def __init__(self, model: bytes):
+        library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        pieces, byte_ids = _names(library)
+        self.prefixed = library.normalize("a").startswith(SPACE)
+        self.texts = [""] * library.get_piece_size()
+        for piece, i in pieces.items():
+            self.texts[i] = piece.replace(SPACE, " ")
+        for value, i in byte_ids.items():
+            self.texts[i] = chr(0xDC00 + value)
+
     def decode(self, ids: list[int]) -> str:
         text = "".join(map(self.texts.__getitem__, ids))
         text = BYTES.sub(lambda run: bytes(ord(c) - 0xDC00 for c in run[0]).decode("utf-8", "replace"), text)
         return text[1:] if self.prefixed and text.startswith(" ") else text
 
 
-def _pieces_of(model: bytes) -> Pieces:
-    """One object for each worker process, which keeps the words that earlier tasks have cut."""
-    if model not in _models:
-        _models.clear()
-        _models[model] = Pieces(model)
-    return _models[model]
+def _ready[T: (Encoder, Decoder)](kind: type[T], model: bytes) -> T:
+    """One object for each worker process, which keeps the words that earlier tasks have cut.
+
+    Workers that encode and workers that decode run side by side and change places between tasks. One that decodes
+    drops the words it knew, so that only those that encode hold any.
+    """
+    if (kind, model) not in _objects:
+        _objects.clear()
+        _objects[kind, model] = kind(model)
+    return _objects[kind, model]
 
 
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -223,7 +243,8 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
     model = Path(model_file).read_bytes()
 
     def work(texts: list[str]) -> dict[str, list]:
-        ids = [_pieces_of(model).encode(text) for text in texts]
+        encode = _ready(Encoder, model).encode
+        ids = [encode(text) for text in texts]
         return {"n_tokens": [len(own) for own in ids], "ids": ids}
 
     return map_texts(docs, id_col, text_col, "n_tokens long, ids array<int>", work)
@@ -237,4 +258,4 @@ def decode_ids(encoded: DataFrame, model_file: str, keep: str | list[str] = "doc
     model = Path(model_file).read_bytes()
     no_ids = F.array().cast("array<int>")
     return map_texts(encoded, keep, ids_col, "text string",
-                     lambda rows: {"text": [_pieces_of(model).decode(ids) for ids in rows]}, empty=no_ids)
+                     lambda rows: {"text": list(map(_ready(Decoder, model).decode, rows))}, empty=no_ids)
