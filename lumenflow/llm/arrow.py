@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,14 @@ def _sizes(texts: pa.Array) -> list[int]:
     return pc.utf8_length(pc.struct_field(texts, "text") if pa.types.is_struct(texts.type) else texts).to_pylist()
 
 
+def _values(texts: pa.Array) -> list:
+    """The Python values of a column; lists of numbers go through numpy, which is many times faster."""
+    if not pa.types.is_list(texts.type):
+        return texts.to_pylist()
+    ends = np.cumsum(pc.list_value_length(texts).to_numpy())
+    return [own.tolist() for own in np.split(texts.flatten().to_numpy(), ends[:-1])]
+
+
 def map_texts(df: DataFrame, keep: str | list[str], text_col: str, columns: str,
               work: Callable[[list], dict[str, list]], empty: Column | None = None) -> DataFrame:
     """One output row per input row: the columns to ``keep``, then the ``columns`` that ``work`` returns for some texts.
@@ -53,7 +62,7 @@ def map_texts(df: DataFrame, keep: str | list[str], text_col: str, columns: str,
         for batch in batches:
             texts = batch.column(len(keep))
             for start, end in slices(_sizes(texts)):
-                found = work(texts.slice(start, end - start).to_pylist())
+                found = work(_values(texts.slice(start, end - start)))
                 kept = [batch.column(i).slice(start, end - start) for i in range(len(keep))]
                 made = [pa.array(found[field.name], field.type) for field in list(arrow)[len(keep):]]
                 yield pa.RecordBatch.from_arrays([*kept, *made], names=arrow.names)
