@@ -69,6 +69,14 @@ def parse_click_lines(lines: DataFrame, keep: list[str], value: str = "value",
     return typed.observe(metrics, F.count(F.lit(1)).alias("lines"), F.count(F.when(~F.col("valid"), 1)).alias("bad"))
 
 
+def click_date(text: Column) -> Column:
+    """The day written as ``yyyy-MM-dd`` or ``dd/MM/yyyy``; null for other forms and for days that do not exist."""
+    year_first = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text)
+    day_first = F.when(text.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
+                       F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2)))
+    return F.coalesce(year_first, day_first).try_cast("date")
+
+
 def time_of_day_bucket(hour: Column, negative: Column | None = None) -> Column:
     """Label an hour with its six-hour part of the day; the upper end is excluded.
 

@@ -1,7 +1,7 @@
 """Click-log operators: header removal, parsing, quarantine and time-of-day histograms.
 
-Input rows are click-log lines: ``path``, ``line_no``, ``value``. Parsing is one
-regular expression evaluated in generated JVM code; the histograms are counts, so
+Input rows are click-log lines: ``path``, ``line_no``, ``value``. Parsing splits
+each line at its separators in generated JVM code; the histograms are counts, so
 partial aggregation before the shuffle keeps a very active user or a hot bucket from
 piling into one task.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from lumenflow.functions.clicks import is_header, parse_click_lines, time_of_day_bucket
+from lumenflow.functions.clicks import click_date, is_header, parse_click_lines, time_of_day_bucket
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:
@@ -64,6 +64,14 @@ def clicks_by_user_and_bucket(lines: DataFrame) -> DataFrame:
     return keyed.groupBy("user_id", "bucket").agg(F.count(F.lit(1)).alias("clicks"))
 
 
+def clicks_by_date_and_bucket(lines: DataFrame) -> DataFrame:
+    """``date, bucket, clicks``; summed over dates, unreadable (null) ones too, it equals :func:`click_histogram`."""
+    parsed = _classified(lines).where("valid")
+    keyed = parsed.select(click_date(F.col("date")).alias("date"),
+                          time_of_day_bucket(F.col("hour"), F.col("negative_hour")).alias("bucket"))
+    return keyed.groupBy("date", "bucket").agg(F.count(F.lit(1)).alias("clicks"))
+
+
 def clicks_by_time_of_day_events(events: DataFrame, click_type: str = "click") -> DataFrame:
     """``bucket, clicks`` from a typed event table, using the hour of ``ts``."""
     clicks = events.where((F.col("event_type") == click_type) & F.col("ts").isNotNull())

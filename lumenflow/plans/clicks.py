@@ -54,6 +54,11 @@ def clicks_by_user_and_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.clicks_by_user_and_bucket(click_lines(spark, data_dir))
 
 
+def clicks_by_date_and_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks per calendar date and six-hour part of the day, to see daily patterns."""
+    return ops.clicks_by_date_and_bucket(click_lines(spark, data_dir))
+
+
 def clicks_by_time_of_day_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.clicks_by_time_of_day_events(read_table(spark, data_dir, "events"))
 
@@ -109,6 +114,14 @@ CLICKS_BY_USER_AND_BUCKET_SQL = _VALID_CLICKS_SQL + """
 SELECT user_id, bucket, COUNT(*) AS clicks FROM classified WHERE valid GROUP BY user_id, bucket
 """
 
+CLICKS_BY_DATE_AND_BUCKET_SQL = _VALID_CLICKS_SQL + r"""
+SELECT TRY_CAST(CASE
+           WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN date
+           WHEN regexp_full_match(date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN date[7:10] || '-' || date[4:5] || '-' || date[1:2]
+       END AS DATE) AS date, bucket, COUNT(*) AS clicks
+FROM classified WHERE valid GROUP BY 1, 2
+"""
+
 CLICKS_BY_TIME_OF_DAY_EVENTS_SQL = """
 SELECT CASE WHEN hour(ts) < 6 THEN '0-6' WHEN hour(ts) < 12 THEN '6-12'
             WHEN hour(ts) < 18 THEN '12-18' ELSE '18-24' END AS bucket,

@@ -17,6 +17,7 @@ CASES = {
     "drop_header_lines": (clicks.drop_header_lines, clicks.DROP_HEADER_LINES_SQL),
     "click_time_buckets": (clicks.click_time_buckets, clicks.CLICK_TIME_BUCKETS_SQL),
     "clicks_by_user_and_bucket": (clicks.clicks_by_user_and_bucket, clicks.CLICKS_BY_USER_AND_BUCKET_SQL),
+    "clicks_by_date_and_bucket": (clicks.clicks_by_date_and_bucket, clicks.CLICKS_BY_DATE_AND_BUCKET_SQL),
     "clicks_by_time_of_day_events": (clicks.clicks_by_time_of_day_events, clicks.CLICKS_BY_TIME_OF_DAY_EVENTS_SQL),
     "click_histogram_stream": (streams.click_histogram_stream, clicks.CLICK_HISTOGRAM_SQL),
     "line_count": (text.line_count, text.LINE_COUNT_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from lumenflow.operators import clicks as ops
@@ -79,6 +80,13 @@ def test_histogram_law_and_output_files(spark, scratch, sf001):
     assert spark.read.parquet(f"{out}/quarantine").count() == ops.click_log_quarantine(lines).count()
 
 
+def test_dates_are_read_in_both_spellings(spark):
+    dates = ["2024-02-29", "29/02/2024", "2023-02-29", "2024-2-29", "31/04/2024", "", "someday", "２024-02-29"]
+    lines = spark.createDataFrame([("clicks/a.csv", i, f"{date} 7:00:00,7") for i, date in enumerate(dates)], SCHEMA)
+    found = {(r.date, r.bucket): r.clicks for r in ops.clicks_by_date_and_bucket(lines).collect()}
+    assert found == {(datetime.date(2024, 2, 29), "6-12"): 2, (None, "6-12"): 6}
+
+
 def test_events_histogram(spark, sf001):
     got = {r["bucket"]: r["clicks"] for r in jobs.clicks_by_time_of_day_events(spark, sf001).collect()}
     assert got == {"0-6": 55, "6-12": 51, "12-18": 43, "18-24": 61}
