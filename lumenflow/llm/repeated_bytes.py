@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenflow.llm.arrow import map_texts, slices
@@ -26,6 +27,7 @@ CHUNK = 1 << 20
 #: Bytes of text pieces whose transforms one task merges.
 MERGE_BYTES = 4 << 20
 KEY = ["id", "digest"]
+PIECE = "id long, digest long, first int, core long, open boolean, left int, right int, piece binary"
 
 
 def repeated_starts(pieces: list[bytes], length: int) -> np.ndarray:
@@ -133,13 +135,94 @@ def _pieces(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({
                     "id": [doc_id] * len(asks), "digest": [digest] * len(asks), "first": [a["first"] for a in asks],
                     "core": [a["core"] for a in asks], "open": [a["open"] for a in asks],
+                    "left": [0] * len(asks), "right": [0] * len(asks),
                     "piece": [text[a["first"]:a["place"]] + b"\xff" + a["core"].to_bytes(8, "little", signed=True)
                               + text[a["place"] + middle:a["last"] + length] for a in asks]},
                     pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("first", pa.int32()), ("core", pa.int64()),
-                               ("open", pa.bool_()), ("piece", pa.binary())]))
+                               ("open", pa.bool_()), ("left", pa.int32()), ("right", pa.int32()), ("piece", pa.binary())]))
 
-    return (texts.join(asked, KEY).select(*KEY, "text", "asks")
-            .mapInArrow(run, "id long, digest long, first int, core long, open boolean, piece binary"))
+    return texts.join(asked, KEY).select(*KEY, "text", "asks").mapInArrow(run, PIECE)
+
+
+def halves(piece: bytes, left: int, right: int, reach: int) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """The strings of a piece in two parts, by the side on which they reach further beyond what all share.
+
+    A string has ``reach`` bytes around the middle, and all strings to be compared agree in
+    ``left`` bytes before it and ``right`` bytes after it. Of the other bytes each string has half
+    on one side. Equal strings have it on the same side, and the same bytes there. Returns the
+    first and last string of each part, the bytes that its strings share on both sides, and these
+    bytes with the middle between them.
+    """
+    middle, count = piece.index(b"\xff"), len(piece) - reach - 8
+    half = left + (reach - left - right + 1) // 2
+    cut = min(max(middle - half + 1, 0), count)
+    if cut:
+        yield 0, cut - 1, half, right, piece[middle - half:middle + 9 + right]
+    if cut < count:
+        after = reach - half + 1
+        yield cut, count - 1, left, after, piece[middle - left:middle + 9 + after]
+
+
+def _halved(pieces: DataFrame, length: int) -> DataFrame:
+    """Both parts of each piece, with a hash of what their strings share as the core, and one of the whole part."""
+    reach = anchor_reach(length)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, firsts, cores, lefts, rights, bodies, wholes = [], [], [], [], [], [], []
+            columns = (batch.column(name).to_pylist() for name in ("first", "left", "right", "piece"))
+            for row, (start, left, right, piece) in enumerate(zip(*columns, strict=True)):
+                for first, last, before, after, shared in halves(piece, left, right, reach):
+                    rows.append(row)
+                    firsts.append(start + first)
+                    cores.append(xxhash.xxh3_64_intdigest(shared))
+                    lefts.append(before)
+                    rights.append(after)
+                    bodies.append(piece[first:last + reach + 9])
+                    wholes.append(xxhash.xxh3_64_intdigest(bodies[-1]))
+            of = pa.array(rows, pa.int64())
+            cores, wholes = (pa.array(np.array(values, np.uint64).view(np.int64)) for values in (cores, wholes))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(of), batch.column("digest").take(of), pa.array(firsts, pa.int32()), cores,
+                 batch.column("open").take(of), pa.array(lefts, pa.int32()), pa.array(rights, pa.int32()),
+                 pa.array(bodies, pa.binary()), wholes],
+                names=[*KEY, "first", "core", "open", "left", "right", "piece", "whole"])
+
+    return pieces.mapInArrow(run, f"{PIECE}, whole long")
+
+
+def _split(pieces: DataFrame, folder: str, length: int) -> tuple[DataFrame, DataFrame]:
+    """Pieces whose middle is too common for one task, parted until each group fits, and ranges found repeated on the way.
+
+    Each round parts the strings by half of the bytes in which they may still differ. Equal parts
+    are combined to one, as equal pieces were before. After the last round a group has one kind
+    of string, so this ends however many texts share a passage.
+    """
+    spark, turn = pieces.sparkSession, 0
+    pieces.write.parquet(f"{folder}/common")
+    pieces, ready, ranges = spark.read.parquet(f"{folder}/common"), [], []
+    while not pieces.isEmpty():
+        parts = _halved(pieces, length)
+        kinds = parts.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "first")).alias("owner"))
+        cores = kinds.groupBy("core").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
+        known = kinds.join(cores, "core").select("core", "whole", "n", "owner", "kinds")
+        (parts.join(known, ["core", "whole"])
+         .withColumn("asked", (F.col("n") == 1) | ((F.col("kinds") > 1) & (F.struct(*KEY, "first") == F.col("owner"))))
+         .withColumn("found", F.col("open") & (F.col("n") > 1)).where("asked or found")
+         .withColumn("open", F.col("open") & (F.col("n") == 1))
+         .withColumn("common", _too_common("kinds", length)).drop("whole", "n", "owner", "kinds")
+         .write.parquet(f"{folder}/parts-{turn}"))
+        judged = spark.read.parquet(f"{folder}/parts-{turn}")
+        start, strings = F.col("first").cast("long"), F.octet_length("piece") - anchor_reach(length) - 8
+        ranges.append(judged.where("found").select(*KEY, start.alias("start"), (start + strings - 1 + length).alias("end")))
+        ready.append(judged.where("asked and not common").select(pieces.columns))
+        pieces, turn = judged.where("asked and common").select(pieces.columns), turn + 1
+    return reduce(DataFrame.union, ready), reduce(DataFrame.union, ranges)
+
+
+def _too_common(kinds: str, length: int) -> Column:
+    """Whether so many different pieces around one middle are more than a task should merge."""
+    return F.col(kinds) * (length * 3 // 4) > MERGE_BYTES
 
 
 def _merged(pieces: DataFrame, groups: int, length: int) -> DataFrame:
@@ -172,6 +255,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     a whole elsewhere is removed, and text whose middle occurs nowhere else stays. For the rest,
     one piece of each kind goes to the task that merges the pieces with that middle. So copies
     are combined before any shuffle, and only different surroundings of one passage meet there.
+    If these are too many for a task, they are parted by more of the text around the middle.
     """
     if length < 40:
         raise ValueError("length must be 40 bytes or more")
@@ -184,15 +268,26 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     kinds = marks.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min("id").alias("owner"))
     cores = kinds.groupBy("core").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
     known = kinds.join(cores, "core").select("core", "whole", "n", "owner", "kinds")
-    mark = F.struct("first", "place", "last", "core", (F.col("n") == 1).alias("open"))
+    mark = F.struct("first", "place", "last", "core", (F.col("n") == 1).alias("open"), _too_common("kinds", length).alias("common"))
     asks = F.when((F.col("n") == 1) | ((F.col("kinds") > 1) & (F.col("id") == F.col("owner"))), mark)
     whole = F.when(F.col("n") > 1, F.struct(F.col("first").cast("long").alias("start"), (F.col("last").cast("long") + length).alias("end")))
     (marks.join(known, ["core", "whole"]).groupBy(*KEY)
      .agg(F.collect_list(whole).alias("whole"), F.collect_list(asks).alias("asks")).write.parquet(f"{folder}/found"))
     found = spark.read.parquet(f"{folder}/found")
     asked = found.where(F.size("asks") > 0).select(*KEY, "asks")
-    count = asked.agg(F.sum(F.size("asks"))).first()[0] or 0
-    parts = _merged(_pieces(texts, asked, length), 1 + count * length * 3 // 4 // MERGE_BYTES, length)
+    common = F.filter("asks", lambda ask: ask["common"])
+    count, n_common = (n or 0 for n in asked.agg(F.sum(F.size("asks")), F.sum(F.size(common))).first())
+    if n_common:
+        rare = F.filter("asks", lambda ask: ~ask["common"])
+        split, repeated = _split(_pieces(texts, asked.select(*KEY, common.alias("asks")).where(F.size("asks") > 0), length),
+                                 folder, length)
+        pieces = _pieces(texts, asked.select(*KEY, rare.alias("asks")).where(F.size("asks") > 0), length).union(split)
+        count += split.count() - n_common
+    else:
+        pieces = _pieces(texts, asked, length)
+    parts = _merged(pieces, 1 + count * length * 3 // 4 // MERGE_BYTES, length)
+    if n_common:
+        parts = parts.union(repeated)
     ranges = (parts.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("part"))
               .join(found.select(*KEY, "whole"), KEY, "full")
               .select(*KEY, F.concat(F.coalesce("part", F.array()), F.coalesce("whole", F.array())).alias("ranges")))

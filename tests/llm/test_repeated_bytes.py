@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lumenflow.llm import jobs, repeated_bytes
 from lumenflow.sources.tables import read_table
@@ -56,3 +57,23 @@ def test_random_texts_match_a_plain_count(spark, monkeypatch, chunk):
 def test_given_documents_match_a_plain_count(spark, sf001):
     texts = [(r.doc_id, r.text) for r in read_table(spark, sf001, "documents").collect()]
     assert sorted(tuple(r)[:5] for r in jobs.repeated_bytes(spark, sf001).collect()) == sorted(expected(texts, 400))
+
+
+def test_a_passage_in_many_surroundings_is_parted_for_merging(spark, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "MERGE_BYTES", 2_000)
+    largest, merge = [], repeated_bytes._merged
+
+    def merged(pieces, groups, length):
+        largest.append(pieces.groupBy("core").agg(F.sum(F.octet_length("piece")).alias("n")).agg(F.max("n")).first()[0])
+        return merge(pieces, groups, length)
+
+    monkeypatch.setattr(repeated_bytes, "_merged", merged)
+    draw = random.Random(5)
+    letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    passage, ends = letters(60), [letters(12) for _ in range(9)]
+    texts = [(i, letters(20) + draw.choice(ends)[draw.randrange(12):] + passage + draw.choice(ends)[:draw.randrange(12)] + letters(20))
+             for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = repeated_bytes.remove_repeated_bytes(docs.repartition(3), length=40)
+    assert sorted(tuple(r)[:5] for r in found.collect()) == sorted(expected(texts, 40))
+    assert largest[0] <= 2_500
