@@ -169,19 +169,17 @@ def main_text(page: str) -> str:
 
     The part whose children have the highest summed density is the article's core. Parts
     elsewhere belong to it when they are at least as dense as the sparsest part on the way
-    from the core up to the body.
+    from the core up to the body. Tags that name an article only decide between equal sums.
     """
     nodes = _nodes(parse(page))
     density = _densities(nodes)
     sums = {node: sum(density[c] for c in node.children if isinstance(c, Node)) or density[node] for node in nodes}
-    articles = [node for node in nodes if node.name in ("article", "main") and node.chars]
-    core = max(articles or nodes, key=sums.__getitem__)
+    core = max(nodes, key=lambda node: (sums[node], node.name in ("article", "main")))
     threshold, up = density[core], core
     while up:
         threshold, up = min(threshold, density[up]), up.parent
     wanted = {core}
-    if not articles:
-        wanted |= {node for node in nodes if density[node] >= threshold > 0 and node.name not in WHOLE and node.name != "a"}
+    wanted |= {node for node in nodes if density[node] >= threshold > 0 and node.name not in WHOLE and node.name != "a"}
     blocks: list[str] = []
     _blocks(nodes[0], False, wanted, blocks)
     return "\n".join(blocks)

@@ -22,6 +22,12 @@ def test_article_is_found_without_the_rest(page):
     assert main_text(page) == TEXT
 
 
+def test_article_in_two_elements_stays_whole():
+    more = "<p>The third paragraph stands in an element of its own.</p><p>So does the fourth.</p>"
+    assert main_text(f"<body>{CHROME}<article>{BODY}</article><article>{more}</article><footer>(c) us</footer>") == (
+        f"{TEXT}\nThe third paragraph stands in an element of its own.\nSo does the fourth.")
+
+
 @pytest.mark.parametrize(("page", "text"), [
     ("", ""), ("<", "<"), ("<p", ""), ("plain", "plain"), ("<nav>x</nav>", ""), ("a &lt;b&gt; &#233;&nbsp;c", "a <b> é c"),
     ("<article><p>o<b>n</b>e<br>two</article>", "one two"), ("<article>cut &am", "cut &am"),
