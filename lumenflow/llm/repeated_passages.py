@@ -15,8 +15,8 @@ from lumenflow.llm.arrow import map_texts, slices
 from lumenflow.llm.shipping import ship_package
 from lumenflow.llm.words import FOLD
 
-#: A passage ends with a line, a paragraph or a sentence.
-PASSAGE_END = re.compile(r"(?<=[.!?])\s+|\n+")
+#: A passage ends with a line, a paragraph or a sentence, whose stop may stand among quotes, brackets and other signs.
+PASSAGE_END = re.compile(r"(?<![^\w\s])[^\w\s.!?]*+[.!?][^\w\s]*+\s+|\n+")
 
 
 def passages(text: str) -> list[tuple[int, int, bytes, int]]:

@@ -53,3 +53,10 @@ def test_odd_rows(spark):
     assert found == [(1, "", 0), (2, "", 0), (3, "...\n\n", 0), (4, "", 0), (5, "Before it\nAfter.", 40_000),
                      (6, "a b. a b.", 0), (6, "a b. a b.", 0)]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_sentence_may_end_with_closing_signs(spark):
+    shared = "(One two three four five six seven eight nine ten eleven.)"
+    rows = [(1, f"He came. {shared} Then he left."), (2, f"She came. {shared} Later she stayed."), (3, "." * 200_000)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == dict(rows) | {2: "She came. Later she stayed."}
