@@ -71,11 +71,12 @@ def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   item_col: str = "item_id", item_text_col: str = "text", window: int = 10) -> DataFrame:
+                   item_col: str = "item_id", item_text_col: str = "text", window: int = 10,
+                   short_items: bool = True) -> DataFrame:
     """Words of each text that lie in an occurrence of ``window`` consecutive benchmark words.
 
     Words are runs of letters and digits, ASCII letters in lower case. An item of fewer words
-    is one window; one without words has none. Per document: its words, the words hit, the
+    is one window, or has none without ``short_items``; one without words has none. Per document: its words, the words hit, the
     items found, a digest of their sorted ids, and the hit runs as character offsets of the
     original text. Null texts have no words. An item without an id hits words but is not
     listed, and repeated items count once.
@@ -91,7 +92,9 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     if size > MAX_BENCHMARK_BYTES:
         raise ValueError(f"the benchmark has {size} bytes of text; give it in parts of {MAX_BENCHMARK_BYTES} at most")
     name = uuid.uuid4().hex
-    blocks = docs.sparkSession.sparkContext.broadcast(_blocks([(r.item, folded_words(r.text)) for r in items.collect()]))
+    found_words = [(r.item, folded_words(r.text)) for r in items.collect()]
+    blocks = docs.sparkSession.sparkContext.broadcast(
+        _blocks([(item, words) for item, words in found_words if short_items or len(words) >= window]))
 
     def work(texts: list[str]) -> dict[str, list]:
         words = [folded_words(text) for text in texts]
