@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lumenflow.llm.arrow import slices
 from lumenflow.llm.components import connected_components
@@ -153,7 +154,7 @@ def _links(candidates: DataFrame, size: int, percent: int) -> DataFrame:
     rows = (candidates.join(split, "component").withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "id", "text"))
-    kind = candidates.schema["id"].dataType.simpleString()
+    kind = candidates.schema["id"].dataType
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["id"].combine_chunks()
@@ -162,7 +163,7 @@ def _links(candidates: DataFrame, size: int, percent: int) -> DataFrame:
         _, first, of = np.unique(groups, return_index=True, return_inverse=True)
         return pa.table({"a": ids, "b": ids.take(pa.array(first[of]))})
 
-    return rows.groupBy("component", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}").where("a <> b")
+    return rows.groupBy("component", "i", "j").applyInArrow(compare, StructType().add("a", kind).add("b", kind)).where("a <> b")
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
