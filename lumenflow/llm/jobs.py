@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenflow.llm import decontaminate, exact_dedup, html_text, similar_texts, token_counts, token_files, toxicity
+from lumenflow.llm import (decontaminate, exact_dedup, html_text, lexical_search, similar_texts, token_alignment, token_counts, token_files,
+                           toxicity)
 from lumenflow.llm import repeated_bytes as byte_repeats
 from lumenflow.llm import repeated_passages as passages
 from lumenflow.llm import sentencepiece_ids as sentencepiece
@@ -100,3 +101,14 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 400 bytes that occur twice or more in all documents."""
     return byte_repeats.remove_repeated_bytes(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item the ten documents that answer it best by their words."""
+    return lexical_search.search_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in every document."""
+    return token_alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+                                        tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
