@@ -18,11 +18,11 @@ from lumenflow.llm.shipping import ship_package
 SLICE_CHARS = 8 << 20
 
 
-def slices(sizes: Iterable[int]) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts, given their lengths, that hold about ``SLICE_CHARS`` characters each."""
+def slices(sizes: Iterable[int], most: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts, given their lengths, that hold about ``most`` characters each."""
     start, total, end = 0, 0, 0
     for at, size in enumerate(sizes):
-        if total and total + size > SLICE_CHARS:
+        if total and total + size > most:
             yield start, at
             start, total = at, 0
         total, end = total + size, at + 1

@@ -14,27 +14,33 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
-from tokenizers import Tokenizer
 
 from lumenflow.llm.arrow import slices
 from lumenflow.llm.shipping import ship_package
 from lumenflow.session import new_run_dir
 
 SPACE = "▁"
+#: How byte-level tokenizers part a text before they merge bytes: short English endings, letters, digits, signs, white space.
+BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where both tokenizers cut whatever stands around.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Words that a worker remembers.
-MAX_CACHED = 400_000
+MAX_CACHED = 250_000
+#: Characters of text that are aligned at once, and of new words that are tokenized at once.
+PART_CHARS, WORD_CHARS = 4 << 20, 200_000
+LINE_WORDS = 50
 TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 _aligners: dict[int, WordAligner] = {}
 
@@ -54,6 +60,13 @@ def expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def count_pairs(left: np.ndarray, right: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two lists of small numbers, in order, and how often each occurs (the sum of ``times``)."""
+    width = int(right.max(initial=0)) + 1
+    keys, where = np.unique(left * width + right, return_inverse=True)
+    return *np.divmod(keys, width), np.bincount(where, times, len(keys)).astype(np.int64)
+
+
 def coalesce_tokens(a_ends: np.ndarray, a_sizes: np.ndarray, b_ends: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The group of every A token and of every B token, from 0.
 
@@ -72,22 +85,22 @@ class WordAligner:
     """Groups and linked ids of words, remembered up to ``MAX_CACHED`` words."""
 
     def __init__(self, tokenizer: str, model: bytes):
-        self.a = Tokenizer.from_str(tokenizer)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        rule, symbols = json.loads(tokenizer), byte_symbols()
+        splitter, vocabulary = rule.get("pre_tokenizer") or {}, rule["model"]["vocab"]
+        ids = {bytes(symbols[c] for c in name): i for name, i in vocabulary.items()}
+        merges = (vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in rule["model"]["merges"])
+        if (rule.get("normalizer") or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter.get("add_prefix_space")
+                or any(i != at for at, i in enumerate(merges, 256))):
+            raise ValueError("tokens are aligned for byte-level files that leave texts as they are and number their merges in order")
+        self.a = tiktoken.Encoding("a", pat_str=BYTE_LEVEL, mergeable_ranks=ids, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        symbols = byte_symbols()
-        names = {i: name for name, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.a_bytes = [bytes(symbols[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.a_bytes = {i: name for name, i in ids.items()}
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode() for i, piece in enumerate(pieces)]
-        self.a_sizes, self.b_sizes = (np.array([len(x) for x in known]) for known in (self.a_bytes, self.b_bytes))
-        # A file that cuts otherwise gets its texts whole.
-        rule = json.loads(tokenizer)
-        splitter = rule.get("pre_tokenizer") or {}
-        self.parts = (rule.get("normalizer") is None and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-                      and not any(SPACE in piece.lstrip(SPACE) for piece in pieces))
+        self.a_sizes = np.array([len(self.a_bytes[i]) for i in range(len(ids))])
+        self.b_sizes = np.array([len(piece) for piece in self.b_bytes])
+        # A model that cuts otherwise gets its texts whole.
+        self.parts = not any(SPACE in piece.lstrip(SPACE) for piece in pieces)
         self.forget()
 
     def forget(self) -> None:
@@ -96,15 +109,31 @@ class WordAligner:
         self.totals = np.zeros((0, len(TOTALS) + 1), np.int64)
         self.ends, self.pairs, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _tokens(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """The ids of all words on both sides, whose words they are, and which words both sides leave as they are.
+
+        Words are tokenized in lines of many, unless a line doesn't come back as it was. Other words have no ids.
+        """
+        step = LINE_WORDS if self.parts and not any(word[:1].isspace() or word[-1:].isspace() for word in words) else 1
+        while True:
+            lines = [" ".join(words[i:i + step]) for i in range(0, len(words), step)]
+            a, b = [self.a.encode_ordinary(" " + line) for line in lines], self.b.encode(lines, num_threads=1)
+            whole = [b"".join(map(self.a_bytes.__getitem__, own)) == text == b"".join(map(self.b_bytes.__getitem__, other))
+                     for own, other, text in zip(a, b, ((" " + line).encode() for line in lines), strict=True)]
+            if step == 1 or all(whole):
+                break
+            step = 1
+        sides = [[own if good else [] for own, good in zip(side, whole, strict=True)] for side in (a, b)]
+        ids = [np.fromiter(chain.from_iterable(side), np.int64) for side in sides]
+        if step == 1:
+            return ids, [np.repeat(np.arange(len(words)), list(map(len, side))) for side in sides], np.array(whole, np.int64)
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        words_of = [np.searchsorted(ends, np.cumsum(sizes[own])) for sizes, own in zip((self.a_sizes, self.b_sizes), ids, strict=True)]
+        return ids, words_of, np.ones(len(words), np.int64)
+
     def learn(self, words: list[str]) -> None:
         """Align words that are new: their totals, groups as text, and distinct pairs with how often each is linked."""
-        a = [x.ids for x in self.a.encode_batch_fast([" " + word for word in words], add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)
-        whole = [b"".join(map(self.a_bytes.__getitem__, own)) == text == b"".join(map(self.b_bytes.__getitem__, other))
-                 for own, other, text in zip(a, b, ((" " + word).encode() for word in words), strict=True)]
-        a, b = ([own if good else [] for own, good in zip(side, whole, strict=True)] for side in (a, b))
-        words_of = [np.repeat(np.arange(len(words)), [len(own) for own in side]) for side in (a, b)]
-        ids = [np.fromiter((i for own in side for i in own), np.int64) for side in (a, b)]
+        ids, words_of, whole = self._tokens(words)
         sizes = [self.a_sizes[ids[0]], self.b_sizes[ids[1]]]
         groups = coalesce_tokens(np.cumsum(sizes[0]), sizes[0], np.cumsum(sizes[1]), sizes[1])
         n_groups = 1 + max((int(group[-1]) for group in groups if len(group)), default=-1)
@@ -112,21 +141,18 @@ class WordAligner:
         word_of = np.zeros(n_groups, np.int64)
         word_of[groups[0]] = words_of[0]
         totals = [*(np.bincount(own, minlength=len(words)) for own in words_of), np.bincount(word_of, minlength=len(words)),
-                  np.bincount(word_of, counts[0] * counts[1], len(words)).astype(np.int64), np.array(whole, np.int64)]
+                  np.bincount(word_of, counts[0] * counts[1], len(words)).astype(np.int64), whole]
         self.totals = np.concatenate([self.totals, np.stack(totals, 1)])
         self.groups += self._written(ids, groups, word_of, len(words))
         # Each distinct A id of a group with each distinct B id of it, so that long runs of one token stay small.
-        distinct = [np.unique(np.stack([group, own]), axis=1, return_counts=True) for group, own in zip(groups, ids, strict=True)]
-        (a_keys, a_times), (b_keys, b_times) = distinct
-        per_group = np.bincount(b_keys[0], minlength=n_groups)
-        sizes_b = per_group[a_keys[0]]
-        at_a = np.repeat(np.arange(len(a_times)), sizes_b)
-        at_b = expand((np.cumsum(per_group) - per_group)[a_keys[0]], sizes_b)
-        linked = np.stack([word_of[a_keys[0][at_a]], a_keys[1][at_a] << 32 | b_keys[1][at_b]])
-        keys, where = np.unique(linked, axis=1, return_inverse=True)
-        times = np.bincount(where.ravel(), a_times[at_a] * b_times[at_b], keys.shape[1]).astype(np.int64)
-        self.pairs, self.times = np.concatenate([self.pairs, keys[1]]), np.concatenate([self.times, times])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(keys[0], minlength=len(words)))])
+        (a_groups, a_ids, a_times), (b_groups, b_ids, b_times) = (count_pairs(group, own) for group, own in zip(groups, ids, strict=True))
+        per_group = np.bincount(b_groups, minlength=n_groups)
+        at_a = np.repeat(np.arange(len(a_times)), per_group[a_groups])
+        at_b = expand((np.cumsum(per_group) - per_group)[a_groups], per_group[a_groups])
+        distinct, pairs = np.unique(a_ids[at_a] << 32 | b_ids[at_b], return_inverse=True)
+        linking, pairs, times = count_pairs(word_of[a_groups[at_a]], pairs, a_times[at_a] * b_times[at_b])
+        self.pairs, self.times = np.concatenate([self.pairs, distinct[pairs]]), np.concatenate([self.times, times])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(linking, minlength=len(words)))])
         for word in words:
             self.known[word] = len(self.known)
 
@@ -151,7 +177,9 @@ class WordAligner:
         if len(self.known) + len(new) > MAX_CACHED:
             self.forget()
             new = list(set().union(*parted))
-        for start, end in slices(map(len, new)):
+        # Words with white space at an end, or a sign that stands for a space, are tokenized one by one.
+        new.sort(key=lambda word: SPACE in word or word[:1].isspace() or word[-1:].isspace())
+        for start, end in slices(map(len, new), WORD_CHARS):
             self.learn(new[start:end])
         return (np.fromiter((self.known[word] for words in parted for word in words), np.int64), np.array([len(words) for words in parted], np.int64))
 
@@ -213,7 +241,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     ``groups_sha256`` of ``a1,a2|b1;a3|b2,b3``. Null and empty texts, and those that a tokenizer changes, have zeros
     and an empty string. Repeated rows count each.
 
-    Workers send each distinct pair once for about ``SLICE_CHARS`` characters of text, so pairs that most texts have
+    Workers send each distinct pair once for about ``PART_CHARS`` characters of text, so pairs that most texts have
     are no hot keys, and texts themselves are never shuffled.
     """
     spark = docs.sparkSession
@@ -228,7 +256,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(pc.utf8_length(batch.column(1)).to_pylist()):
+            for start, end in slices(pc.utf8_length(batch.column(1)).to_pylist(), PART_CHARS):
                 part = batch.slice(start, end - start)
                 found = align_slice(_aligner(tokenizer, model), part.column(1).to_pylist())
                 columns = [pa.ListArray.from_arrays([0, len(part)], part.column(0))]
