@@ -4,8 +4,8 @@ Both tokenizers cut the same bytes. Where tokens of both end together the text i
 every token of a group is linked to every token of the other tokenizer in it. How often a pair of ids
 is linked anywhere tells translations of a token from chance neighbours.
 
-Texts are parted at single spaces between words, which both tokenizers cut at anyway, so each worker
-aligns a word only once and adds up texts from their words.
+Texts are parted at single spaces between words, which both tokenizers cut at anyway, so each distinct
+word of a few million characters is aligned once, and texts are added up from their words.
 """
 
 from __future__ import annotations
@@ -36,10 +36,8 @@ SPACE = "▁"
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Where both tokenizers cut whatever stands around.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Words that a worker remembers.
-MAX_CACHED = 250_000
-#: Characters of text that are aligned at once, and of new words that are tokenized at once.
-PART_CHARS, WORD_CHARS = 4 << 20, 200_000
+#: Characters of text that are aligned at once, and of distinct words that are tokenized at once.
+PART_CHARS, WORD_CHARS = 3 << 20, 200_000
 LINE_WORDS = 50
 TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 _aligners: dict[int, WordAligner] = {}
@@ -82,7 +80,7 @@ def coalesce_tokens(a_ends: np.ndarray, a_sizes: np.ndarray, b_ends: np.ndarray,
 
 
 class WordAligner:
-    """Groups and linked ids of words, remembered up to ``MAX_CACHED`` words."""
+    """Groups and linked ids of the distinct words of some texts."""
 
     def __init__(self, tokenizer: str, model: bytes):
         rule, symbols = json.loads(tokenizer), byte_symbols()
@@ -153,8 +151,7 @@ class WordAligner:
         linking, pairs, times = count_pairs(word_of[a_groups[at_a]], pairs, a_times[at_a] * b_times[at_b])
         self.pairs, self.times = np.concatenate([self.pairs, distinct[pairs]]), np.concatenate([self.times, times])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(linking, minlength=len(words)))])
-        for word in words:
-            self.known[word] = len(self.known)
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
 
     @staticmethod
     def _written(ids: list[np.ndarray], groups: tuple, word_of: np.ndarray, n_words: int) -> list[str]:
@@ -173,10 +170,8 @@ class WordAligner:
     def words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words of all texts as numbers, and how many each text has."""
         parted = [(CUT.split(text) if self.parts else [text]) if text else [] for text in texts]
-        new = list(set().union(*parted).difference(self.known))
-        if len(self.known) + len(new) > MAX_CACHED:
-            self.forget()
-            new = list(set().union(*parted))
+        self.forget()
+        new = list(set().union(*parted))
         # Words with white space at an end, or a sign that stands for a space, are tokenized one by one.
         new.sort(key=lambda word: SPACE in word or word[:1].isspace() or word[-1:].isspace())
         for start, end in slices(map(len, new), WORD_CHARS):
@@ -185,7 +180,7 @@ class WordAligner:
 
 
 def _aligner(tokenizer: str, model: bytes) -> WordAligner:
-    """One object for each worker process, which keeps what earlier tasks have aligned."""
+    """One object for each worker process, as a vocabulary takes a while to load."""
     key = hash((tokenizer, model))
     if key not in _aligners:
         _aligners.clear()
@@ -217,9 +212,11 @@ def align_slice(aligner: WordAligner, texts: list[str]) -> dict[str, list]:
     pairs, pair = np.unique(aligner.pairs[of_words], return_inverse=True)
     firsts = np.cumsum(n_pairs) - n_pairs
     in_docs = np.unique(np.repeat(docs, n_pairs[words]) * max(len(pairs), 1) + pair[expand(firsts[words], n_pairs[words])])
+    pair_times = aligner.times[of_words]
     totals = {name: np.bincount(docs, aligner.totals[distinct[words], i] * times, len(texts)).astype(np.int64) for i, name in enumerate(TOTALS)}
+    aligner.forget()
     return totals | {"groups_sha256": groups, "doc_words": np.bincount(docs, minlength=len(texts)), "word": words, "word_times": times,
-                     "word_pairs": n_pairs, "pair": pair, "pair_times": aligner.times[of_words],
+                     "word_pairs": n_pairs, "pair": pair, "pair_times": pair_times,
                      "pairs": pairs, "pair_docs": np.bincount(in_docs % max(len(pairs), 1), minlength=len(pairs))}
 
 
