@@ -77,6 +77,28 @@ def click_date(text: Column) -> Column:
     return F.coalesce(year_first, day_first).try_cast("date")
 
 
+def timed_clicks(lines: DataFrame, keep: list[str], metrics: str = "timed_clicks") -> DataFrame:
+    """Columns ``keep``, ``user_id`` and ``seconds`` of the lines with a real day and time; other lines are left out.
+
+    ``seconds`` counts from the start of 1970 by the clock as written, without a time zone. Beyond the rules of a
+    valid line, the day must exist, and hour, minute and second must lie in their ranges.
+    """
+    parsed = parse_click_lines(lines, keep, metrics=metrics).where("valid")
+    clock = F.unix_date(click_date(F.col("date"))) * F.lit(86400).cast("long") + F.col("hour") * 3600 + F.col("minute") * 60 + F.col("second")
+    in_range = F.col("hour").between(0, 23) & F.col("minute").between(0, 59) & F.col("second").between(0, 59)
+    return parsed.select(*keep, "user_id", F.when(in_range, clock).alias("seconds")).where(F.col("seconds").isNotNull())
+
+
+def clock_time(seconds: Column) -> Column:
+    """The time that many seconds after the start of 1970, without a time zone."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+
+
+def day_of(seconds: Column) -> Column:
+    """The day of a time given in seconds since the start of 1970."""
+    return F.date_from_unix_date(F.floor(seconds / 86400).cast("int"))
+
+
 def time_of_day_bucket(hour: Column, negative: Column | None = None) -> Column:
     """Label an hour with its six-hour part of the day; the upper end is excluded.
 

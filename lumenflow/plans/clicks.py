@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lumenflow.operators import clicks as ops
+from lumenflow.operators import visits
 from lumenflow.plans.common import materialize
 from lumenflow.session import new_run_dir
 from lumenflow.sources.tables import read_table, spread
@@ -63,6 +64,39 @@ def clicks_by_time_of_day_events(spark: SparkSession, data_dir: str) -> DataFram
     return ops.clicks_by_time_of_day_events(read_table(spark, data_dir, "events"))
 
 
+def late_click_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lines an hour or more behind earlier lines of their file, to measure late delivery.
+
+    Writes per file its timed lines, late lines and longest delay to ``summary``.
+    """
+    lines = click_lines(spark, data_dir)
+    parts = materialize(visits.file_parts(lines))
+    late = materialize(visits.late_click_lines(lines, parts))
+    out = out_dir or new_run_dir(spark, "late_click_lines")
+    visits.late_line_summary(parts, late).write.mode("overwrite").parquet(f"{out}/summary")
+    return late
+
+
+def click_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of users: clicks with pauses of 30 minutes at most."""
+    return visits.click_sessions(click_lines(spark, data_dir))
+
+
+def peak_concurrent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most users online in the same second of each day, for capacity planning."""
+    return visits.peak_concurrent_users(click_lines(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users first seen in a week click again in each later week."""
+    return visits.user_retention(click_lines(spark, data_dir))
+
+
+def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per day and over the 7 and 30 days up to it, to follow growth and loyalty."""
+    return visits.active_users(click_lines(spark, data_dir))
+
+
 # Check SQL (DuckDB) stating the same results over the same tables, used to test the jobs above.
 
 # Valid click lines with their typed fields; the base of the other click-log queries.
@@ -147,3 +181,63 @@ judged AS (
     FROM clocks)
 SELECT path, problem, COUNT(*) AS n_lines FROM judged WHERE problem IS NOT NULL GROUP BY path, problem
 """
+
+# Lines with a real day and time, as the timestamp ``t`` without a time zone.
+_TIMED_CLICKS_SQL = r"""
+WITH fields AS (
+    SELECT path, line_no, regexp_extract(value,
+        '^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}) ([+-]?[0-9]+):([+-]?[0-9]+):([+-]?[0-9]+),([^,]*)$',
+        ['day', 'h', 'm', 's', 'user_id'], 's') AS f
+    FROM click_lines),
+typed AS (
+    SELECT path, line_no, f.user_id AS user_id, TRY_CAST(f.h AS INTEGER) AS h, TRY_CAST(f.m AS INTEGER) AS m, TRY_CAST(f.s AS INTEGER) AS s,
+           TRY_CAST(CASE WHEN f.day LIKE '%/%' THEN f.day[7:10] || '-' || f.day[4:5] || '-' || f.day[1:2] ELSE f.day END AS DATE) AS day
+    FROM fields WHERE f.day <> ''),
+timed AS (
+    SELECT path, line_no, user_id, day::TIMESTAMP + to_seconds(h * 3600 + m * 60 + s) AS t
+    FROM typed WHERE day IS NOT NULL AND h BETWEEN 0 AND 23 AND m BETWEEN 0 AND 59 AND s BETWEEN 0 AND 59)
+"""
+
+LATE_CLICK_LINES_SQL = _TIMED_CLICKS_SQL + """
+SELECT path, line_no, t AS click_time, epoch(latest - t)::BIGINT AS seconds_behind
+FROM (SELECT *, MAX(t) OVER (PARTITION BY path ORDER BY line_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM timed)
+WHERE latest - t >= INTERVAL 1 HOUR
+"""
+
+_SESSIONS_SQL = _TIMED_CLICKS_SQL + """,
+marked AS (
+    SELECT user_id, t, COALESCE(t - LAG(t) OVER (PARTITION BY user_id ORDER BY t) > INTERVAL 30 MINUTE, TRUE) AS starts FROM timed),
+numbered AS (
+    SELECT user_id, t, SUM(starts::INT) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM marked),
+sessions AS (
+    SELECT user_id, MIN(t) AS session_start, MAX(t) AS session_end, COUNT(*) AS clicks FROM numbered GROUP BY user_id, visit)
+"""
+
+CLICK_SESSIONS_SQL = _SESSIONS_SQL + "SELECT user_id, session_start, session_end, clicks FROM sessions"
+
+# The most users are online at the start of a visit or of a day.
+PEAK_CONCURRENT_USERS_SQL = _SESSIONS_SQL + """,
+days AS (
+    SELECT session_start, session_end,
+           unnest(generate_series(date_trunc('day', session_start)::TIMESTAMP, session_end, INTERVAL 1 DAY)) AS day FROM sessions),
+moments AS (SELECT DISTINCT day, GREATEST(day, session_start) AS moment FROM days),
+online AS (
+    SELECT m.day, m.moment, COUNT(*) AS n FROM moments m JOIN days d
+    ON d.day = m.day AND d.session_start <= m.moment AND d.session_end >= m.moment GROUP BY m.day, m.moment)
+SELECT day::DATE AS date, MAX(n) AS peak, arg_min(moment, (-n, moment)) AS peak_at FROM online GROUP BY day
+"""
+
+USER_RETENTION_SQL = _TIMED_CLICKS_SQL + """,
+weeks AS (SELECT DISTINCT user_id, date_trunc('week', t)::DATE AS week FROM timed),
+cohorts AS (SELECT user_id, week, MIN(week) OVER (PARTITION BY user_id) AS cohort_week FROM weeks),
+sizes AS (SELECT cohort_week, COUNT(DISTINCT user_id) AS size FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, ((week - cohort_week) // 7)::INTEGER AS weeks_later, COUNT(*) AS n_users, COUNT(*) / ANY_VALUE(size) AS retention
+FROM cohorts JOIN sizes USING (cohort_week) GROUP BY cohort_week, week
+"""
+
+ACTIVE_USERS_SQL = _TIMED_CLICKS_SQL + """,
+days AS (SELECT DISTINCT user_id, t::DATE AS day FROM timed)
+SELECT a.day AS date, COUNT(DISTINCT CASE WHEN b.day = a.day THEN b.user_id END) AS users_1d,
+       COUNT(DISTINCT CASE WHEN b.day > a.day - 7 THEN b.user_id END) AS users_7d, COUNT(DISTINCT b.user_id) AS users_30d
+FROM (SELECT DISTINCT day FROM days) a JOIN days b ON b.day BETWEEN a.day - 29 AND a.day GROUP BY a.day
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lumenflow.operators import drift
 from lumenflow.operators import messages as ops
 from lumenflow.session import new_run_dir
 from lumenflow.sources.tables import read_table, spread
@@ -35,6 +36,16 @@ def replay_exports_to_topic(spark: SparkSession, data_dir: str, topic_dir: str |
     return spark.read.parquet(topic).select("path", "seq", "value")
 
 
+def export_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that each export file produces, accepted ones and those rejected by reason."""
+    return ops.export_file_stats(read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "measurements"))
+
+
+def daily_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's live measurements stray from the training table, to tell when a model needs retraining."""
+    return drift.daily_feature_drift(spread(read_table(spark, data_dir, "topic_records")), read_table(spark, data_dir, "measurements"))
+
+
 # Check SQL (DuckDB) stating the same results over the same tables, used to test the jobs above.
 
 # Each message with the first failing check's reason (null when good) and typed fields.
@@ -85,3 +96,41 @@ FROM (SELECT path, string_split(content, chr(10)) AS parts FROM export_files) f,
 MESSAGE_REJECT_SUMMARY_SQL = _PARSED_MESSAGES + """
 SELECT partition, reason, COUNT(*) AS n_messages FROM reasoned WHERE reason IS NOT NULL GROUP BY partition, reason
 """
+
+EXPORT_FILE_STATS_SQL = (
+    "WITH topic_records AS (SELECT path AS partition, i AS \"offset\", encode(parts[i + 1]) AS value "
+    "FROM (SELECT path, string_split(content, chr(10)) AS parts FROM export_files) f, range(1, len(f.parts)) t(i)),"
+    + _PARSED_MESSAGES.strip().removeprefix("WITH") + """,
+judged AS (
+    SELECT partition AS path, CASE WHEN reason IS NOT NULL THEN reason
+        WHEN class NOT IN (SELECT class FROM measurements WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL
+                           AND petal_length IS NOT NULL AND petal_width IS NOT NULL AND class IS NOT NULL) THEN 'unseen_class' END AS reason
+    FROM reasoned)
+SELECT f.path, COUNT(j.path) AS n_messages, COUNT(j.path) FILTER (reason IS NULL) AS n_accepted,
+       COUNT(*) FILTER (reason = 'missing_fields') AS missing_fields, COUNT(*) FILTER (reason = 'not_a_number') AS not_a_number,
+       COUNT(*) FILTER (reason = 'not_finite') AS not_finite, COUNT(*) FILTER (reason = 'unseen_class') AS unseen_class
+FROM export_files f LEFT JOIN judged j ON j.path = f.path GROUP BY f.path
+""")
+
+# Both shares at every value that either side has.
+DAILY_FEATURE_DRIFT_SQL = _PARSED_MESSAGES + """,
+live AS (
+    UNPIVOT (SELECT m.timestamp::DATE AS date, r.sepal_length, r.sepal_width, r.petal_length, r.petal_width
+             FROM reasoned r JOIN topic_records m ON m.partition = r.partition AND m."offset" = r."offset" WHERE reason IS NULL)
+    ON sepal_length, sepal_width, petal_length, petal_width INTO NAME feature VALUE x),
+trained AS (
+    SELECT feature, x FROM (
+        UNPIVOT (SELECT sepal_length::FLOAT AS sepal_length, sepal_width::FLOAT AS sepal_width, petal_length::FLOAT AS petal_length,
+                        petal_width::FLOAT AS petal_width FROM measurements
+                 WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL AND petal_length IS NOT NULL AND petal_width IS NOT NULL AND class IS NOT NULL)
+        ON sepal_length, sepal_width, petal_length, petal_width INTO NAME feature VALUE x) WHERE isfinite(x)),
+days AS (SELECT date, feature, COUNT(*) AS n_live FROM live GROUP BY date, feature),
+steps AS (
+    SELECT date, feature, x, COUNT(*) AS l, 0 AS t FROM live GROUP BY ALL
+    UNION ALL SELECT d.date, d.feature, x, 0, COUNT(*) FROM days d JOIN trained USING (feature) GROUP BY ALL),
+shares AS (
+    SELECT date, feature, SUM(l) OVER w / SUM(l) OVER a AS live_share, SUM(t) OVER w / NULLIF(SUM(t) OVER a, 0) AS trained_share
+    FROM (SELECT date, feature, x, SUM(l) AS l, SUM(t) AS t FROM steps GROUP BY ALL)
+    WINDOW w AS (PARTITION BY date, feature ORDER BY x), a AS (PARTITION BY date, feature))
+SELECT date, feature, n_live, MAX(ABS(live_share - trained_share)) AS distance FROM shares JOIN days USING (date, feature) GROUP BY ALL
+"""

@@ -63,6 +63,18 @@ def reconstruct_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.reconstruct_files(text_lines(spark, data_dir))
 
 
+def file_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search index over the uploaded files: which files hold a word, and how telling it is for each."""
+    lines = text_lines(spark, data_dir)
+    n_files = read_table(spark, data_dir, "text_lines").select("path").distinct().count()
+    return ops.file_word_index(materialize(ops.words_by_file(lines)), n_files)
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words that occur together more often than chance: names and set phrases of the uploaded files."""
+    return ops.word_collocations(materialize(ops.word_pairs(text_lines(spark, data_dir))))
+
+
 # Check SQL (DuckDB) stating the same results over the same tables, used to test the jobs above.
 # Words are runs of characters outside Python's whitespace set (RE2 syntax).
 
@@ -120,3 +132,21 @@ SELECT COALESCE(SUM(len(regexp_extract_all(value, {_WORDS}))), 0)::BIGINT AS n_w
             ELSE SUM(len(regexp_extract_all(value, {_WORDS})))::DOUBLE / COUNT(*) END AS avg_words
 FROM text_lines
 """
+
+FILE_WORD_INDEX_SQL = f"""
+WITH counts AS (
+    SELECT path, word, COUNT(*) AS n
+    FROM (SELECT path, unnest(regexp_extract_all(value, {_WORDS})) AS word FROM text_lines) GROUP BY path, word),
+files AS (SELECT word, COUNT(*) AS n_files FROM counts GROUP BY word)
+SELECT path, word, n, n_files, n * ln(((SELECT COUNT(DISTINCT path) FROM text_lines) + 1) / (n_files + 1)) AS score
+FROM counts JOIN files USING (word)
+"""
+
+WORD_COLLOCATIONS_SQL = f"""
+WITH listed AS (SELECT regexp_extract_all(value, {_WORDS}) AS w FROM text_lines),
+pairs AS (
+    SELECT pair[1] AS first, pair[2] AS second, COUNT(*) AS n
+    FROM (SELECT unnest(list_transform(range(1, len(w)), lambda i: [w[i], w[i + 1]])) AS pair FROM listed) GROUP BY 1, 2)
+SELECT first, second, n, n * ln(n * SUM(n) OVER () / (SUM(n) OVER (PARTITION BY first) * SUM(n) OVER (PARTITION BY second))) AS score
+FROM pairs
+"""

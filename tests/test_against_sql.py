@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lumenflow.plans import clicks, measurements, messages, streams, text
+from lumenflow.plans import clicks, measurements, messages, streams, text, uploads
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duckdb_over
 
@@ -53,6 +53,16 @@ CASES = {
     "message_rejects": (messages.message_rejects, messages.MESSAGE_REJECTS_SQL),
     "replay_exports_to_topic": (messages.replay_exports_to_topic, messages.REPLAY_EXPORTS_TO_TOPIC_SQL),
     "click_quarantine_summary": (clicks.click_quarantine_summary, clicks.CLICK_QUARANTINE_SUMMARY_SQL),
+    "file_word_index": (text.file_word_index, text.FILE_WORD_INDEX_SQL),
+    "word_collocations": (text.word_collocations, text.WORD_COLLOCATIONS_SQL),
+    "upload_audit": (uploads.upload_audit, uploads.UPLOAD_AUDIT_SQL),
+    "export_file_stats": (messages.export_file_stats, messages.EXPORT_FILE_STATS_SQL),
+    "daily_feature_drift": (messages.daily_feature_drift, messages.DAILY_FEATURE_DRIFT_SQL),
+    "late_click_lines": (clicks.late_click_lines, clicks.LATE_CLICK_LINES_SQL),
+    "click_sessions": (clicks.click_sessions, clicks.CLICK_SESSIONS_SQL),
+    "peak_concurrent_users": (clicks.peak_concurrent_users, clicks.PEAK_CONCURRENT_USERS_SQL),
+    "user_retention": (clicks.user_retention, clicks.USER_RETENTION_SQL),
+    "active_users": (clicks.active_users, clicks.ACTIVE_USERS_SQL),
     "message_reject_summary": (messages.message_reject_summary, messages.MESSAGE_REJECT_SUMMARY_SQL),
     "file_line_stats_stream": (streams.file_line_stats_stream, text.FILE_LINE_STATS_SQL),
 }
