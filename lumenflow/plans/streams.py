@@ -116,6 +116,28 @@ def count_notified_files(spark: SparkSession, data_dir: str, run_dir: str | None
     return su.read_notice_reports(spark, f"{run}/reports")
 
 
+def file_catalog(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files that now exist, with size and line count, from the stream of upload events."""
+    run = _run_dir(spark, "file_catalog", run_dir)
+    lines = read_table_stream(spark, data_dir, "text_lines", max_files_per_trigger=max_files_per_trigger)
+    events = read_table_stream(spark, data_dir, "upload_events", max_files_per_trigger=max_files_per_trigger)
+    run_together(st.start_line_counts(lines, f"{run}/line_index", f"{run}/checkpoints/line_index"),
+                 su.start_file_catalog(events, f"{run}/catalog", f"{run}/checkpoints/catalog"))
+    return su.read_file_catalog(spark, f"{run}/catalog", st.read_line_counts(spark, f"{run}/line_index"))
+
+
+def match_notices_to_uploads(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each file notice with the line count once its file is uploaded, or none after a week of waiting."""
+    run = _run_dir(spark, "match_notices_to_uploads", run_dir)
+    lines, notices, events = (read_table_stream(spark, data_dir, name, max_files_per_trigger=max_files_per_trigger)
+                              for name in ("text_lines", "file_notices", "upload_events"))
+    run_together(st.start_segment_index(lines, f"{run}/segment_index", f"{run}/checkpoints/segment_index"),
+                 su.start_waiting_notices(notices, f"{run}/notices", f"{run}/checkpoints/notices"),
+                 su.start_first_uploads(events, f"{run}/uploads", f"{run}/checkpoints/uploads"))
+    return su.read_matched_notices(spark, f"{run}/notices", f"{run}/uploads", st.read_segment_index(spark, f"{run}/segment_index"))
+
+
 def _scored_topic(spark: SparkSession, data_dir: str, run: str, max_files_per_trigger: int | None):
     model = PipelineModel.load(saved_model_path(spark, data_dir, f"{run}/model"))
     messages = read_table_stream(spark, data_dir, "topic_records", max_files_per_trigger=max_files_per_trigger)
@@ -204,3 +226,23 @@ SELECT message_id, delivery_attempt, filename, n_lines,
        'Number of lines in the file, ' || filename || ': ' || n_lines AS report
 FROM counted
 """
+
+FILE_CATALOG_SQL = """
+SELECT e.name, e.generation, e.size, e.event_time AS updated_at, (SELECT COUNT(*) FROM text_lines l WHERE l.path = e.name) AS n_lines
+FROM (SELECT name, arg_max(u, (generation, event_time, event_id)) AS e FROM upload_events u GROUP BY name)
+WHERE e.event_type <> 'OBJECT_DELETE'
+"""
+
+MATCH_NOTICES_TO_UPLOADS_SQL = """
+WITH deliveries AS (SELECT message_id, arg_min(n, delivery_attempt) AS n FROM file_notices n GROUP BY message_id),
+notices AS (SELECT message_id, n.publish_time AS publish_time, TRY(decode(n.data)) AS name FROM deliveries),
+uploads AS (SELECT name, MIN(event_time) AS t, BOOL_OR(size = 0) AS empty FROM upload_events WHERE event_type = 'OBJECT_FINALIZE' GROUP BY name),
+segments AS (SELECT path, 1 + SUM(length(value || eol) - length(replace(value || eol, chr(10), ''))) AS n FROM text_lines GROUP BY path),
+found AS (
+    SELECT n.message_id, n.name, n.publish_time, u.t, u.t <= n.publish_time + INTERVAL 168 HOURS AS in_time, COALESCE(s.n, CASE WHEN u.empty THEN 1 END) AS n_lines
+    FROM notices n LEFT JOIN uploads u ON u.name = n.name AND n.name <> '' AND NOT starts_with(n.name, '/')
+        AND NOT list_contains(string_split(n.name, '/'), '..') LEFT JOIN segments s ON s.path = n.name)
+SELECT message_id, name, CASE WHEN in_time THEN GREATEST(publish_time, t) ELSE publish_time + INTERVAL 168 HOURS END AS reported_at,
+       CASE WHEN in_time THEN n_lines END::BIGINT AS n_lines
+FROM found
+"""

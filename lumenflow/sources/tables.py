@@ -60,6 +60,21 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def complete_folders(spark: SparkSession, path: str, prefix: str, above: int = -1) -> dict[int, str]:
+    """The folders in ``path`` named ``prefix`` and a number greater than ``above`` whose writing job has ended, by number.
+
+    A job has ended when its success marker is there (``mapreduce.fileoutputcommitter.marksuccessfuljobs``, on by default).
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return {}
+    names = [status.getPath().getName() for status in fs.listStatus(root)]
+    numbered = {int(name[len(prefix):]): f"{path}/{name}" for name in names if name.startswith(prefix) and name[len(prefix):].isdigit()}
+    return {n: folder for n, folder in sorted(numbered.items()) if n > above and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS"))}
+
+
 def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Read every Parquet file arriving in ``folder`` as a stream."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.operators.clicks import click_log_quarantine, click_time_buckets
-from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches, start_stateful
+from lumenflow.streaming.sinks import KeyedTable, read_latest
 
 HISTOGRAM = T.StructType([T.StructField("bucket", T.StringType()), T.StructField("clicks", T.LongType())])
 QUARANTINE = T.StructType([T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -21,9 +21,9 @@ QUARANTINE = T.StructType([T.StructField("path", T.StringType()), T.StructField(
 def start_click_histogram(lines: DataFrame, out_dir: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     agg = click_time_buckets(lines).groupBy("bucket").agg(F.count(F.lit(1)).alias("clicks"))
-    writer = (agg.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out_dir))
+    writer = (agg.writeStream.outputMode("update").foreachBatch(KeyedTable(out_dir, ["bucket"]))
               .option("checkpointLocation", checkpoint))
-    return start_stateful(agg.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_quarantine(lines: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -33,4 +33,4 @@ def start_quarantine(lines: DataFrame, out_dir: str, checkpoint: str, available_
 
 
 def read_click_histogram(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_by_key(read_batches(spark, out_dir, HISTOGRAM), ["bucket"])
+    return read_latest(spark, out_dir, HISTOGRAM, ["bucket"])

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.formatting import correct_flag, format_percent
 from lumenflow.functions.messages import parse_measurements
-from lumenflow.streaming.sinks import BatchFolderSink, latest_by_key, read_batches, start_stateful
+from lumenflow.streaming.sinks import BatchFolderSink, KeyedTable, read_batches, read_latest
 
 # Message identity: (partition, offset) on a topic; replayed files use (path, seq).
 TOPIC_IDS = (T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()))
@@ -100,9 +100,9 @@ def start_running_accuracy(scored: DataFrame, out_dir: str, checkpoint: str,
     """Keep (correct, scored) totals over all accepted messages so far."""
     agg = accepted(scored).agg(F.coalesce(F.sum("correct"), F.lit(0)).cast("bigint").alias("n_correct"),
                                F.count(F.lit(1)).alias("n_scored"))
-    writer = (agg.writeStream.outputMode("update").foreachBatch(BatchFolderSink(out_dir))
+    writer = (agg.writeStream.outputMode("update").foreachBatch(KeyedTable(out_dir, []))
               .option("checkpointLocation", checkpoint))
-    return start_stateful(agg.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def accuracy_text(n_correct, n_scored):
@@ -112,10 +112,10 @@ def accuracy_text(n_correct, n_scored):
 
 def read_running_accuracy(spark: SparkSession, out_dir: str, history: bool = False) -> DataFrame:
     """The latest accuracy as one row, or with ``history`` the value after each batch."""
-    batches = read_batches(spark, out_dir, ACCURACY_TOTALS)
     if history:
+        batches = read_batches(spark, out_dir, ACCURACY_TOTALS)
         return batches.select("batch_id", accuracy_text(F.col("n_correct"), F.col("n_scored")).alias("accuracy"))
-    latest = latest_by_key(batches, [])
+    latest = read_latest(spark, out_dir, ACCURACY_TOTALS, [])
     totals = latest.unionByName(spark.createDataFrame([(None, None)], ACCURACY_TOTALS)).agg(
         F.max("n_correct").alias("n_correct"), F.max("n_scored").alias("n_scored"))
     return totals.select(accuracy_text(F.col("n_correct"), F.col("n_scored")).alias("accuracy"))
@@ -141,9 +141,9 @@ def summarize(spark: SparkSession, rows_dir: str, rejects_dir: str, accuracy_dir
                                                       none.alias("nc"), none.alias("ns"), none.alias("b")),
         read_rejects(spark, rejects_dir, ids).select(zero.alias("m"), zero.alias("s"), F.lit(1).alias("r"),
                                                      none.alias("nc"), none.alias("ns"), none.alias("b")),
-        read_batches(spark, accuracy_dir, ACCURACY_TOTALS).select(
+        read_latest(spark, accuracy_dir, ACCURACY_TOTALS, []).select(
             zero.alias("m"), zero.alias("s"), zero.alias("r"), F.col("n_correct").alias("nc"),
-            F.col("n_scored").alias("ns"), F.col("batch_id").alias("b")),
+            F.col("n_scored").alias("ns"), zero.cast("bigint").alias("b")),
     ]
     if topic is not None:
         parts.append(spark.read.parquet(topic).select(F.lit(1).alias("m"), zero.alias("s"), zero.alias("r"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lumenflow.sources.tables import complete_folders
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -33,14 +35,60 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         raise
 
 
-def latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode outputs: the row of the latest batch for each key."""
-    values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
-    if not keys:
-        latest = rows.agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("r"))
-        return latest.where(F.col("r").isNotNull()).select("r.*")
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("r"))
-    return latest.select(*keys, "r.*")
+def latest_by_key(rows: DataFrame, keys: list[str], order: str = BATCH_COLUMN, keep_batch: bool = False) -> DataFrame:
+    """Of the rows with the same key the one with the greatest ``order``, an SQL expression; by default that of the latest batch."""
+    values = [c for c in rows.columns if c not in keys and (keep_batch or c != BATCH_COLUMN)]
+    if not values:
+        return rows.select(*keys).distinct()
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.expr(order)).alias("r"))
+    return latest.where(F.col("r").isNotNull()).select(*keys, "r.*")
+
+
+class KeyedTable(BatchFolderSink):
+    """``foreachBatch`` writer of a table in which a row replaces the earlier row with its key.
+
+    Which of two rows is the earlier one, ``order`` tells, so rows may also arrive in another order. Before every
+    ``compact_every``-th batch all rows so far are reduced to a snapshot with one row per key. Readers take
+    the newest complete snapshot and the complete batches after it, so reading costs the number of keys, not of past
+    batches. A snapshot only repeats what batches hold: after a crash while it is written it is not complete, and
+    is written again. Batches that snapshots cover stay in their folders and may be removed at any time.
+    """
+
+    def __init__(self, path: str, keys: list[str], order: str = BATCH_COLUMN, compact_every: int = 10):
+        super().__init__(path)
+        self.keys, self.order, self.compact_every = keys, order, compact_every
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, batch.schema, batch_id - 1)
+        super().__call__(batch if self.order == BATCH_COLUMN else latest_by_key(batch, self.keys, self.order), batch_id)
+
+    def compact(self, spark: SparkSession, schema: T.StructType, upto: int) -> None:
+        """Write the snapshot of all batches up to ``upto``, unless it is complete already."""
+        if upto in complete_folders(spark, _snapshots(self.path), "upto="):
+            return
+        rows = latest_by_key(_stored(spark, self.path, schema), self.keys, self.order, keep_batch=True)
+        rows.write.mode("overwrite").parquet(f"{_snapshots(self.path)}/upto={upto}")
+
+
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}-snapshots"
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest snapshot and the batches after it, with their ``batch_id``."""
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    snapshots = complete_folders(spark, _snapshots(path), "upto=")
+    upto = max(snapshots, default=-1)
+    rows = spark.read.schema(full).parquet(snapshots[upto]) if snapshots else spark.createDataFrame([], full)
+    if batches := complete_folders(spark, path.rstrip("/"), f"{BATCH_COLUMN}=", above=upto):
+        rows = rows.unionByName(spark.read.schema(full).option("basePath", path).parquet(*batches.values()))
+    return rows
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str], order: str = BATCH_COLUMN) -> DataFrame:
+    """The current rows of a :class:`KeyedTable`, one per key; none if nothing was written yet."""
+    return latest_by_key(_stored(spark, path, schema), keys, order)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -87,26 +135,3 @@ def start_stream(df: DataFrame, checkpoint: str, mode: str = "append", sink: str
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-def default_state_partitions(spark: SparkSession) -> int:
-    """One state partition per core of the cluster."""
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
-def start_stateful(spark: SparkSession, writer, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a stateful query whose state is split into ``state_partitions`` partitions.
-
-    A stateful query fixes its partition count when it first starts (a restart keeps
-    the count its checkpoint recorded), and Spark takes it from the shuffle-partition
-    setting at that moment. The setting is applied only while the query starts; the
-    query runs on its own copy of the session configuration.
-    """
-    partitions = state_partitions or default_state_partitions(spark)
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, previous)

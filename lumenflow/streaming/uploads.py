@@ -15,13 +15,27 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.messages import decode_utf8, encode_utf8
-from lumenflow.streaming.sinks import BatchFolderSink, read_batches, start_stateful
-
-FINALIZE = "OBJECT_FINALIZE"
+from lumenflow.operators.uploads import FINALIZE
+from lumenflow.streaming.sinks import BatchFolderSink, KeyedTable, read_batches, read_latest
 
 # Batches naming more files than this join the per-file index by shuffle instead of broadcast.
 MAX_BROADCAST_NAMES = 200_000
 
+# Event type of a removed file, and which row of several for one key stays: the one with the greatest of these.
+DELETE = "OBJECT_DELETE"
+EVENT_ORDER = "struct(generation, event_time, event_id)"
+
+FIRST_DELIVERY = "-delivery_attempt"
+EARLIEST_UPLOAD = "-unix_micros(event_time)"
+
+CATALOG = T.StructType([
+    T.StructField("name", T.StringType()), T.StructField("generation", T.LongType()), T.StructField("event_time", T.TimestampType()),
+    T.StructField("event_id", T.StringType()), T.StructField("event_type", T.StringType()), T.StructField("size", T.LongType())])
+WAITING = T.StructType([
+    T.StructField("message_id", T.StringType()), T.StructField("delivery_attempt", T.IntegerType()),
+    T.StructField("publish_time", T.TimestampType()), T.StructField("data", T.BinaryType())])
+FIRST_UPLOADS = T.StructType([T.StructField("name", T.StringType()), T.StructField("event_time", T.TimestampType())])
+EMPTY_FILES = T.StructType([T.StructField("name", T.StringType())])
 UPLOADED = T.StructType([T.StructField("path", T.StringType())])
 NOTICE_REPORTS = T.StructType([
     T.StructField("message_id", T.StringType()), T.StructField("delivery_attempt", T.IntegerType()),
@@ -44,7 +58,7 @@ class UploadNames:
     """``foreachBatch`` step: keep the names of the finalized uploads in the batch."""
 
     def __init__(self, out_dir: str):
-        self.sink = BatchFolderSink(out_dir)
+        self.sink = KeyedTable(out_dir, ["path"])
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         self.sink(events.where(F.col("event_type") == FINALIZE).select(F.col("name").alias("path")).distinct(), batch_id)
@@ -62,7 +76,7 @@ def read_upload_counts(spark: SparkSession, out_dir: str, line_index: DataFrame)
     Counts are looked up in the ``path, n_lines`` index when they are read, so lines that
     arrive after their file's event count too. A file without lines has 0.
     """
-    names = read_batches(spark, out_dir, UPLOADED).select("path").distinct()
+    names = read_latest(spark, out_dir, UPLOADED, ["path"])
     return names.join(line_index, "path", "left").select("path", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"))
 
 
@@ -87,7 +101,7 @@ def start_publish_file_arrivals(events: DataFrame, topic_dir: str, checkpoint: s
     msgs = file_arrival_messages(events, dedupe_delay).withColumn("key", F.lit(None).cast("binary"))
     writer = (msgs.writeStream.format("parquet").outputMode("append")
               .option("path", topic_dir).option("checkpointLocation", checkpoint))
-    return start_stateful(msgs.sparkSession, writer.trigger(availableNow=True) if available_now else writer)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def refused_name(filename) -> F.Column:
@@ -148,3 +162,62 @@ def start_count_notified_files(notices: DataFrame, segment_index, uploads: DataF
 
 def read_notice_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, out_dir, NOTICE_REPORTS).drop("batch_id")
+
+
+def start_file_catalog(events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the latest event of every file, deletions too, as an older event may still arrive after them."""
+    writer = (events.select(*CATALOG.names).writeStream.foreachBatch(KeyedTable(out_dir, ["name"], EVENT_ORDER))
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_file_catalog(spark: SparkSession, out_dir: str, line_index: DataFrame) -> DataFrame:
+    """``name, generation, size, updated_at, n_lines`` of the files that exist; lines are looked up in a ``path, n_lines`` index."""
+    files = read_latest(spark, out_dir, CATALOG, ["name"], EVENT_ORDER).where(F.col("event_type") != DELETE)
+    return (files.join(line_index.withColumnRenamed("path", "name"), "name", "left")
+            .select("name", "generation", "size", F.col("event_time").alias("updated_at"), F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines")))
+
+
+class FirstUploads:
+    """``foreachBatch`` step: keep when each file was first uploaded, and which files had an empty upload."""
+
+    def __init__(self, out_dir: str):
+        self.first = KeyedTable(f"{out_dir}/first", ["name"], EARLIEST_UPLOAD)
+        self.empty = KeyedTable(f"{out_dir}/empty", ["name"])
+
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        uploads = events.where(F.col("event_type") == FINALIZE)
+        self.first(uploads.select(*FIRST_UPLOADS.names), batch_id)
+        self.empty(uploads.where("size = 0").select("name").distinct(), batch_id)
+
+
+def start_waiting_notices(notices: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the first delivery of every notice."""
+    writer = (notices.select(*WAITING.names).writeStream.foreachBatch(KeyedTable(out_dir, ["message_id"], FIRST_DELIVERY))
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def start_first_uploads(events: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    writer = events.writeStream.foreachBatch(FirstUploads(out_dir)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_matched_notices(spark: SparkSession, notices_dir: str, uploads_dir: str, segment_index: DataFrame, wait_hours: int = 168) -> DataFrame:
+    """``message_id, name, reported_at, n_lines``: each notice once, answered when its file was there or given up.
+
+    Both streams only keep facts that later arrivals can't contradict but by an earlier upload, so notices and
+    uploads may arrive in any order, and again. A notice waits ``wait_hours`` from its publication for the first
+    upload of its file; without one its ``n_lines`` is null. So is that of a name the reader refuses.
+    """
+    notices = read_latest(spark, notices_dir, WAITING, ["message_id"], FIRST_DELIVERY)
+    files = (read_latest(spark, f"{uploads_dir}/first", FIRST_UPLOADS, ["name"], EARLIEST_UPLOAD)
+             .join(read_latest(spark, f"{uploads_dir}/empty", EMPTY_FILES, ["name"]).withColumn("empty", F.lit(1)), "name", "left")
+             .join(segment_index.withColumnRenamed("path", "name"), "name", "left")
+             .select("name", "event_time", F.coalesce("n_segments", "empty").cast("long").alias("n_lines")).where(~refused_name(F.col("name"))))
+    given_up = F.col("publish_time") + F.make_dt_interval(hours=F.lit(wait_hours))
+    in_time = F.col("event_time") <= given_up
+    named = notices.select("message_id", "publish_time", decode_utf8(F.col("data")).alias("name"))
+    return named.join(files, "name", "left").select(
+        "message_id", "name", F.when(in_time, F.greatest("publish_time", "event_time")).otherwise(given_up).alias("reported_at"),
+        F.when(in_time, F.col("n_lines")).alias("n_lines"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import datetime, timezone
 
 import duckdb
 
@@ -23,6 +24,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 9)
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     return v

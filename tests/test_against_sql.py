@@ -58,6 +58,8 @@ CASES = {
     "upload_audit": (uploads.upload_audit, uploads.UPLOAD_AUDIT_SQL),
     "export_file_stats": (messages.export_file_stats, messages.EXPORT_FILE_STATS_SQL),
     "daily_feature_drift": (messages.daily_feature_drift, messages.DAILY_FEATURE_DRIFT_SQL),
+    "file_catalog": (streams.file_catalog, streams.FILE_CATALOG_SQL),
+    "match_notices_to_uploads": (streams.match_notices_to_uploads, streams.MATCH_NOTICES_TO_UPLOADS_SQL),
     "late_click_lines": (clicks.late_click_lines, clicks.LATE_CLICK_LINES_SQL),
     "click_sessions": (clicks.click_sessions, clicks.CLICK_SESSIONS_SQL),
     "peak_concurrent_users": (clicks.peak_concurrent_users, clicks.PEAK_CONCURRENT_USERS_SQL),
