@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from lumenflow.llm.arrow import slices
 from lumenflow.llm.components import connected_components
 from lumenflow.llm.shipping import ship_package
+from lumenflow.operators.joins import look_up
 from lumenflow.session import new_run_dir
 
 LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
@@ -22,7 +23,7 @@ LOWER = bytes(i + 32 if 65 <= i <= 90 else i for i in range(256))
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F,
                    0xE7037ED1A0B428DB], np.uint64)
 #: Shingles that one task compares at once.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 500_000
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -173,9 +174,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A text's shingles are its distinct sequences of ``shingle_words`` words, ASCII case aside;
     a shorter text is one sequence. Two texts are linked when they share at least ``percent``
     per cent of all shingles of both. A text without words has none and is linked to nothing.
-    Null counts as empty, and rows that repeat an id count as one document with all their links.
+    Null counts as empty, and rows that repeat an id count as one document with all their links. A text
+    that has only null ids is linked to nothing but texts with an equal set.
 
-    Texts with equal sets stand behind the smallest id among them. The others meet if they have
+    Texts with equal sets stand behind one number, and all links are found between numbers. The others meet if they have
     a signature in common, which no linked pair can lack, and only texts connected in this way
     are compared. A group of any size is compared block by block, within a task's memory, and
     texts that are joined already are not compared again.
@@ -187,14 +189,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     _described(texts, shingle_words, percent).write.parquet(folder)
     described = spark.read.parquet(folder)
     sets = ["first", "second", "n"]
-    classes = described.where("n > 0").groupBy(*sets).agg(F.min("id").alias("id"))
-    marks = (described.select("id", *sets, "marks").join(classes, ["id", *sets]).select("id", F.explode("marks").alias("mark")))
-    shared = marks.groupBy("mark").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    met = marks.join(shared.select("mark", "hub"), "mark").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    candidates = connected_components(met, "candidates").join(classes.select("id", "n"), "id")
-    found = connected_components(_links(texts.join(candidates, "id"), shingle_words, percent), "links")
-    components = (classes.select(*sets, F.col("id").alias("least")).join(found.withColumnRenamed("id", "least"), "least", "left")
-                  .select(*sets, F.coalesce("component", "least").alias("component")))
+    numbered = described.where("n > 0").groupBy(*sets).agg(F.min("id").alias("id")).withColumn("node", F.monotonically_increasing_id())
+    numbered.write.parquet(f"{folder}-sets")
+    classes = spark.read.schema(numbered.schema).parquet(f"{folder}-sets")
+    described.select("id", *sets, "marks").join(classes, ["id", *sets]).select("node", F.explode("marks").alias("mark")).write.parquet(f"{folder}-marks")
+    marks = spark.read.schema("node long, mark long").parquet(f"{folder}-marks")
+    shared = marks.groupBy("mark").agg(F.min("node").alias("hub"), F.count("*").alias("n_rows")).where("n_rows > 1")
+    met = look_up(marks, shared, "mark", marks.count()).where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    candidates = connected_components(met, "candidates").join(classes.select(F.col("id").alias("own_id"), F.col("node").alias("id"), "n"), "id")
+    compared = texts.withColumnRenamed("id", "own_id").join(candidates, "own_id").drop("own_id")
+    found = connected_components(_links(compared, shingle_words, percent), "links").withColumnRenamed("id", "node")
+    grouped = classes.join(found, "node", "left").select(*sets, "id", F.coalesce("component", "node").alias("component"))
+    least = grouped.groupBy("component").agg(F.min("id").alias("least"), F.count("*").alias("n_rows"))
+    components = look_up(grouped, least, "component", classes.count()).select(*sets, "least")
     return (described.select("id", *sets).join(components, sets, "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id")))
+            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("least", "id").alias("component_id")))
