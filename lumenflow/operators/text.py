@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from lumenflow.functions.text import lf_count, word_count as words_in, words
+from lumenflow.operators.joins import look_up
 
 NAN = float("nan")
 
@@ -121,22 +122,14 @@ def reconstruct_files(lines: DataFrame, piece_lines: int = RECONSTRUCT_PIECE_LIN
     return files.select("path", "text", F.char_length("text").cast("bigint").alias("n_chars"))
 
 
-# A word in more than this share of all (file, word) rows is common; there can't be more common words than its inverse.
-COMMON_SHARE = 1e-4
-
-
 def file_word_index(counts: DataFrame, n_files: int) -> DataFrame:
     """``path, word, n, n_files, score`` from ``path, word, n``: which files hold a word, and how telling it is for each.
 
     ``score`` is ``n * ln((N + 1) / (n_files + 1))`` for ``N`` = ``n_files`` files in all, so a word in every file has 0.
-    ``counts`` is read several times and should be stored. The number of files of a common word is broadcast
-    to its rows, which would otherwise meet in one task; there are at most ``1 / COMMON_SHARE`` such words.
+    ``counts`` is read several times and should be stored. A word in most files is no hot key.
     """
-    total = counts.count()
-    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
-    common = F.broadcast(files.where(F.col("n_files") > total * COMMON_SHARE))
-    rest = counts.join(common, "word", "left_anti").join(files.where(F.col("n_files") <= total * COMMON_SHARE), "word")
-    indexed = counts.join(common, "word").unionByName(rest)
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.count(F.lit(1)).alias("n_rows"))
+    indexed = look_up(counts, files, "word", counts.count())
     score = F.col("n") * F.log((F.lit(n_files) + 1) / (F.col("n_files") + 1))
     return indexed.select("path", "word", "n", "n_files", score.alias("score"))
 
@@ -157,15 +150,11 @@ def word_collocations(pairs: DataFrame) -> DataFrame:
     """``first, second, n, score`` from the counts of :func:`word_pairs`: above 0 for pairs more frequent than chance.
 
     ``score`` is ``n * ln(n * N / (a * b))`` for ``N`` pairs in all, ``a`` with this first and ``b`` with this second word.
-    ``pairs`` is read several times and should be stored. As in :func:`file_word_index`, totals of words
-    with very many partners are broadcast.
+    ``pairs`` is read several times and should be stored. A word with very many partners is no hot key.
     """
     rows, total = pairs.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     scored = pairs
     for side, name in (("first", "a"), ("second", "b")):
-        totals = pairs.groupBy(side).agg(F.sum("n").alias(name), F.count(F.lit(1)).alias("_partners"))
-        common = F.broadcast(totals.where(F.col("_partners") > rows * COMMON_SHARE).drop("_partners"))
-        others = totals.where(F.col("_partners") <= rows * COMMON_SHARE).drop("_partners")
-        scored = scored.join(common, side).unionByName(scored.join(common, side, "left_anti").join(others, side))
+        scored = look_up(scored, pairs.groupBy(side).agg(F.sum("n").alias(name), F.count(F.lit(1)).alias("n_rows")), side, rows)
     more_than_chance = F.col("n").cast("double") * total / (F.col("a").cast("double") * F.col("b"))
     return scored.select("first", "second", "n", (F.col("n") * F.log(more_than_chance)).alias("score"))
