@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
 
@@ -23,7 +24,7 @@ INLINE = {"abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
           "u", "var"}
 #: Elements that never belong to the article.
-CHROME = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "svg", "canvas", "object",
+CHROME = {"nav", "footer", "aside", "button", "select", "dialog", "menu", "head", "svg", "canvas", "object",
           "audio", "video", "map"}
 #: Words in class, id or role that mark a part as chrome, adverts, notices or reader comments.
 CHROME_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs",
@@ -31,8 +32,10 @@ CHROME_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                 "promo", "promoted", "promotion", "related", "replies", "respond", "search", "share", "sharing",
                 "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: What an article has and a form of controls has not.
+PROSE = {"article", "h1", "h2", "h3", "main", "p", "section"}
 #: A start tag of the first kind ends an open element of the second kind.
-CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
+CLOSES = {"a": {"a"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
 NOT_IN_PARAGRAPH = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer",
                     "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre",
@@ -41,33 +44,47 @@ WHOLE = {"html", "body", "main"}
 
 
 class Node:
-    """A part of the page: its text in blocks, and counts over its subtree."""
+    """A part of the page: its text in blocks, and counts over its subtree.
+
+    ``chrome`` is 2 for a part that never belongs to the article, 1 for one that may hold all of it, else 0.
+    """
 
     __slots__ = ("chars", "children", "chrome", "link_chars", "link_tags", "name", "parent", "tags")
 
-    def __init__(self, name: str, parent: Node | None, chrome: bool):
+    def __init__(self, name: str, parent: Node | None, chrome: int):
         self.name, self.parent, self.chrome = name, parent, chrome
         self.children: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
-def _is_chrome(name: str, attributes: str, parent: Node) -> bool:
+def _chrome(name: str, attributes: str, parent: Node) -> int:
+    """Whether a part looks like chrome. A name like ``has-sidebar`` only mentions it, and a form may be around the page."""
     if name in CHROME:
-        return True
+        return 2
     if name == "header":
         while parent and parent.name not in ("article", "main"):
             parent = parent.parent
-        return parent is None
-    if name in WHOLE or "=" not in attributes:
-        return False
-    words = {word for value in ROLES.findall(attributes) for word in re.findall(r"[a-z]+", "".join(value).lower())}
-    return not words.isdisjoint(CHROME_WORDS) or bool(re.search(r"""(^|\s)hidden(\s|=|$)""", attributes))
+        return 2 * (parent is None)
+    if name in WHOLE:
+        return 0
+    names = [set(re.findall(r"[a-z]+", own)) for value in ROLES.findall(attributes) for own in "".join(value).lower().split()]
+    if any(words and words <= CHROME_WORDS for words in names) or re.search(r"""(^|\s)hidden(\s|=|$)""", attributes):
+        return 2
+    return int(name == "form" or not CHROME_WORDS.isdisjoint(set().union(*names)))
 
 
 def parse(page: str) -> Node:
     """The page as a tree. Unclosed and misplaced tags are mended the way browsers do in simple cases."""
-    root = node = Node("html", None, False)
-    at, end = 0, len(page)
+    root = node = Node("html", None, 0)
+    at, end, opened_now = 0, len(page), Counter()
+
+    def leave(node: Node, last: Node) -> Node:
+        """The parent of ``last``, after closing it and all that is open inside."""
+        while node is not last.parent:
+            opened_now[node.name] -= 1
+            node = node.parent
+        return node
+
     while at < end:
         tag = MARKUP.search(page, at)
         if text := page[at:tag.start() if tag else end]:
@@ -78,11 +95,11 @@ def parse(page: str) -> Node:
         if not name:
             continue
         if tag["close"]:
-            opened = node
-            while opened and opened.name != name:
-                opened = opened.parent
-            if opened and opened.parent:
-                node = opened.parent
+            if opened_now[name] > 0:
+                opened = node
+                while opened.name != name:
+                    opened = opened.parent
+                node = leave(node, opened)
             elif name not in INLINE:
                 node.children.append("\n" if name in ("html", "body") else " ")
             continue
@@ -97,20 +114,32 @@ def parse(page: str) -> Node:
         ends = CLOSES.get(name, set()) | ({"p"} if name in NOT_IN_PARAGRAPH else set())
         opened = node
         while opened.parent and opened.name in ends | {"a"}:
-            node = opened.parent if opened.name in ends else node
-            opened = opened.parent
-        child = Node(name, node, _is_chrome(name, tag["attributes"], node))
+            opened, last = opened.parent, opened
+            node = leave(node, last) if last.name in ends else node
+        child = Node(name, node, _chrome(name, tag["attributes"], node))
         node.children.append(child)
         if name != "hr":
             node = child
+            opened_now[name] += 1
     return root
 
 
 def _nodes(root: Node) -> list[Node]:
-    """Every part outside chrome, parents first."""
+    """Every part outside chrome, parents first. What only may be chrome stays if it has most of the page's other text."""
+    found = [root]
+    for node in found:
+        node.children = [c for c in node.children if isinstance(c, str) or c.chrome < 2]
+        found += [c for c in node.children if isinstance(c, Node)]
+    sizes, prose = dict.fromkeys(found, 0), {None}
+    for node in reversed(found):
+        sizes[node] += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        if node.parent:
+            sizes[node.parent] += sizes[node]
+        if node in prose or node.name in PROSE:
+            prose |= {node, node.parent}
     found = [root]
     for node in found:
-        node.children = [c for c in node.children if isinstance(c, str) or not c.chrome]
+        node.children = [c for c in node.children if isinstance(c, str) or not c.chrome or (sizes[c] * 2 > sizes[root] and c in prose)]
         found += [c for c in node.children if isinstance(c, Node)]
     return found
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from lumenflow.llm.html_text import extract_main_text, main_text
@@ -22,6 +24,14 @@ def test_article_is_found_without_the_rest(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize("start", ["<div class='content-sidebar-wrap'>", "<div class='page has-sidebar'>", "<form id='aspnetForm' action=/>",
+                                   "<article class='post comments-open'>", "<div class=with-ads><section id='share-wide'>"])
+def test_article_inside_parts_that_mention_chrome(start):
+    rest = "<div class='sidebar-left'>Most read</div><form>Name <input> <button>Send</button></form><div class='comments area'><p>Nice!</p></div>"
+    assert main_text(f"<body>{CHROME}{start}<div>{BODY}</div>{rest}</body>") == TEXT
+    assert main_text("<form>Name <input> Password <input type=password></form>") == ""
+
+
 def test_article_in_two_elements_stays_whole():
     more = "<p>The third paragraph stands in an element of its own.</p><p>So does the fourth.</p>"
     assert main_text(f"<body>{CHROME}<article>{BODY}</article><article>{more}</article><footer>(c) us</footer>") == (
@@ -39,6 +49,9 @@ def test_broken_and_small_pages(page, text):
 
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
+    started = time.process_time()
+    assert main_text("<div>" * 50_000 + "deep" + "</section>" * 50_000 + "<a><p>" * 50_000).startswith("deep")
+    assert time.process_time() - started < 20
     assert len(main_text("<article>" + "<p>one two</p>" * 50_000)) == 8 * 50_000 - 1
 
 
