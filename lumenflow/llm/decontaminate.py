@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lumenflow.llm.arrow import map_texts
 from lumenflow.llm.words import FOLD, folded_words
+from lumenflow.llm.workers import keep
 
 MAX_BENCHMARK_BYTES = 64 << 20
 BLOCK_BYTES = 256 << 10
-_automata: dict[tuple, ahocorasick.Automaton] = {}
 
 
 def _padded(words: list[bytes]) -> str:
@@ -26,10 +26,7 @@ def _padded(words: list[bytes]) -> str:
 
 def _automaton_of(name: tuple, items: list, window: int) -> ahocorasick.Automaton:
     """The last automaton that this worker process used, or a new one."""
-    if name not in _automata:
-        _automata.clear()
-        _automata[name] = _automaton(items, window)
-    return _automata[name]
+    return keep(("automaton", name), lambda: _automaton(items, window))
 
 
 def _automaton(items: list[tuple[str | None, list[bytes]]], window: int) -> ahocorasick.Automaton:

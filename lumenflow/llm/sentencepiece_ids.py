@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenflow.llm.arrow import map_texts
+from lumenflow.llm.workers import keep
 
 SPACE = "▁"
 #: A run of spaces with what follows it. No piece holds a space after another character, so every path parts there.
@@ -28,7 +29,6 @@ STRIDE = 32
 #: The longest end of the text read so far that begins a piece, the pieces that end with it, each with its length and
 #: the pieces known to stand before it or not, and the states that follow by the next character.
 type State = tuple[str, list[tuple[str, int, dict[str, bool]]], dict[str, State]]
-_objects: dict[tuple[type, bytes], Encoder | Decoder] = {}
 
 
 class PieceSearch:
@@ -225,10 +225,7 @@ def _ready[T: (Encoder, Decoder)](kind: type[T], model: bytes) -> T:
     Workers that encode and workers that decode run side by side and change places between tasks. One that decodes
     drops the words it knew, so that only those that encode hold any.
     """
-    if (kind, model) not in _objects:
-        _objects.clear()
-        _objects[kind, model] = kind(model)
-    return _objects[kind, model]
+    return keep((kind, model), lambda: kind(model))
 
 
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from lumenflow.llm.arrow import slices
 from lumenflow.llm.components import connected_components
 from lumenflow.llm.shipping import ship_package
+from lumenflow.llm.workers import keep_nothing
 from lumenflow.operators.joins import look_up
 from lumenflow.session import new_run_dir
 
@@ -76,6 +77,7 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
 def _described(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """For each document its number of shingles, two hashes of the whole set, and its signatures."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_nothing()
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in slices(map(len, texts)):
@@ -158,6 +160,7 @@ def _links(candidates: DataFrame, size: int, percent: int) -> DataFrame:
     kind = candidates.schema["id"].dataType
 
     def compare(table: pa.Table) -> pa.Table:
+        keep_nothing()
         ids = table["id"].combine_chunks()
         sets = [shingles(text.as_py(), size) for text in table["text"]]
         groups = link_groups(sets, table["own"].to_numpy(), percent)

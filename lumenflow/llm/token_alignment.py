@@ -29,6 +29,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from lumenflow.llm.arrow import slices
 from lumenflow.llm.shipping import ship_package
+from lumenflow.llm.workers import keep
 from lumenflow.session import new_run_dir
 
 SPACE = "▁"
@@ -40,7 +41,6 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 PART_CHARS, WORD_CHARS = 3 << 20, 200_000
 LINE_WORDS = 50
 TOTALS = ("n_a", "n_b", "n_groups", "n_links")
-_aligners: dict[int, WordAligner] = {}
 
 
 def byte_symbols() -> dict[str, int]:
@@ -181,11 +181,7 @@ class WordAligner:
 
 def _aligner(tokenizer: str, model: bytes) -> WordAligner:
     """One object for each worker process, as a vocabulary takes a while to load."""
-    key = hash((tokenizer, model))
-    if key not in _aligners:
-        _aligners.clear()
-        _aligners[key] = WordAligner(tokenizer, model)
-    return _aligners[key]
+    return keep((WordAligner, tokenizer, model), lambda: WordAligner(tokenizer, model))
 
 
 def align_slice(aligner: WordAligner, texts: list[str]) -> dict[str, list]:

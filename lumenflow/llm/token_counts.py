@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from lumenflow.llm.arrow import map_texts
+from lumenflow.llm.workers import keep
 
 MAX_CACHED = 500_000
-_counters: dict[str, PieceCounts] = {}
 
 
 class PieceCounts:
@@ -39,10 +39,7 @@ class PieceCounts:
 
 def _counts_of(model: str) -> PieceCounts:
     """One object for each worker process, which keeps what earlier tasks have counted."""
-    if model not in _counters:
-        _counters.clear()
-        _counters[model] = PieceCounts(model)
-    return _counters[model]
+    return keep((PieceCounts, model), lambda: PieceCounts(model))
 
 
 def token_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from lumenflow.llm import id_coder
 from lumenflow.llm.arrow import slices
 from lumenflow.llm.shipping import ship_package
+from lumenflow.llm.workers import keep
 
 #: Ids that are coded together, in whole documents; a longer document makes a longer segment.
 SEGMENT_IDS = 2 << 20
@@ -26,7 +27,6 @@ MAX_CACHED = 400_000
 #: never joins the end of one with the next.
 CHUNK = re.compile(r"[ \n]*(?:[^\W\d_]++(?!\w)|[^ \n]+)|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
-_encoders: dict[str, TextIds] = {}
 
 
 class TextIds:
@@ -57,10 +57,7 @@ class TextIds:
 
 def _encoder_of(model: str) -> TextIds:
     """One object for each worker process, which keeps the chunks that earlier tasks have encoded."""
-    if model not in _encoders:
-        _encoders.clear()
-        _encoders[model] = TextIds(model)
-    return _encoders[model]
+    return keep((TextIds, model), lambda: TextIds(model))
 
 
 def _segment(number: int, before: int, doc_ids: list[pa.Array], ids: list[np.ndarray]) -> dict[str, list]:

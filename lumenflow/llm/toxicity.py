@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lumenflow.llm.arrow import map_texts
 from lumenflow.llm.words import folded_words
+from lumenflow.llm.workers import keep
 
 #: Shortest match that the compressor uses, so shorter chance matches do not count.
 MATCH_BYTES = 5
@@ -22,7 +23,6 @@ COMMON_WORDS = 1500
 TOXIC_BYTES = 2048
 #: Nats of evidence for the toxic class, and the least share of toxic texts, that a passage needs.
 EVIDENCE, LEAST_SHARE = 10.0, 0.01
-_compressors: dict[str, tuple] = {}
 
 
 @dataclass(frozen=True)
@@ -47,10 +47,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _gains(text: str, model: ToxicityModel) -> np.ndarray:
     """For each window of the whole text, the bytes that the toxic dictionary saves over the ordinary one."""
-    if model.name not in _compressors:
-        _compressors.clear()
-        _compressors[model.name] = (_compressor(model.toxic).compress, _compressor(model.ordinary).compress)
-    toxic, ordinary = _compressors[model.name]
+    toxic, ordinary = keep(("compressors", model.name), lambda: (_compressor(model.toxic).compress, _compressor(model.ordinary).compress))
     body, start, gains = b" ".join(folded_words(text)) + b" ", 0, []
     while start < len(body):
         end = body.find(b" ", start + WINDOW_BYTES) + 1 or len(body)
