@@ -5,7 +5,7 @@ every token of a group is linked to every token of the other tokenizer in it. Ho
 is linked anywhere tells translations of a token from chance neighbours.
 
 Texts are parted at single spaces between words, which both tokenizers cut at anyway, so each distinct
-word of a few million characters is aligned once, and texts are added up from their words.
+word of a million characters is aligned once, and texts are added up from their words.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 #: Where both tokenizers cut whatever stands around.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Characters of text that are aligned at once, and of distinct words that are tokenized at once.
-PART_CHARS, WORD_CHARS = 3 << 20, 200_000
+PART_CHARS, WORD_CHARS = 1 << 20, 200_000
 LINE_WORDS = 50
 TOTALS = ("n_a", "n_b", "n_groups", "n_links")
 
