@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from lumenflow.llm.arrow import slices
 from lumenflow.llm.shipping import ship_package
@@ -242,9 +242,10 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     tokenizer, model = Path(tokenizer_file).read_text(encoding="utf-8"), Path(model_file).read_bytes()
     own = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = StructType.fromDDL("n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>")
-    links = StructType.fromDDL("doc_words array<int>, word array<int>, word_times array<int>, word_pairs array<int>, pair array<int>, "
-                               "pair_times array<long>, pairs array<long>, pair_docs array<long>")
-    schema = StructType([StructField("id", ArrayType(own.schema["id"].dataType)), *texts.fields, *links.fields])
+    # Long lists of numbers travel as bytes, which Spark need not take apart.
+    links = {"doc_words": "<i4", "word": "<i4", "word_times": "<i4", "word_pairs": "<i4", "pair": "<i4", "pair_times": "<i8"}
+    packed = links | {"pairs": "<i8", "pair_docs": "<i8"}
+    schema = StructType([StructField("id", ArrayType(own.schema["id"].dataType)), *texts.fields, *(StructField(name, BinaryType()) for name in packed)])
     arrow = to_arrow_schema(schema)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,19 +255,27 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
                 found = align_slice(_aligner(tokenizer, model), part.column(1).to_pylist())
                 columns = [pa.ListArray.from_arrays([0, len(part)], part.column(0))]
                 for field in list(arrow)[1:]:
-                    columns.append(pa.array([found[field.name]], field.type))
+                    value = found[field.name]
+                    columns.append(pa.array([value.astype(packed[field.name]).tobytes() if field.name in packed else value], field.type))
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow, strict=True)], names=arrow.names)
 
     folder = new_run_dir(spark, "alignment")
     own.mapInArrow(align, schema).withColumn("part", F.monotonically_increasing_id()).write.parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
-    held = parts.select("part", F.explode(F.arrays_zip("pairs", "pair_docs")).alias("own")).select("part", "own.*")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, pairs, docs in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                pairs, docs = np.frombuffer(pairs, packed["pairs"]), np.frombuffer(docs, packed["pair_docs"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), part)), pa.array(pairs), pa.array(docs)], names=["part", "pairs", "pair_docs"])
+
+    held = parts.select("part", "pairs", "pair_docs").mapInArrow(unpack, "part long, pairs long, pair_docs long")
     counts = held.groupBy("pairs").agg(F.sum("pair_docs").alias("n")).withColumn("a", F.shiftright("pairs", 32))
     judged = counts.join(counts.groupBy("a").agg(F.max("n").alias("most")), "a").select("pairs", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
     known = (held.select("part", "pairs").join(judged, "pairs").groupBy("part")
              .agg(F.array_sort(F.collect_list(F.struct("pairs", "n", "best"))).alias("known")))
     whole = parts.drop("pairs", "pair_docs").join(known, "part", "left").select(
-        "id", *texts.names, *links.names[:-2], F.col("known.n").alias("n"), F.col("known.best").alias("best"))
+        "id", *texts.names, *links, F.col("known.n").alias("n"), F.col("known.best").alias("best"))
     out = StructType([StructField(id_col, own.schema["id"].dataType), *StructType.fromDDL(
         "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string").fields])
     made = to_arrow_schema(out)
@@ -274,8 +283,8 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                part = {name: batch.column(name)[i].values for name in batch.schema.names}
-                row = {name: part[name].to_numpy() for name in links.names[:-2]}
+                row = {name: np.frombuffer(batch.column(name)[i].as_py(), kind) for name, kind in links.items()}
+                part = {name: batch.column(name)[i].values for name in batch.schema.names if name not in links}
                 sums = {name: _add_up(row, np.zeros(0, np.int64) if part[key] is None else part[key].to_numpy())
                         for name, key in (("n_best", "best"), ("count_sum", "n"))}
                 columns = [part["id"], *(pa.array(sums[f.name]) if f.name in sums else part[f.name] for f in list(made)[1:])]
