@@ -29,7 +29,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StructField, StructType
 
 from lumenflow.llm.arrow import slices
 from lumenflow.llm.shipping import ship_package
-from lumenflow.llm.workers import keep
+from lumenflow.llm.workers import keep, keep_nothing
 from lumenflow.session import new_run_dir
 
 SPACE = "▁"
@@ -264,6 +264,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     parts = spark.read.parquet(f"{folder}/parts")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_nothing()
         for batch in batches:
             for part, pairs, docs in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 pairs, docs = np.frombuffer(pairs, packed["pairs"]), np.frombuffer(docs, packed["pair_docs"])
@@ -281,6 +282,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     made = to_arrow_schema(out)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_nothing()
         for batch in batches:
             for i in range(len(batch)):
                 row = {name: np.frombuffer(batch.column(name)[i].as_py(), kind) for name, kind in links.items()}
