@@ -260,7 +260,9 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow, strict=True)], names=arrow.names)
 
     folder = new_run_dir(spark, "alignment")
-    own.mapInArrow(align, schema).withColumn("part", F.monotonically_increasing_id()).write.parquet(f"{folder}/parts")
+    # Readers take thousands of rows of a file at once, and these rows are large.
+    made = own.mapInArrow(align, schema).withColumn("part", F.monotonically_increasing_id())
+    made.write.option("maxRecordsPerFile", 4).parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
