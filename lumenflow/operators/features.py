@@ -63,11 +63,6 @@ def train_test_split(df: DataFrame, key: str = "row_id", seed: int = 0, train_pe
     return df.withColumn("split", F.when(is_training(F.col(key), seed, train_percent), "train").otherwise("test"))
 
 
-def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 0) -> list[DataFrame]:
-    """Spark's sampling split; it depends on partitioning, so checked jobs use :func:`train_test_split`."""
-    return df.randomSplit(list(weights), seed=seed)
-
-
 def assign_folds(train: DataFrame, key: str = "row_id", num_folds: int = 6, fold_seed: int = 1) -> DataFrame:
     """Add ``fold`` in [0, num_folds) by a hash of the key."""
     return train.withColumn("fold", fold_of(F.col(key), num_folds, fold_seed))

@@ -1,12 +1,16 @@
 """Classifier searches, comparison and the saved scoring model (MLlib).
 
 The searches fit MLlib estimators over prepared rows with a fold column assigned by
-key hash, so folds do not depend on partitioning, and fit candidates in parallel. Prepared rows are checkpointed once and reused by every search.
+key hash, so folds do not depend on partitioning, and fit candidates in parallel. Prepared rows are checkpointed
+once and folds cached once, and every search uses them again.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
@@ -21,7 +25,7 @@ from pyspark.util import inheritable_thread_target
 from lumenflow.functions.formatting import correct_flag
 from lumenflow.operators.features import Prepared, assign_folds, collect_labels, index_labels
 from lumenflow.operators.measurements import FEATURES, LABEL_SOURCE
-from lumenflow.operators.naive_bayes import cross_validate_naive_bayes, fit_naive_bayes, search_table
+from lumenflow.operators.naive_bayes import best_candidate, cross_validate_naive_bayes, fit_naive_bayes, search_table
 
 SEED = 0
 
@@ -52,27 +56,43 @@ def _accuracy_value(scored: DataFrame) -> float:
     return float(v) if v is not None else float("nan")
 
 
-def cross_validate(train: DataFrame, estimator, param_maps: list[dict], num_folds: int = 6,
-                   parallelism: int = SEARCH_PARALLELISM):
-    """Fit every candidate on each fold's complement and score it on the fold.
+@dataclass(frozen=True)
+class Folds:
+    """Training rows with their ``fold``, and for each fold the rows of all others."""
 
-    Returns the best candidate refitted on all ``train`` rows and each candidate's mean
-    accuracy over the folds (best: highest mean, earliest on ties). Each fold's sides are
-    plain column filters over the training rows, persisted once; all (fold, candidate)
-    fits run concurrently, each fit being its own distributed jobs.
+    rows: DataFrame
+    others: list[DataFrame]
+
+
+@contextmanager
+def cached_folds(prepared: Prepared, num_folds: int = 6) -> Iterator[Folds]:
+    """The folds of the training rows, cached for all searches made inside the ``with`` block.
+
+    A fit caches its own copy of rows that aren't cached, so many fits at once share these instead.
+    """
+    rows = assign_folds(prepared.train(), num_folds=num_folds).persist()
+    others = [rows.where(F.col("fold") != f).persist() for f in range(num_folds)]
+    try:
+        yield Folds(rows, others)
+    finally:
+        for df in [*others, rows]:
+            df.unpersist()
+
+
+def cross_validate(folds: Folds, estimator, param_maps: list[dict], parallelism: int = SEARCH_PARALLELISM) -> list[float]:
+    """Each candidate's mean accuracy over the folds, on each of which a model of the other folds is scored.
+
+    All (fold, candidate) fits run concurrently, each fit being its own distributed jobs.
     """
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="accuracy")
-    # Each fold's two sides are persisted once and shared by every candidate; an
-    # uncached input would make each of the concurrent fits cache its own copy.
-    fit_rows = [train.where(F.col("fold") != f).persist() for f in range(num_folds)]
-    held_out = [train.where(F.col("fold") == f).persist() for f in range(num_folds)]
+    num_folds = len(folds.others)
     scores = [[float("nan")] * num_folds for _ in param_maps]
 
     def score(task):
         i, f = task
-        model = estimator.fit(fit_rows[f], param_maps[i])
-        return i, f, evaluator.evaluate(model.transform(held_out[f]))
+        model = estimator.fit(folds.others[f], param_maps[i])
+        return i, f, evaluator.evaluate(model.transform(folds.rows.where(F.col("fold") == f)))
 
     tasks = [(i, f) for f in range(num_folds) for i in range(len(param_maps))]
     pool = ThreadPool(processes=max(1, min(parallelism, len(tasks))))
@@ -81,45 +101,40 @@ def cross_validate(train: DataFrame, estimator, param_maps: list[dict], num_fold
             scores[i][f] = float(value)
     finally:
         pool.close()
-        for df in fit_rows + held_out:
-            df.unpersist()
-    means = [sum(s) / num_folds for s in scores]
-    best = max(range(len(means)), key=lambda i: (means[i], -i))
-    return estimator.fit(train, param_maps[best]), means
+    return [sum(s) / num_folds for s in scores]
 
 
-def _folds(prepared: Prepared, num_folds: int) -> DataFrame:
-    return assign_folds(prepared.train(), num_folds=num_folds)
+def _search(prepared: Prepared, estimator, grid: list[tuple], param_maps: list[dict], param_schema: str,
+            folds: Folds | None, parallelism: int, refit: bool):
+    """A table of all candidates, and with ``refit`` the best one fitted on all training rows."""
+    with nullcontext(folds) if folds else cached_folds(prepared) as shared:
+        scores = cross_validate(shared, estimator, param_maps, parallelism)
+    table = search_table(prepared.rows.sparkSession, grid, scores, param_schema)
+    return table, estimator.fit(prepared.train(), param_maps[best_candidate(scores) or 0]) if refit else None
 
 
-def logistic_regression_search(prepared: Prepared, num_folds: int = 6, parallelism: int = SEARCH_PARALLELISM):
+def logistic_regression_search(prepared: Prepared, folds: Folds | None = None, parallelism: int = SEARCH_PARALLELISM,
+                               refit: bool = True):
     est = LogisticRegression(family="multinomial", labelCol="label", featuresCol="features")
     grid = list(itertools.product(LOGISTIC_REG_PARAMS, LOGISTIC_ELASTIC_NET))
     maps = [{est.regParam: r, est.elasticNetParam: e} for r, e in grid]
-    best, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
-    table = search_table(prepared.rows.sparkSession, [(float(r), float(e)) for r, e in grid], scores,
-                         "reg_param double, elastic_net_param double")
-    return table, best
+    return _search(prepared, est, grid, maps, "reg_param double, elastic_net_param double", folds, parallelism, refit)
 
 
-def decision_tree_search(prepared: Prepared, num_folds: int = 6, parallelism: int = SEARCH_PARALLELISM):
+def decision_tree_search(prepared: Prepared, folds: Folds | None = None, parallelism: int = SEARCH_PARALLELISM,
+                         refit: bool = True):
     est = DecisionTreeClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(TREE_IMPURITIES, TREE_DEPTHS))
     maps = [{est.impurity: i, est.maxDepth: d} for i, d in grid]
-    best, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
-    table = search_table(prepared.rows.sparkSession, [(i, d) for i, d in grid], scores,
-                         "impurity string, max_depth int")
-    return table, best
+    return _search(prepared, est, grid, maps, "impurity string, max_depth int", folds, parallelism, refit)
 
 
-def random_forest_search(prepared: Prepared, num_folds: int = 6, parallelism: int = SEARCH_PARALLELISM):
+def random_forest_search(prepared: Prepared, folds: Folds | None = None, parallelism: int = SEARCH_PARALLELISM,
+                         refit: bool = True):
     est = RandomForestClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(FOREST_SIZES, TREE_DEPTHS, TREE_IMPURITIES))
     maps = [{est.numTrees: n, est.maxDepth: d, est.impurity: i} for n, d, i in grid]
-    best, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
-    table = search_table(prepared.rows.sparkSession, [(n, d, i) for n, d, i in grid], scores,
-                         "num_trees int, max_depth int, impurity string")
-    return table, best
+    return _search(prepared, est, grid, maps, "num_trees int, max_depth int, impurity string", folds, parallelism, refit)
 
 
 def perceptron_layers(prepared: Prepared) -> list[list[int]]:
@@ -127,21 +142,22 @@ def perceptron_layers(prepared: Prepared) -> list[list[int]]:
     return [[len(prepared.features), *hidden, len(prepared.classes)] for hidden in PERCEPTRON_HIDDEN]
 
 
-def multilayer_perceptron_search(prepared: Prepared, num_folds: int = 6, parallelism: int = SEARCH_PARALLELISM):
+def multilayer_perceptron_search(prepared: Prepared, folds: Folds | None = None, parallelism: int = SEARCH_PARALLELISM,
+                                 refit: bool = True):
     est = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", seed=SEED)
     layers = perceptron_layers(prepared)
-    maps = [{est.layers: lay} for lay in layers]
-    best, scores = cross_validate(_folds(prepared, num_folds), est, maps, num_folds, parallelism)
-    table = search_table(prepared.rows.sparkSession, [(",".join(str(x) for x in lay),) for lay in layers],
-                         scores, "layers string")
-    return table, best
+    return _search(prepared, est, [(",".join(map(str, sizes)),) for sizes in layers], [{est.layers: sizes} for sizes in layers],
+                   "layers string", folds, parallelism, refit)
 
 
-def naive_bayes_search(prepared: Prepared, num_folds: int = 6):
-    """The naive Bayes search and the chosen smoothing refitted on all training rows."""
-    train = _folds(prepared, num_folds)
+def naive_bayes_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
+    """The naive Bayes search, and with ``refit`` the chosen smoothing fitted on all training rows."""
+    train = folds.rows if folds else assign_folds(prepared.train())
+    num_folds = len(folds.others) if folds else 6
     table = cross_validate_naive_bayes(train, len(prepared.classes), len(prepared.features),
                                        NAIVE_BAYES_SMOOTHING, num_folds)
+    if not refit:
+        return table, None
     chosen = table.where("chosen").first()
     smoothing = chosen["smoothing"] if chosen else 1.0
     return table, fit_naive_bayes(prepared.train(), len(prepared.classes), len(prepared.features), smoothing)
@@ -152,7 +168,7 @@ def compare_classifiers(prepared: Prepared, families=FAMILIES, num_folds: int =
     """``classifier, train_accuracy, test_accuracy`` for each family's chosen, refitted candidate.
 
     The family searches run side by side (each with ``parallelism`` fits in flight), so
-    a family with few candidates does not leave the cluster idle.
+    a family with few candidates does not leave the cluster idle. They share the cached folds.
     """
     train, test = prepared.train(), prepared.test()
     searches = {"logistic_regression": logistic_regression_search,
@@ -160,19 +176,20 @@ def compare_classifiers(prepared: Prepared, families=FAMILIES, num_folds: int =
                 "random_forest": random_forest_search,
                 "multilayer_perceptron": multilayer_perceptron_search}
 
-    def run(family):
-        if family == "naive_bayes":
-            _, nb = naive_bayes_search(prepared, num_folds)
-            pred = nb.prediction(F.col("features"))
-            return family, [_accuracy_value(part.withColumn("prediction", pred)) for part in (train, test)]
-        _, best = searches[family](prepared, num_folds, parallelism)
-        return family, [_accuracy_value(best.transform(part)) for part in (train, test)]
-
-    pool = ThreadPool(processes=max(1, len(families)))
-    try:
-        results = dict(pool.map(inheritable_thread_target(run), list(families)))
-    finally:
-        pool.close()
+    with cached_folds(prepared, num_folds) as folds:
+        def run(family):
+            if family == "naive_bayes":
+                _, nb = naive_bayes_search(prepared, folds)
+                pred = nb.prediction(F.col("features"))
+                return family, [_accuracy_value(part.withColumn("prediction", pred)) for part in (train, test)]
+            _, best = searches[family](prepared, folds, parallelism)
+            return family, [_accuracy_value(best.transform(part)) for part in (train, test)]
+
+        pool = ThreadPool(processes=max(1, len(families)))
+        try:
+            results = dict(pool.map(inheritable_thread_target(run), list(families)))
+        finally:
+            pool.close()
     rows = [(family, *results[family]) for family in families]
     return prepared.rows.sparkSession.createDataFrame(
         rows, "classifier string, train_accuracy double, test_accuracy double")

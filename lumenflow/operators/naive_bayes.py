@@ -149,11 +149,13 @@ def cross_validate_naive_bayes(train: DataFrame, num_labels: int, d: int, grid=(
     return search_table(train.sparkSession, [(float(a),) for a in grid], scores, "smoothing double")
 
 
+def best_candidate(scores: list[float]) -> int | None:
+    """The candidate with the highest score, the earliest on ties; none if no score is a number."""
+    return max((i for i, s in enumerate(scores) if not math.isnan(s)), key=lambda i: (scores[i], -i), default=None)
+
+
 def search_table(spark: SparkSession, params: list[tuple], scores: list[float], param_schema: str) -> DataFrame:
-    """One row per candidate with its ``cv_accuracy`` and ``chosen`` (best; earliest on ties)."""
-    best = None
-    for i, s in enumerate(scores):
-        if not math.isnan(s) and (best is None or s > scores[best]):
-            best = i
+    """One row per candidate with its ``cv_accuracy`` and whether it is the best, ``chosen``."""
+    best = best_candidate(scores)
     rows = [(*p, s, i == best) for i, (p, s) in enumerate(zip(params, scores))]
     return spark.createDataFrame(rows, f"{param_schema}, cv_accuracy double, chosen boolean")

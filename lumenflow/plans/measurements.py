@@ -27,7 +27,7 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ms.cast_features(measurements(spark, data_dir)).select("row_id", *ms.FEATURES, "class")
+    return ms.project_columns(ms.cast_features(measurements(spark, data_dir)), keep=["row_id", *ms.FEATURES, "class"])
 
 
 def column_quartiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,23 +96,23 @@ def naive_bayes_parameters(spark: SparkSession, data_dir: str, smoothing: float
 
 
 def naive_bayes_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.naive_bayes_search(prepare(spark, data_dir))[0]
+    return md.naive_bayes_search(prepare(spark, data_dir), refit=False)[0]
 
 
 def logistic_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.logistic_regression_search(prepare(spark, data_dir))[0]
+    return md.logistic_regression_search(prepare(spark, data_dir), refit=False)[0]
 
 
 def decision_tree_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.decision_tree_search(prepare(spark, data_dir))[0]
+    return md.decision_tree_search(prepare(spark, data_dir), refit=False)[0]
 
 
 def random_forest_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.random_forest_search(prepare(spark, data_dir))[0]
+    return md.random_forest_search(prepare(spark, data_dir), refit=False)[0]
 
 
 def multilayer_perceptron_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return md.multilayer_perceptron_search(prepare(spark, data_dir))[0]
+    return md.multilayer_perceptron_search(prepare(spark, data_dir), refit=False)[0]
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenflow.plans.measurements import saved_model_path
+from lumenflow.plans.measurements import train_scoring_model
 from lumenflow.session import new_run_dir
-from lumenflow.sources.tables import read_table, read_table_stream
+from lumenflow.sources.tables import complete_folders, read_table, read_table_stream
 from lumenflow.sources.topics import read_topic_stream
 from lumenflow.streaming import clicks as sc
 from lumenflow.streaming import scoring as ss
@@ -138,19 +138,29 @@ def match_notices_to_uploads(spark: SparkSession, data_dir: str, run_dir: str |
     return su.read_matched_notices(spark, f"{run}/notices", f"{run}/uploads", st.read_segment_index(spark, f"{run}/segment_index"))
 
 
+def run_model(spark: SparkSession, data_dir: str, run: str) -> PipelineModel:
+    """The scoring model of a run: trained when the run first starts, and the same one after each restart.
+
+    The table of its classes is written once the model is saved, so a model that a crash cut short is trained again.
+    """
+    if not complete_folders(spark, run, "classes-of-model-"):
+        train_scoring_model(spark, data_dir, f"{run}/model").write.mode("overwrite").parquet(f"{run}/classes-of-model-1")
+    return PipelineModel.load(f"{run}/model")
+
+
 def _scored_topic(spark: SparkSession, data_dir: str, run: str, max_files_per_trigger: int | None):
-    model = PipelineModel.load(saved_model_path(spark, data_dir, f"{run}/model"))
+    model = run_model(spark, data_dir, run)
     messages = read_table_stream(spark, data_dir, "topic_records", max_files_per_trigger=max_files_per_trigger)
     return ss.score_messages(messages, model)
 
 
 def stream_predictions(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score every good message of the topic with the saved model; rejects go to a side output."""
+    """Score every good message of the topic with the run's model; rejects are kept with their reason."""
     run = _run_dir(spark, "stream_predictions", run_dir)
     scored = _scored_topic(spark, data_dir, run, max_files_per_trigger)
-    run_to_end(ss.start_predictions(scored, f"{run}/rows", f"{run}/rejects", f"{run}/checkpoints/rows"))
-    return ss.read_predictions(spark, f"{run}/rows")
+    run_to_end(ss.start_predictions(scored, f"{run}/scored", f"{run}/checkpoints/rows"))
+    return ss.read_predictions(spark, f"{run}/scored")
 
 
 def running_accuracy(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -164,10 +174,10 @@ def running_accuracy(spark: SparkSession, data_dir: str, run_dir: str | None = N
 
 def _monitor(spark: SparkSession, scored: DataFrame, run: str, ids=ss.TOPIC_IDS,
              topic: str | None = None) -> DataFrame:
-    rows = ss.start_predictions(scored, f"{run}/rows", f"{run}/rejects", f"{run}/checkpoints/rows")
+    rows = ss.start_predictions(scored, f"{run}/scored", f"{run}/checkpoints/rows")
     acc = ss.start_running_accuracy(scored, f"{run}/accuracy", f"{run}/checkpoints/accuracy")
     run_together(rows, acc)
-    return ss.summarize(spark, f"{run}/rows", f"{run}/rejects", f"{run}/accuracy", ids, topic)
+    return ss.summarize(spark, f"{run}/scored", f"{run}/accuracy", ids, topic)
 
 
 def monitor_predictions(spark: SparkSession, data_dir: str, run_dir: str | None = None,
@@ -189,7 +199,7 @@ def replay_and_score(spark: SparkSession, data_dir: str, run_dir: str | None = N
     topic = f"{run}/topic"
     files = read_table_stream(spark, data_dir, "export_files", max_files_per_trigger=max_files_per_trigger)
     run_to_end(start_replay(files, topic, f"{run}/checkpoints/replay"))
-    model = PipelineModel.load(saved_model_path(spark, data_dir, f"{run}/model"))
+    model = run_model(spark, data_dir, run)
     messages = read_topic_stream(spark, topic, schema=REPLAYED)
     scored = ss.score_messages(messages, model, ids=ss.FILE_IDS)
     return _monitor(spark, scored, run, ids=ss.FILE_IDS, topic=topic)

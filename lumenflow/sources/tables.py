@@ -33,9 +33,13 @@ def sql_over_views(spark: SparkSession, query: str, **views: DataFrame) -> DataF
     return spark.sql(query)
 
 
+#: Files that one batch of a stream takes at most, so that a long backlog is worked off, and retried, in parts.
+BATCH_FILES = 1000
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of new Parquet files.
+    """Read table ``name`` as a stream of new Parquet files, by default up to ``BATCH_FILES`` in a batch.
 
     A table stored as a folder (``<name>.parquet/part-*``) is watched as that folder.
     A table stored as a single file is watched through its parent folder, taking only
@@ -44,9 +48,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.S
     path = table_path(data_dir, name)
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or BATCH_FILES)
     if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
@@ -75,15 +77,6 @@ def complete_folders(spark: SparkSession, path: str, prefix: str, above: int = -
     return {n: folder for n, folder in sorted(numbered.items()) if n > above and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS"))}
 
 
-def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read every Parquet file arriving in ``folder`` as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
 # Inputs at most this large are spread when they yield too few splits; a larger input
 # already spans many splits, and one that does not should lower
 # spark.sql.files.maxPartitionBytes rather than pay a shuffle of its full size.

@@ -1,7 +1,7 @@
 """Scoring measurement messages live with a saved model, and tracking accuracy.
 
 Messages are parsed with column expressions, scored by the saved pipeline inside
-the same plan, and split into accepted rows and rejects with a reason. The running
+the same plan, and kept in one table, where rejects have a reason. The running
 accuracy is a streaming aggregation whose state is one (correct, count) pair.
 """
 
@@ -13,21 +13,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumenflow.functions.formatting import correct_flag, format_percent
 from lumenflow.functions.messages import parse_measurements
-from lumenflow.streaming.sinks import BatchFolderSink, KeyedTable, read_batches, read_latest
+from lumenflow.streaming.sinks import BATCH_COLUMN, BatchFolderSink, KeyedTable, read_batches, read_latest
 
 # Message identity: (partition, offset) on a topic; replayed files use (path, seq).
 TOPIC_IDS = (T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()))
 FILE_IDS = (T.StructField("path", T.StringType()), T.StructField("seq", T.LongType()))
 
 
-def predictions_schema(ids=TOPIC_IDS) -> T.StructType:
-    return T.StructType([*ids, T.StructField("class", T.StringType()), T.StructField("label", T.DoubleType()),
-                         T.StructField("prediction", T.DoubleType()), T.StructField("correct", T.IntegerType())])
+ACCURACY_TOTALS = T.StructType([T.StructField("n_correct", T.LongType()), T.StructField("n_scored", T.LongType())])
 
 
-def rejects_schema(ids=TOPIC_IDS) -> T.StructType:
-    return T.StructType([*ids, T.StructField("reason", T.StringType())])
-ACCURACY_TOTALS = T.StructType([T.StructField("n_correct", T.LongType()), T.StructField("n_scored", T.LongType())])
+def scored_schema(ids=TOPIC_IDS) -> T.StructType:
+    return T.StructType([*ids, *T.StructType.fromDDL("reason string, class string, label double, prediction double, correct int").fields])
 
 
 def _names(ids) -> list[str]:
@@ -59,7 +56,7 @@ def score_messages(messages: DataFrame, model: PipelineModel, ids=TOPIC_IDS) ->
 
 
 def _ids_of(scored: DataFrame) -> list[str]:
-    return [c for c in scored.columns if c not in ("reason", "class", "label", "prediction", "correct")]
+    return [c for c in scored.columns if c not in ("reason", "class", "label", "prediction", "correct", BATCH_COLUMN)]
 
 
 def accepted(scored: DataFrame) -> DataFrame:
@@ -71,27 +68,13 @@ def rejected(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("reason").isNotNull()).select(*_ids_of(scored), "reason")
 
 
-class RowsAndRejects:
-    """``foreachBatch`` step writing accepted rows and rejects of one batch to their folders."""
-
-    def __init__(self, rows_dir: str, rejects_dir: str):
-        self.rows = BatchFolderSink(rows_dir)
-        self.rejects = BatchFolderSink(rejects_dir)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self.rows(accepted(batch), batch_id)
-            self.rejects(rejected(batch), batch_id)
-        finally:
-            batch.unpersist()
-
+def start_predictions(scored: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each message's prediction or the reason why it has none.
 
-def start_predictions(scored: DataFrame, rows_dir: str, rejects_dir: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Append each accepted message's prediction, and each reject with its reason."""
-    writer = (scored.writeStream.foreachBatch(RowsAndRejects(rows_dir, rejects_dir))
-              .option("checkpointLocation", checkpoint))
+    Both go into one table by one write, so no batch is scored twice or cached; see :func:`read_predictions` and
+    :func:`read_rejects`.
+    """
+    writer = scored.writeStream.foreachBatch(BatchFolderSink(out_dir)).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
@@ -121,26 +104,28 @@ def read_running_accuracy(spark: SparkSession, out_dir: str, history: bool = Fal
     return totals.select(accuracy_text(F.col("n_correct"), F.col("n_scored")).alias("accuracy"))
 
 
-def read_predictions(spark: SparkSession, rows_dir: str, ids=TOPIC_IDS) -> DataFrame:
-    return read_batches(spark, rows_dir, predictions_schema(ids)).drop("batch_id")
+def _read_scored(spark: SparkSession, out_dir: str, ids) -> DataFrame:
+    return read_batches(spark, out_dir, scored_schema(ids))
+
+
+def read_predictions(spark: SparkSession, out_dir: str, ids=TOPIC_IDS) -> DataFrame:
+    return accepted(_read_scored(spark, out_dir, ids))
 
 
-def read_rejects(spark: SparkSession, rejects_dir: str, ids=TOPIC_IDS) -> DataFrame:
-    return read_batches(spark, rejects_dir, rejects_schema(ids)).drop("batch_id")
+def read_rejects(spark: SparkSession, out_dir: str, ids=TOPIC_IDS) -> DataFrame:
+    return rejected(_read_scored(spark, out_dir, ids))
 
 
-def summarize(spark: SparkSession, rows_dir: str, rejects_dir: str, accuracy_dir: str, ids=TOPIC_IDS,
-              topic: str | None = None) -> DataFrame:
+def summarize(spark: SparkSession, scored_dir: str, accuracy_dir: str, ids=TOPIC_IDS, topic: str | None = None) -> DataFrame:
     """One row ``[n_messages,] n_scored, n_rejected, accuracy`` over the outputs of a scoring run.
 
     The outputs are stacked and reduced by one aggregation.
     """
     zero, none = F.lit(0), F.lit(None).cast("bigint")
+    good = F.col("reason").isNull().cast("int")
     parts = [
-        read_predictions(spark, rows_dir, ids).select(zero.alias("m"), F.lit(1).alias("s"), zero.alias("r"),
-                                                      none.alias("nc"), none.alias("ns"), none.alias("b")),
-        read_rejects(spark, rejects_dir, ids).select(zero.alias("m"), zero.alias("s"), F.lit(1).alias("r"),
-                                                     none.alias("nc"), none.alias("ns"), none.alias("b")),
+        _read_scored(spark, scored_dir, ids).select(zero.alias("m"), good.alias("s"), (1 - good).alias("r"),
+                                                    none.alias("nc"), none.alias("ns"), none.alias("b")),
         read_latest(spark, accuracy_dir, ACCURACY_TOTALS, []).select(
             zero.alias("m"), zero.alias("s"), zero.alias("r"), F.col("n_correct").alias("nc"),
             F.col("n_scored").alias("ns"), zero.cast("bigint").alias("b")),

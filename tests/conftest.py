@@ -27,11 +27,10 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g")
+               .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 

@@ -69,9 +69,32 @@ def test_perceptron_layers_follow_labels(prepared):
     assert layers == [[4, 5, 4, k], [4, 5, 6, 5, 4, k]]
 
 
-def test_comparison_reports_families(prepared):
-    report = md.compare_classifiers(prepared, families=("naive_bayes", "decision_tree")).collect()
-    assert [r["classifier"] for r in report] == ["naive_bayes", "decision_tree"]
+def _rows_by_corner(spark):
+    """Made-up training and test rows of three classes, one around each of three corners."""
+    at = {0: (0.1, 0.1, 0.9, 0.5), 1: (0.9, 0.1, 0.1, 0.5), 2: (0.1, 0.9, 0.1, 0.5)}
+    rows = [(i, "train" if i % 5 else "test", float(i % 3), [x + (i * 7 % 10) / 100 for x in at[i % 3]]) for i in range(300)]
+    df = (spark.createDataFrame(rows, "row_id long, split string, label double, f array<double>")
+          .select("row_id", "split", "label", array_to_vector("f").alias("features")).coalesce(1).persist())
+    return fe.Prepared(df, ["a", "b", "c"], {}, {})
+
+
+def test_forest_and_perceptron_searches_tell_classes_apart(spark):
+    rows = _rows_by_corner(spark)
+    with md.cached_folds(rows, 3) as folds:
+        table, forest = md.random_forest_search(rows, folds)
+        found = _check_search(table, 18)
+        assert [(r["num_trees"], r["max_depth"], r["impurity"]) for r in found[:3]] == [(1, 1, "gini"), (1, 1, "entropy"), (1, 5, "gini")]
+        layers, perceptron = md.multilayer_perceptron_search(rows, folds)
+        assert [r["layers"] for r in _check_search(layers, 2)] == ["4,5,4,3", "4,5,6,5,4,3"]
+        assert md.decision_tree_search(rows, folds, refit=False)[1] is None
+    for model in (forest, perceptron):
+        assert md.classification_accuracy(model.transform(rows.test())).first()["accuracy"] > 0.95
+
+
+def test_comparison_reports_families(spark):
+    report = md.compare_classifiers(_rows_by_corner(spark), num_folds=2).collect()
+    assert [r["classifier"] for r in report] == list(md.FAMILIES)
+    assert all(r["test_accuracy"] > 0.9 for r in report)
     assert all(0.0 <= r["train_accuracy"] <= 1.0 and 0.0 <= r["test_accuracy"] <= 1.0 for r in report)
 
 

@@ -113,8 +113,12 @@ def test_predictions_resume_without_loss_or_repeats(spark, scratch, sf001):
     _append(topic.where("offset % 2 = 0"), data, "topic_records")
     streams.stream_predictions(spark, data, run)
     _append(topic.where("offset % 2 = 1"), data, "topic_records")
+    # A measurement of a new class, made up for the test: the run's model must not learn it halfway.
+    _append(read_table(spark, sf001, "measurements").limit(1).withColumn("class", F.lit("new")), data, "measurements")
+    before = [stage.uid for stage in streams.run_model(spark, data, run).stages]
     rows = streams.stream_predictions(spark, data, run)
-    rejects = scoring.read_rejects(spark, os.path.join(run, "rejects"))
+    assert [stage.uid for stage in streams.run_model(spark, data, run).stages] == before
+    rejects = scoring.read_rejects(spark, os.path.join(run, "scored"))
     keys = rows.select("partition", "offset").unionByName(rejects.select("partition", "offset"))
     assert keys.count() == topic.count() == keys.distinct().count()
     assert rows.where("correct <> CAST(prediction = label AS INT)").count() == 0
