@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 COMMON_SHARE = 1e-4
 
 
-def look_up(rows: DataFrame, facts: DataFrame, key: str, n_rows: int, count: str = "n_rows") -> DataFrame:
+def look_up(rows: DataFrame, facts: DataFrame, key: str | list[str], n_rows: int, count: str = "n_rows") -> DataFrame:
     """``rows`` with the columns that ``facts`` has for their ``key``; rows without facts are left out.
 
     ``facts`` has one row per key, with how many of the ``n_rows`` rows have it as ``count``, which is dropped. The
