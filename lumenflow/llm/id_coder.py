@@ -77,7 +77,9 @@ def _classes(ids: np.ndarray) -> np.ndarray:
 
 
 def encode(blocks: list[np.ndarray]) -> list[bytes]:
-    """Code each block of ids below 2**17."""
+    """Code each block of ids. They must be below 2**17; others raise ``ValueError``."""
+    if any(len(block) and int(block.max()) >> CLASSES - 1 for block in blocks):
+        raise ValueError("token ids of 2**17 or more can't be coded")
     order = sorted(range(len(blocks)), key=lambda i: -len(blocks[i]))
     lengths = np.array([len(blocks[i]) for i in order], np.int64)
     if not len(lengths):

@@ -119,11 +119,11 @@ def read_token_ids(spark: SparkSession, path: str, id_col: str = "doc_id", with_
     """
     ship_package(spark)
     segments = spark.read.parquet(path)
-    # One row for each partition that was written.
+    # One row for each partition that was written, few enough to broadcast; the coded ids stay where they are.
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    rows = segments.join(starts, "part").select((F.col("first") + F.col("before")).alias("first"), "doc_ids", "lengths",
+    rows = segments.join(F.broadcast(starts), "part").select((F.col("first") + F.col("before")).alias("first"), "doc_ids", "lengths",
                                                 "blocks")
     fields = [(id_col, pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())]
     arrow = pa.schema(fields + [("ids", pa.list_(pa.int32()))] * with_ids)

@@ -29,6 +29,8 @@ def test_blocks_round_trip():
     with pytest.raises(ValueError, match="damaged"):
         id_coder.decode([bytes(damaged)])
     assert id_coder.decode(id_coder.encode([])) == []
+    with pytest.raises(ValueError, match="can't be coded"):
+        id_coder.encode([np.array([1, 1 << 17], np.uint32)])
 
 
 @pytest.mark.parametrize("segment_ids", [500, 4 << 20])
