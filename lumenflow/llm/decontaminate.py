@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -15,44 +18,43 @@ from lumenflow.llm.arrow import map_texts
 from lumenflow.llm.words import FOLD, folded_words
 from lumenflow.llm.workers import keep
 
-MAX_BENCHMARK_BYTES = 64 << 20
-BLOCK_BYTES = 256 << 10
+#: A worker keeps about 150 MB for each MB of benchmark text.
+MAX_BENCHMARK_BYTES = 8 << 20
+#: Stands for a word that no item has.
+UNKNOWN = "\x01\x01"
 
 
-def _padded(words: list[bytes]) -> str:
-    """The words between single spaces, one character per byte, as the automaton reads them."""
-    return (b" " + b" ".join(words) + b" ").decode("latin-1")
-
-
-def _automaton_of(name: tuple, items: list, window: int) -> ahocorasick.Automaton:
-    """The last automaton that this worker process used, or a new one."""
-    return keep(("automaton", name), lambda: _automaton(items, window))
-
-
-def _automaton(items: list[tuple[str | None, list[bytes]]], window: int) -> ahocorasick.Automaton:
-    """All windows of the items; each value is the number of words and the items that have it."""
-    owners = defaultdict(set)
-    for item, words in items:
-        size = min(window, len(words))
-        for at in range(len(words) - size + 1 if words else 0):
-            owners[_padded(words[at:at + size])].add((size, item))
-    automaton = ahocorasick.Automaton()
-    for key, found in owners.items():
-        automaton.add_word(key, (next(iter(found))[0], {item for _, item in found}))
-    automaton.make_automaton()
-    return automaton
+class Windows:
+    """An automaton of all windows of the items; each value is the number of words and the items that have it.
 
+    It reads two characters for each word, the halves of the word's number. So it is a third as large as one that
+    reads letters, and no state has many successors. First and second halves are different characters.
+    """
 
-def _blocks(items: list[tuple[str | None, list[bytes]]]) -> list[list]:
-    """The items in blocks whose automaton fits a worker's memory."""
-    blocks, size = [[]], 0
-    for item, words in items:
-        if size > BLOCK_BYTES:
-            blocks.append([])
-            size = 0
-        blocks[-1].append((item, words))
-        size += sum(map(len, words))
-    return blocks
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
+        vocabulary = sorted({word for _, words in items for word in words})
+        base = math.isqrt(len(vocabulary)) + 1
+        self.codes = {word: chr(2 + i // base) + chr(2 + base + i % base) for i, word in enumerate(vocabulary)}
+        owners = defaultdict(set)
+        for item, words in items:
+            own, size = self._coded(words), 2 * min(window, len(words))
+            for at in range(0, len(own) - size + 1 if own else 0, 2):
+                owners[own[at:at + size]].add(item)
+        self.automaton = ahocorasick.Automaton()
+        values: dict[tuple, tuple] = {}
+        for key, found in owners.items():
+            value = len(key) // 2, frozenset(found)
+            self.automaton.add_word(key, values.setdefault(value, value))
+        self.automaton.make_automaton()
+
+    def _coded(self, words: list[bytes]) -> str:
+        return "".join(map(self.codes.get, words, repeat(UNKNOWN)))
+
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, int, frozenset]]:
+        """First word, end and items of each occurrence of a window."""
+        if len(self.automaton):
+            for last, (size, items) in self.automaton.iter(self._coded(words)):
+                yield last // 2 + 1 - size, last // 2 + 1, items
 
 
 def _spans(text: str, hit: np.ndarray) -> list[dict[str, int]]:
@@ -79,9 +81,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     listed, and repeated items count once.
 
     Documents are never shuffled: each worker scans a text once with an Aho-Corasick automaton
-    of the benchmark. The benchmark is a stated query set and travels to every worker, so it
-    may have ``MAX_BENCHMARK_BYTES`` at most; a larger one raises ``ValueError`` and can be
-    given in parts. Beyond ``BLOCK_BYTES`` the automaton is built block by block.
+    of the benchmark, built once. The benchmark is a stated query set and travels to every worker, so it
+    may have ``MAX_BENCHMARK_BYTES`` at most; a larger one raises ``ValueError`` and can be given in parts.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"),
                              F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
@@ -90,26 +91,17 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
         raise ValueError(f"the benchmark has {size} bytes of text; give it in parts of {MAX_BENCHMARK_BYTES} at most")
     name = uuid.uuid4().hex
     found_words = [(r.item, folded_words(r.text)) for r in items.collect()]
-    blocks = docs.sparkSession.sparkContext.broadcast(
-        _blocks([(item, words) for item, words in found_words if short_items or len(words) >= window]))
+    sought = docs.sparkSession.sparkContext.broadcast([(item, words) for item, words in found_words if short_items or len(words) >= window])
 
     def work(texts: list[str]) -> dict[str, list]:
         words = [folded_words(text) for text in texts]
         hits: dict[int, np.ndarray] = {}
         found: dict[int, set] = defaultdict(set)
-        for number, block in enumerate(blocks.value):
-            automaton = _automaton_of((name, number), block, window)
-            if not len(automaton):
-                continue
-            for k, own in enumerate(words):
-                hay, spaces = _padded(own), None
-                for end, (size, owners) in automaton.iter(hay):
-                    if spaces is None:
-                        spaces = np.flatnonzero(np.frombuffer(hay.encode("latin-1"), np.uint8) == 32)
-                        hits.setdefault(k, np.zeros(len(own), bool))
-                    last = int(np.searchsorted(spaces, end))
-                    hits[k][last - size:last] = True
-                    found[k] |= owners
+        windows = keep((Windows, name), lambda: Windows(sought.value, window))
+        for k, own in enumerate(words):
+            for start, end, owners in windows.find(own):
+                hits.setdefault(k, np.zeros(len(own), bool))[start:end] = True
+                found[k] |= owners
         ids = [sorted(found[k] - {None}) if k in found else [] for k in range(len(texts))]
         n_hit = [int(hits[k].sum()) if k in hits else 0 for k in range(len(texts))]
         return {"n_words": [len(w) for w in words], "n_hit": n_hit, "n_items": [len(i) for i in ids],

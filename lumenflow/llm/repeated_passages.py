@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from lumenflow.llm.arrow import map_texts, slices
 from lumenflow.llm.shipping import ship_package
 from lumenflow.llm.words import FOLD
+from lumenflow.operators.joins import look_up
+from lumenflow.session import new_run_dir
 
 #: A passage ends with a line, a paragraph or a sentence, whose stop may stand among quotes, brackets and other signs.
 PASSAGE_END = re.compile(r"(?<![^\w\s])[^\w\s.!?]*+[.!?][^\w\s]*+\s+|\n+")
@@ -57,13 +59,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Null and empty texts stay empty. Rows that repeat an id count as one document, and a null id
     is never later than another. A digest's documents are only counted and compared by their
-    smallest id, so one that a third of all documents share is combined before the shuffle.
+    smallest id, and what is known of common digests is broadcast, so one that a third of all
+    documents share never meets in one task. Digests are made once and kept in the shared folder.
     """
-    ship_package(docs.sparkSession)
-    digests = _digests(docs, id_col, text_col)
-    firsts = (digests.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("high", "low", "first"))
-    known = (digests.join(firsts, ["high", "low"]).where("first < id")
+    spark = docs.sparkSession
+    ship_package(spark)
+    made, folder = _digests(docs, id_col, text_col), new_run_dir(spark, "passages")
+    made.write.parquet(folder)
+    digests = spark.read.schema(made.schema).parquet(folder)
+    firsts = digests.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("n_rows")).where("n_rows > 1")
+    known = (look_up(digests, firsts, ["high", "low"], digests.count()).where("first < id")
              .groupBy("id").agg(F.collect_set(F.struct("high", "low")).alias("known")))
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = texts.join(known, "id", "left").select(F.col("id").alias(id_col), F.struct("text", "known").alias("row"))

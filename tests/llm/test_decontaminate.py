@@ -30,9 +30,7 @@ def expected(text, items, window):
     return len(own), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)
 
 
-@pytest.mark.parametrize("block_bytes", [40, 1 << 20])
-def test_random_texts_match_a_plain_search(spark, monkeypatch, block_bytes):
-    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block_bytes)
+def test_random_texts_match_a_plain_search(spark):
     draw = random.Random(5)
     text = lambda n: "".join(draw.choice(["a", "B", "c", "É", "7"]) + draw.choice([" ", ", ", "\n", "--"]) for _ in range(n))
     items = [(i, text(draw.randrange(12))) for i in range(30)] + [(7, "a a a a"), (40, None), (41, "...")]
@@ -51,3 +49,10 @@ def test_spans_point_into_the_original(spark):
     assert (row.n_hit, row.n_items) == (3, 0)
     assert decontaminate.find_benchmark(docs, items.limit(0)).first().contaminated is False
     assert decontaminate.find_benchmark(docs.limit(0), items).count() == 0
+
+
+def test_a_benchmark_beyond_the_limit_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "MAX_BENCHMARK_BYTES", 5)
+    items = spark.createDataFrame([(1, "six by")], "item_id long, text string")
+    with pytest.raises(ValueError, match="in parts"):
+        decontaminate.find_benchmark(items.withColumnRenamed("item_id", "doc_id"), items)
