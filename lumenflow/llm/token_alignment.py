@@ -268,7 +268,8 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep_nothing()
         for batch in batches:
-            for part, pairs, docs in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for i in range(len(batch)):  # one row at a time, as each is large
+                part, pairs, docs = (column[i].as_py() for column in batch.columns)
                 pairs, docs = np.frombuffer(pairs, packed["pairs"]), np.frombuffer(docs, packed["pair_docs"])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), part)), pa.array(pairs), pa.array(docs)], names=["part", "pairs", "pair_docs"])
 

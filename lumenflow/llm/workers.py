@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable
 from typing import Any
 
+import pyarrow as pa
+
 _kept: dict[Hashable, Any] = {}
 
 
@@ -17,5 +19,6 @@ def keep[T](key: Hashable, make: Callable[[], T]) -> T:
 
 
 def keep_nothing() -> None:
-    """Free what an operator before this one left."""
+    """Free what an operator before this one left, and return Arrow's unused memory to the system."""
     _kept.clear()
+    pa.default_memory_pool().release_unused()
