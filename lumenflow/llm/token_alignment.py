@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -79,6 +80,16 @@ def coalesce_tokens(a_ends: np.ndarray, a_sizes: np.ndarray, b_ends: np.ndarray,
     return groups[:len(a_ends)], groups[len(a_ends):]
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: the lowest bytes of all differences, then the next ones, and so on."""
+    return zstandard.compress(np.diff(numbers, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The numbers that :func:`pack` was given."""
+    return np.cumsum(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel())
+
+
 class WordAligner:
     """Groups and linked ids of the distinct words of some texts."""
 
@@ -242,9 +253,9 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     tokenizer, model = Path(tokenizer_file).read_text(encoding="utf-8"), Path(model_file).read_bytes()
     own = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = StructType.fromDDL("n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, groups_sha256 array<string>")
-    # Long lists of numbers travel as bytes, which Spark need not take apart.
-    links = {"doc_words": "<i4", "word": "<i4", "word_times": "<i4", "word_pairs": "<i4", "pair": "<i4", "pair_times": "<i8"}
-    packed = links | {"pairs": "<i8", "pair_docs": "<i8"}
+    # Long lists of numbers travel as compressed bytes, which Spark need not take apart.
+    links = ["doc_words", "word", "word_times", "word_pairs", "pair", "pair_times"]
+    packed = [*links, "pairs", "pair_docs"]
     schema = StructType([StructField("id", ArrayType(own.schema["id"].dataType)), *texts.fields, *(StructField(name, BinaryType()) for name in packed)])
     arrow = to_arrow_schema(schema)
 
@@ -256,7 +267,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
                 columns = [pa.ListArray.from_arrays([0, len(part)], part.column(0))]
                 for field in list(arrow)[1:]:
                     value = found[field.name]
-                    columns.append(pa.array([value.astype(packed[field.name]).tobytes() if field.name in packed else value], field.type))
+                    columns.append(pa.array([pack(value) if field.name in packed else value], field.type))
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow, strict=True)], names=arrow.names)
 
     folder = new_run_dir(spark, "alignment")
@@ -265,15 +276,15 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
     made.write.option("maxRecordsPerFile", 4).parquet(f"{folder}/parts")
     parts = spark.read.parquet(f"{folder}/parts")
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep_nothing()
         for batch in batches:
             for i in range(len(batch)):  # one row at a time, as each is large
                 part, pairs, docs = (column[i].as_py() for column in batch.columns)
-                pairs, docs = np.frombuffer(pairs, packed["pairs"]), np.frombuffer(docs, packed["pair_docs"])
+                pairs, docs = unpack(pairs), unpack(docs)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), part)), pa.array(pairs), pa.array(docs)], names=["part", "pairs", "pair_docs"])
 
-    held = parts.select("part", "pairs", "pair_docs").mapInArrow(unpack, "part long, pairs long, pair_docs long")
+    held = parts.select("part", "pairs", "pair_docs").mapInArrow(links_of_parts, "part long, pairs long, pair_docs long")
     counts = held.groupBy("pairs").agg(F.sum("pair_docs").alias("n")).withColumn("a", F.shiftright("pairs", 32))
     judged = counts.join(counts.groupBy("a").agg(F.max("n").alias("most")), "a").select("pairs", "n", (F.col("n") == F.col("most")).cast("long").alias("best"))
     known = (held.select("part", "pairs").join(judged, "pairs").groupBy("part")
@@ -288,7 +299,7 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str, id_col:
         keep_nothing()
         for batch in batches:
             for i in range(len(batch)):
-                row = {name: np.frombuffer(batch.column(name)[i].as_py(), kind) for name, kind in links.items()}
+                row = {name: unpack(batch.column(name)[i].as_py()) for name in links}
                 part = {name: batch.column(name)[i].values for name in batch.schema.names if name not in links}
                 sums = {name: _add_up(row, np.zeros(0, np.int64) if part[key] is None else part[key].to_numpy())
                         for name, key in (("n_best", "best"), ("count_sum", "n"))}

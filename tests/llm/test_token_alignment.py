@@ -7,10 +7,11 @@ import os
 from collections import Counter, defaultdict
 from itertools import product
 
+import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
-from lumenflow.llm.token_alignment import align_tokens, byte_symbols
+from lumenflow.llm.token_alignment import align_tokens, byte_symbols, pack, unpack
 
 TEXTS = ["The cat sat.", "The cat, it sat on  the mat!\n\nNaïve 東京タワー 🦊", "", None, " ", "  two", "a▁b <s> </s> <|endoftext|>", "<|endoftext|> <s>",
          "a" * 5000, "=" * 333 + " aa" * 40, "tab\tand   nbsp  x \x1c y\x85z", "The cat sat.", "1234567 12,000.50 don't we'll", "🦊🦊🦊 🦊" * 9, "x \n y\r\n",
@@ -66,3 +67,8 @@ def test_empty_tables_and_null_ids(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id string, text string"), *files).collect() == []
     rows = align_tokens(spark.createDataFrame([(None, None), (None, "hi"), (None, "hi")], "doc_id string, text string"), *files).collect()
     assert sorted((row.doc_id, row.n_a > 0) for row in rows) == [(None, False), (None, True), (None, True)]
+
+
+def test_packed_numbers_come_back():
+    for numbers in ([], [5], [3, 3, 1 << 47, 0, 7], list(range(1000))):
+        assert unpack(pack(np.array(numbers, np.int64))).tolist() == numbers
