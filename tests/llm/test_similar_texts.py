@@ -56,6 +56,13 @@ def test_all_links_are_found(spark, monkeypatch, size, percent, block):
     assert sorted(map(tuple, found.collect())) == expected(texts, size, percent)
 
 
+def test_sets_give_no_more_signatures_than_links_need():
+    for count in (40, 200, 1000):
+        own = similar_texts.shingles(" ".join(f"w{i}" for i in range(count)), 5)
+        levels = {similar_texts._level(len(own), 80), similar_texts._level(len(own) * 100 // 80, 80)}
+        assert len(similar_texts.signatures(own, 80)) == len(levels) * (similar_texts.most_changes(len(own), 80) + 1)
+
+
 def test_given_documents_match_all_pairs(spark, sf001):
     texts = [(r.doc_id, r.text) for r in read_table(spark, sf001, "documents").collect()]
     assert sorted(map(tuple, jobs.near_copies(spark, sf001).collect())) == expected(texts, 3, 90)
