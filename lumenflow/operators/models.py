@@ -2,7 +2,8 @@
 
 The searches fit MLlib estimators over prepared rows with a fold column assigned by
 key hash, so folds do not depend on partitioning, and fit candidates in parallel. Prepared rows are checkpointed
-once and folds cached once, and every search uses them again.
+once and folds cached once, and every search uses them again. Regressions are trained together
+in the search, and MLlib fits the best one.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
@@ -25,6 +28,7 @@ from pyspark.util import inheritable_thread_target
 from lumenflow.functions.formatting import correct_flag
 from lumenflow.operators.features import Prepared, assign_folds, collect_labels, index_labels
 from lumenflow.operators.measurements import FEATURES, LABEL_SOURCE
+from lumenflow.operators import networks
 from lumenflow.operators.naive_bayes import best_candidate, cross_validate_naive_bayes, fit_naive_bayes, search_table
 
 SEED = 0
@@ -58,10 +62,11 @@ def _accuracy_value(scored: DataFrame) -> float:
 
 @dataclass(frozen=True)
 class Folds:
-    """Training rows with their ``fold``, and for each fold the rows of all others."""
+    """Training rows with their ``fold``, for each fold the rows of all others, and all rows as blocks of numbers."""
 
     rows: DataFrame
     others: list[DataFrame]
+    blocks: RDD
 
 
 @contextmanager
@@ -72,11 +77,12 @@ def cached_folds(prepared: Prepared, num_folds: int = 6) -> Iterator[Folds]:
     """
     rows = assign_folds(prepared.train(), num_folds=num_folds).persist()
     others = [rows.where(F.col("fold") != f).persist() for f in range(num_folds)]
+    blocks = networks.fold_blocks(rows)
     try:
-        yield Folds(rows, others)
+        yield Folds(rows, others, blocks)
     finally:
-        for df in [*others, rows]:
-            df.unpersist()
+        for cached in [*others, rows, blocks]:
+            cached.unpersist()
 
 
 def cross_validate(folds: Folds, estimator, param_maps: list[dict], parallelism: int = SEARCH_PARALLELISM) -> list[float]:
@@ -105,10 +111,16 @@ def cross_validate(folds: Folds, estimator, param_maps: list[dict], parallelism:
 
 
 def _search(prepared: Prepared, estimator, grid: list[tuple], param_maps: list[dict], param_schema: str,
-            folds: Folds | None, parallelism: int, refit: bool):
-    """A table of all candidates, and with ``refit`` the best one fitted on all training rows."""
+            folds: Folds | None, parallelism: int, refit: bool, candidates: list[networks.Candidate] | None = None):
+    """A table of all candidates, and with ``refit`` the best one fitted on all training rows.
+
+    Networks, given as ``candidates``, are trained together for the table.
+    """
     with nullcontext(folds) if folds else cached_folds(prepared) as shared:
-        scores = cross_validate(shared, estimator, param_maps, parallelism)
+        if candidates:
+            scores = [sum(s) / len(s) for s in networks.cross_validated(shared.blocks, candidates, len(shared.others))]
+        else:
+            scores = cross_validate(shared, estimator, param_maps, parallelism)
     table = search_table(prepared.rows.sparkSession, grid, scores, param_schema)
     return table, estimator.fit(prepared.train(), param_maps[best_candidate(scores) or 0]) if refit else None
 
@@ -118,7 +130,9 @@ def logistic_regression_search(prepared: Prepared, folds: Folds | None = None, p
     est = LogisticRegression(family="multinomial", labelCol="label", featuresCol="features")
     grid = list(itertools.product(LOGISTIC_REG_PARAMS, LOGISTIC_ELASTIC_NET))
     maps = [{est.regParam: r, est.elasticNetParam: e} for r, e in grid]
-    return _search(prepared, est, grid, maps, "reg_param double, elastic_net_param double", folds, parallelism, refit)
+    sizes = [len(prepared.features), len(prepared.classes)]
+    candidates = [networks.Candidate(sizes, np.zeros((sizes[0] + 1) * sizes[1]), r * e, r * (1 - e), scaled=True) for r, e in grid]
+    return _search(prepared, est, grid, maps, "reg_param double, elastic_net_param double", folds, parallelism, refit, candidates)
 
 
 def decision_tree_search(prepared: Prepared, folds: Folds | None = None, parallelism: int = SEARCH_PARALLELISM,

@@ -6,7 +6,7 @@ import os
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -91,6 +91,28 @@ def test_forest_and_perceptron_searches_tell_classes_apart(spark):
         assert md.classification_accuracy(model.transform(rows.test())).first()["accuracy"] > 0.95
 
 
+def _jobs_of(spark, name, search):
+    """How many Spark jobs a search starts, and its table."""
+    rows = _rows_by_corner(spark)
+    with md.cached_folds(rows, 3) as folds:
+        spark.sparkContext.setJobGroup(name, name)
+        try:
+            table = search(rows, folds, refit=False)[0].collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)), table
+
+
+def test_regressions_are_trained_together_and_as_well_as_by_mllib(spark, prepared):
+    jobs_started, table = _jobs_of(spark, "regressions", md.logistic_regression_search)
+    assert jobs_started < 250 and len(table) == 12
+    with md.cached_folds(prepared) as folds:
+        found = {(r.reg_param, r.elastic_net_param): r.cv_accuracy for r in md.logistic_regression_search(prepared, folds, refit=False)[0].collect()}
+        est = LogisticRegression(family="multinomial")
+        for reg, net in ((0.01, 0.1), (0.1, 1.0)):
+            assert found[reg, net] == pytest.approx(md.cross_validate(folds, est, [{est.regParam: reg, est.elasticNetParam: net}])[0], abs=0.01)
+
+
 def test_comparison_reports_families(spark):
     report = md.compare_classifiers(_rows_by_corner(spark), num_folds=2).collect()
     assert [r["classifier"] for r in report] == list(md.FAMILIES)
