@@ -2,7 +2,7 @@
 
 The searches fit MLlib estimators over prepared rows with a fold column assigned by
 key hash, so folds do not depend on partitioning, and fit candidates in parallel. Prepared rows are checkpointed
-once and folds cached once, and every search uses them again. Regressions are trained together
+once and folds cached once, and every search uses them again. Regressions and perceptrons are trained together
 in the search, and MLlib fits the best one.
 """
 
@@ -160,8 +160,11 @@ def multilayer_perceptron_search(prepared: Prepared, folds: Folds | None = None,
                                  refit: bool = True):
     est = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", seed=SEED)
     layers = perceptron_layers(prepared)
+    draw = np.random.default_rng(SEED)
+    candidates = [networks.Candidate(sizes, np.concatenate([draw.uniform(-2.4, 2.4, (n + 1) * m) / n for n, m in zip(sizes, sizes[1:])]))
+                  for sizes in layers]
     return _search(prepared, est, [(",".join(map(str, sizes)),) for sizes in layers], [{est.layers: sizes} for sizes in layers],
-                   "layers string", folds, parallelism, refit)
+                   "layers string", folds, parallelism, refit, candidates)
 
 
 def naive_bayes_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):

@@ -113,6 +113,11 @@ def test_regressions_are_trained_together_and_as_well_as_by_mllib(spark, prepare
             assert found[reg, net] == pytest.approx(md.cross_validate(folds, est, [{est.regParam: reg, est.elasticNetParam: net}])[0], abs=0.01)
 
 
+def test_perceptrons_are_trained_together(spark):
+    jobs_started, table = _jobs_of(spark, "perceptrons", md.multilayer_perceptron_search)
+    assert jobs_started < 250 and max(r.cv_accuracy for r in table) > 0.95
+
+
 def test_comparison_reports_families(spark):
     report = md.compare_classifiers(_rows_by_corner(spark), num_folds=2).collect()
     assert [r["classifier"] for r in report] == list(md.FAMILIES)
