@@ -1,8 +1,8 @@
 """Classifier searches, comparison and the saved scoring model (MLlib).
 
-The searches fit MLlib estimators over prepared rows with a fold column assigned by
-key hash, so folds do not depend on partitioning, and fit candidates in parallel. Prepared rows are checkpointed
-once and folds cached once, and every search uses them again. Regressions and perceptrons are trained together
+The searches compare candidates over prepared rows with a fold column assigned by
+key hash, so folds do not depend on partitioning. Prepared rows are checkpointed
+once and folds cached once, and every search uses them again. The candidates of a family are trained together
 in the search, and MLlib fits the best one.
 """
 
@@ -28,7 +28,7 @@ from pyspark.util import inheritable_thread_target
 from lumenflow.functions.formatting import correct_flag
 from lumenflow.operators.features import Prepared, assign_folds, collect_labels, index_labels
 from lumenflow.operators.measurements import FEATURES, LABEL_SOURCE
-from lumenflow.operators import networks
+from lumenflow.operators import networks, trees
 from lumenflow.operators.naive_bayes import best_candidate, cross_validate_naive_bayes, fit_naive_bayes, search_table
 
 SEED = 0
@@ -111,44 +111,42 @@ def cross_validate(folds: Folds, estimator, param_maps: list[dict], parallelism:
 
 
 def _search(prepared: Prepared, estimator, grid: list[tuple], param_maps: list[dict], param_schema: str,
-            folds: Folds | None, parallelism: int, refit: bool, candidates: list[networks.Candidate] | None = None):
-    """A table of all candidates, and with ``refit`` the best one fitted on all training rows.
-
-    Networks, given as ``candidates``, are trained together for the table.
-    """
+            folds: Folds | None, refit: bool, candidates: list[networks.Candidate] | list[trees.Candidate]):
+    """A table of all candidates, which are trained together, and with ``refit`` the best one fitted on all training rows."""
     with nullcontext(folds) if folds else cached_folds(prepared) as shared:
-        if candidates:
-            scores = [sum(s) / len(s) for s in networks.cross_validated(shared.blocks, candidates, len(shared.others))]
+        if isinstance(candidates[0], trees.Candidate):
+            found = trees.cross_validated(shared.rows, shared.blocks, candidates, len(shared.others), len(prepared.features),
+                                          len(prepared.classes))
         else:
-            scores = cross_validate(shared, estimator, param_maps, parallelism)
+            found = networks.cross_validated(shared.blocks, candidates, len(shared.others))
+        scores = [sum(s) / len(s) for s in found]
     table = search_table(prepared.rows.sparkSession, grid, scores, param_schema)
     return table, estimator.fit(prepared.train(), param_maps[best_candidate(scores) or 0]) if refit else None
 
 
-def logistic_regression_search(prepared: Prepared, folds: Folds | None = None, parallelism: int = SEARCH_PARALLELISM,
-                               refit: bool = True):
+def logistic_regression_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
     est = LogisticRegression(family="multinomial", labelCol="label", featuresCol="features")
     grid = list(itertools.product(LOGISTIC_REG_PARAMS, LOGISTIC_ELASTIC_NET))
     maps = [{est.regParam: r, est.elasticNetParam: e} for r, e in grid]
     sizes = [len(prepared.features), len(prepared.classes)]
     candidates = [networks.Candidate(sizes, np.zeros((sizes[0] + 1) * sizes[1]), r * e, r * (1 - e), scaled=True) for r, e in grid]
-    return _search(prepared, est, grid, maps, "reg_param double, elastic_net_param double", folds, parallelism, refit, candidates)
+    return _search(prepared, est, grid, maps, "reg_param double, elastic_net_param double", folds, refit, candidates)
 
 
-def decision_tree_search(prepared: Prepared, folds: Folds | None = None, parallelism: int = SEARCH_PARALLELISM,
-                         refit: bool = True):
+def decision_tree_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
     est = DecisionTreeClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(TREE_IMPURITIES, TREE_DEPTHS))
     maps = [{est.impurity: i, est.maxDepth: d} for i, d in grid]
-    return _search(prepared, est, grid, maps, "impurity string, max_depth int", folds, parallelism, refit)
+    return _search(prepared, est, grid, maps, "impurity string, max_depth int", folds, refit,
+                   [trees.Candidate(i, d) for i, d in grid])
 
 
-def random_forest_search(prepared: Prepared, folds: Folds | None = None, parallelism: int = SEARCH_PARALLELISM,
-                         refit: bool = True):
+def random_forest_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
     est = RandomForestClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(FOREST_SIZES, TREE_DEPTHS, TREE_IMPURITIES))
     maps = [{est.numTrees: n, est.maxDepth: d, est.impurity: i} for n, d, i in grid]
-    return _search(prepared, est, grid, maps, "num_trees int, max_depth int, impurity string", folds, parallelism, refit)
+    return _search(prepared, est, grid, maps, "num_trees int, max_depth int, impurity string", folds, refit,
+                   [trees.Candidate(i, d, n) for n, d, i in grid])
 
 
 def perceptron_layers(prepared: Prepared) -> list[list[int]]:
@@ -156,15 +154,14 @@ def perceptron_layers(prepared: Prepared) -> list[list[int]]:
     return [[len(prepared.features), *hidden, len(prepared.classes)] for hidden in PERCEPTRON_HIDDEN]
 
 
-def multilayer_perceptron_search(prepared: Prepared, folds: Folds | None = None, parallelism: int = SEARCH_PARALLELISM,
-                                 refit: bool = True):
+def multilayer_perceptron_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
     est = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", seed=SEED)
     layers = perceptron_layers(prepared)
     draw = np.random.default_rng(SEED)
     candidates = [networks.Candidate(sizes, np.concatenate([draw.uniform(-2.4, 2.4, (n + 1) * m) / n for n, m in zip(sizes, sizes[1:])]))
                   for sizes in layers]
     return _search(prepared, est, [(",".join(map(str, sizes)),) for sizes in layers], [{est.layers: sizes} for sizes in layers],
-                   "layers string", folds, parallelism, refit, candidates)
+                   "layers string", folds, refit, candidates)
 
 
 def naive_bayes_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
@@ -180,12 +177,11 @@ def naive_bayes_search(prepared: Prepared, folds: Folds | None = None, refit: bo
     return table, fit_naive_bayes(prepared.train(), len(prepared.classes), len(prepared.features), smoothing)
 
 
-def compare_classifiers(prepared: Prepared, families=FAMILIES, num_folds: int = 6,
-                        parallelism: int = SEARCH_PARALLELISM) -> DataFrame:
+def compare_classifiers(prepared: Prepared, families=FAMILIES, num_folds: int = 6) -> DataFrame:
     """``classifier, train_accuracy, test_accuracy`` for each family's chosen, refitted candidate.
 
-    The family searches run side by side (each with ``parallelism`` fits in flight), so
-    a family with few candidates does not leave the cluster idle. They share the cached folds.
+    The family searches run side by side, so one that waits on the driver does not leave
+    the cluster idle. They share the cached folds.
     """
     train, test = prepared.train(), prepared.test()
     searches = {"logistic_regression": logistic_regression_search,
@@ -199,7 +195,7 @@ def compare_classifiers(prepared: Prepared, families=FAMILIES, num_folds: int =
                 _, nb = naive_bayes_search(prepared, folds)
                 pred = nb.prediction(F.col("features"))
                 return family, [_accuracy_value(part.withColumn("prediction", pred)) for part in (train, test)]
-            _, best = searches[family](prepared, folds, parallelism)
+            _, best = searches[family](prepared, folds)
             return family, [_accuracy_value(best.transform(part)) for part in (train, test)]
 
         pool = ThreadPool(processes=max(1, len(families)))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -118,6 +118,21 @@ def test_perceptrons_are_trained_together(spark):
     assert jobs_started < 250 and max(r.cv_accuracy for r in table) > 0.95
 
 
+@pytest.mark.parametrize("search", [md.decision_tree_search, md.random_forest_search])
+def test_trees_are_grown_together(spark, search):
+    jobs_started, table = _jobs_of(spark, search.__name__, search)
+    assert jobs_started < 60 and max(r.cv_accuracy for r in table) > 0.95
+
+
+def test_trees_are_as_good_as_those_of_mllib(prepared):
+    with md.cached_folds(prepared) as folds:
+        found = {(r.impurity, r.max_depth): r.cv_accuracy for r in md.decision_tree_search(prepared, folds, refit=False)[0].collect()}
+        est = DecisionTreeClassifier(seed=0)
+        grid = [("gini", 1), ("entropy", 5)]
+        scores = md.cross_validate(folds, est, [{est.impurity: i, est.maxDepth: d} for i, d in grid])
+    assert [found[key] for key in grid] == pytest.approx(scores, abs=0.03)
+
+
 def test_comparison_reports_families(spark):
     report = md.compare_classifiers(_rows_by_corner(spark), num_folds=2).collect()
     assert [r["classifier"] for r in report] == list(md.FAMILIES)
