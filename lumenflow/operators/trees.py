@@ -76,7 +76,7 @@ class Tree:
         nodes, first = self.open[good], len(self.left)
         self.feature[nodes], self.cut[nodes] = self.tried[good, which[good]], cuts[good]
         self.left[nodes] = first + 2 * np.arange(len(good))
-        parts = counts[good, 1:].reshape(2 * len(good), -1)
+        parts = counts[good, 1:].reshape(2 * len(good), counts.shape[-1])
         self.feature, self.cut, self.left = (np.append(own, np.zeros(len(parts), np.int32)) for own in (self.feature, self.cut, self.left))
         self.shares = np.vstack([self.shares, _shares(parts)])
         self.open = (first + np.flatnonzero((parts > 0).sum(axis=1) > 1)).astype(np.int32)

@@ -124,6 +124,17 @@ def test_trees_are_grown_together(spark, search):
     assert jobs_started < 60 and max(r.cv_accuracy for r in table) > 0.95
 
 
+def test_trees_without_a_useful_split_are_leaves(spark):
+    df = (spark.createDataFrame([(i, "train", float(i % 3 == 0), [0.5, 0.5]) for i in range(60)], "row_id long, split string, label double, f array<double>")
+          .select("row_id", "split", "label", array_to_vector("f").alias("features")))
+    rows = fe.Prepared(df, ["a", "b"], {}, {}, ("one", "two"))
+    with md.cached_folds(rows, 2) as folds:
+        sizes = {(r.fold, r.label): r["count"] for r in folds.rows.groupBy("fold", "label").count().collect()}
+        table = md.decision_tree_search(rows, folds, refit=False)[0].collect()
+    share = sum(sizes[f, 0.0] / (sizes[f, 0.0] + sizes[f, 1.0]) for f in (0, 1)) / 2
+    assert [r.cv_accuracy for r in table] == pytest.approx([share] * 6)
+
+
 def test_trees_are_as_good_as_those_of_mllib(prepared):
     with md.cached_folds(prepared) as folds:
         found = {(r.impurity, r.max_depth): r.cv_accuracy for r in md.decision_tree_search(prepared, folds, refit=False)[0].collect()}
