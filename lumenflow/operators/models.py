@@ -2,21 +2,22 @@
 
 The searches compare candidates over prepared rows with a fold column assigned by
 key hash, so folds do not depend on partitioning. Prepared rows are checkpointed
-once and folds cached once, and every search uses them again. The candidates of a family are trained together
-in the search, and MLlib fits the best one.
+once and folds cached once, and every search uses them again. The candidates of a search are trained together,
+and MLlib fits the best one of each family.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import partial
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
 from pyspark import RDD
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier,
 )
@@ -110,43 +111,62 @@ def cross_validate(folds: Folds, estimator, param_maps: list[dict], parallelism:
     return [sum(s) / num_folds for s in scores]
 
 
-def _search(prepared: Prepared, estimator, grid: list[tuple], param_maps: list[dict], param_schema: str,
-            folds: Folds | None, refit: bool, candidates: list[networks.Candidate] | list[trees.Candidate]):
-    """A table of all candidates, which are trained together, and with ``refit`` the best one fitted on all training rows."""
+@dataclass(frozen=True)
+class Family:
+    """A kind of classifier: MLlib's estimator, and its candidates as rows of a table, as MLlib's parameters and as the search trains them."""
+
+    estimator: Estimator
+    grid: list[tuple]
+    param_schema: str
+    param_maps: list[dict]
+    candidates: list[networks.Candidate] | list[trees.Candidate]
+
+
+def _scores(prepared: Prepared, families: list[Family], folds: Folds) -> list[list[float]]:
+    """For each family its candidates' mean accuracies over the folds. All families must be networks, or all trees: they are trained together."""
+    candidates = [c for family in families for c in family.candidates]
+    if isinstance(candidates[0], trees.Candidate):
+        found = trees.cross_validated(folds.rows, folds.blocks, candidates, len(folds.others), len(prepared.features), len(prepared.classes))
+    else:
+        found = networks.cross_validated(folds.blocks, candidates, len(folds.others))
+    means = iter([sum(s) / len(s) for s in found])
+    return [list(itertools.islice(means, len(family.candidates))) for family in families]
+
+
+def _refit(prepared: Prepared, family: Family, scores: list[float]):
+    """The best candidate, fitted on all training rows."""
+    return family.estimator.fit(prepared.train(), family.param_maps[best_candidate(scores) or 0])
+
+
+def _search(prepared: Prepared, family: Family, folds: Folds | None, refit: bool):
+    """A table of all candidates, and with ``refit`` the best one fitted on all training rows."""
     with nullcontext(folds) if folds else cached_folds(prepared) as shared:
-        if isinstance(candidates[0], trees.Candidate):
-            found = trees.cross_validated(shared.rows, shared.blocks, candidates, len(shared.others), len(prepared.features),
-                                          len(prepared.classes))
-        else:
-            found = networks.cross_validated(shared.blocks, candidates, len(shared.others))
-        scores = [sum(s) / len(s) for s in found]
-    table = search_table(prepared.rows.sparkSession, grid, scores, param_schema)
-    return table, estimator.fit(prepared.train(), param_maps[best_candidate(scores) or 0]) if refit else None
+        scores, = _scores(prepared, [family], shared)
+    table = search_table(prepared.rows.sparkSession, family.grid, scores, family.param_schema)
+    return table, _refit(prepared, family, scores) if refit else None
 
 
-def logistic_regression_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
+def _logistic_regressions(prepared: Prepared) -> Family:
     est = LogisticRegression(family="multinomial", labelCol="label", featuresCol="features")
     grid = list(itertools.product(LOGISTIC_REG_PARAMS, LOGISTIC_ELASTIC_NET))
     maps = [{est.regParam: r, est.elasticNetParam: e} for r, e in grid]
     sizes = [len(prepared.features), len(prepared.classes)]
     candidates = [networks.Candidate(sizes, np.zeros((sizes[0] + 1) * sizes[1]), r * e, r * (1 - e), scaled=True) for r, e in grid]
-    return _search(prepared, est, grid, maps, "reg_param double, elastic_net_param double", folds, refit, candidates)
+    return Family(est, grid, "reg_param double, elastic_net_param double", maps, candidates)
 
 
-def decision_tree_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
+def _decision_trees(prepared: Prepared) -> Family:
     est = DecisionTreeClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(TREE_IMPURITIES, TREE_DEPTHS))
     maps = [{est.impurity: i, est.maxDepth: d} for i, d in grid]
-    return _search(prepared, est, grid, maps, "impurity string, max_depth int", folds, refit,
-                   [trees.Candidate(i, d) for i, d in grid])
+    return Family(est, grid, "impurity string, max_depth int", maps, [trees.Candidate(i, d) for i, d in grid])
 
 
-def random_forest_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
+def _random_forests(prepared: Prepared) -> Family:
     est = RandomForestClassifier(labelCol="label", featuresCol="features", seed=SEED)
     grid = list(itertools.product(FOREST_SIZES, TREE_DEPTHS, TREE_IMPURITIES))
     maps = [{est.numTrees: n, est.maxDepth: d, est.impurity: i} for n, d, i in grid]
-    return _search(prepared, est, grid, maps, "num_trees int, max_depth int, impurity string", folds, refit,
-                   [trees.Candidate(i, d, n) for n, d, i in grid])
+    return Family(est, grid, "num_trees int, max_depth int, impurity string", maps, [trees.Candidate(i, d, n) for n, d, i in grid])
 
 
 def perceptron_layers(prepared: Prepared) -> list[list[int]]:
@@ -154,14 +174,29 @@ def perceptron_layers(prepared: Prepared) -> list[list[int]]:
     return [[len(prepared.features), *hidden, len(prepared.classes)] for hidden in PERCEPTRON_HIDDEN]
 
 
-def multilayer_perceptron_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
+def _perceptrons(prepared: Prepared) -> Family:
     est = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", seed=SEED)
     layers = perceptron_layers(prepared)
     draw = np.random.default_rng(SEED)
     candidates = [networks.Candidate(sizes, np.concatenate([draw.uniform(-2.4, 2.4, (n + 1) * m) / n for n, m in zip(sizes, sizes[1:])]))
                   for sizes in layers]
-    return _search(prepared, est, [(",".join(map(str, sizes)),) for sizes in layers], [{est.layers: sizes} for sizes in layers],
-                   "layers string", folds, refit, candidates)
+    return Family(est, [(",".join(map(str, sizes)),) for sizes in layers], "layers string", [{est.layers: sizes} for sizes in layers], candidates)
+
+
+def logistic_regression_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
+    return _search(prepared, _logistic_regressions(prepared), folds, refit)
+
+
+def decision_tree_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
+    return _search(prepared, _decision_trees(prepared), folds, refit)
+
+
+def random_forest_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
+    return _search(prepared, _random_forests(prepared), folds, refit)
+
+
+def multilayer_perceptron_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
+    return _search(prepared, _perceptrons(prepared), folds, refit)
 
 
 def naive_bayes_search(prepared: Prepared, folds: Folds | None = None, refit: bool = True):
@@ -177,32 +212,44 @@ def naive_bayes_search(prepared: Prepared, folds: Folds | None = None, refit: bo
     return table, fit_naive_bayes(prepared.train(), len(prepared.classes), len(prepared.features), smoothing)
 
 
+def _side_by_side(work: Callable, items: Iterable) -> list:
+    """``work`` on each item, all at once, so that one that waits on the driver does not leave the cluster idle."""
+    items = list(items)
+    pool = ThreadPool(processes=max(1, len(items)))
+    try:
+        return pool.map(inheritable_thread_target(work), items)
+    finally:
+        pool.close()
+
+
 def compare_classifiers(prepared: Prepared, families=FAMILIES, num_folds: int = 6) -> DataFrame:
     """``classifier, train_accuracy, test_accuracy`` for each family's chosen, refitted candidate.
 
-    The family searches run side by side, so one that waits on the driver does not leave
-    the cluster idle. They share the cached folds.
+    Regressions and perceptrons are searched together, and so are trees and forests, as the jobs of a search
+    take most of its time and don't grow with the number of candidates. All share the cached folds.
     """
     train, test = prepared.train(), prepared.test()
-    searches = {"logistic_regression": logistic_regression_search,
-                "decision_tree": decision_tree_search,
-                "random_forest": random_forest_search,
-                "multilayer_perceptron": multilayer_perceptron_search}
+    kinds = [{"logistic_regression": _logistic_regressions, "multilayer_perceptron": _perceptrons},
+             {"decision_tree": _decision_trees, "random_forest": _random_forests}]
 
     with cached_folds(prepared, num_folds) as folds:
-        def run(family):
-            if family == "naive_bayes":
-                _, nb = naive_bayes_search(prepared, folds)
-                pred = nb.prediction(F.col("features"))
-                return family, [_accuracy_value(part.withColumn("prediction", pred)) for part in (train, test)]
-            _, best = searches[family](prepared, folds)
-            return family, [_accuracy_value(best.transform(part)) for part in (train, test)]
-
-        pool = ThreadPool(processes=max(1, len(families)))
-        try:
-            results = dict(pool.map(inheritable_thread_target(run), list(families)))
-        finally:
-            pool.close()
+        def bayes() -> dict[str, list[float]]:
+            _, nb = naive_bayes_search(prepared, folds)
+            pred = nb.prediction(F.col("features"))
+            return {"naive_bayes": [_accuracy_value(part.withColumn("prediction", pred)) for part in (train, test)]}
+
+        def together(kind: dict[str, Callable[[Prepared], Family]]) -> dict[str, list[float]]:
+            found = {name: make(prepared) for name, make in kind.items()}
+
+            def report(searched: tuple[Family, list[float]]) -> list[float]:
+                best = _refit(prepared, *searched)
+                return [_accuracy_value(best.transform(part)) for part in (train, test)]
+
+            return dict(zip(found, _side_by_side(report, zip(found.values(), _scores(prepared, list(found.values()), folds)))))
+
+        wanted = [{name: make for name, make in kind.items() if name in families} for kind in kinds]
+        searches = [partial(together, kind) for kind in wanted if kind] + [bayes] * ("naive_bayes" in families)
+        results = {name: found for part in _side_by_side(lambda search: search(), searches) for name, found in part.items()}
     rows = [(family, *results[family]) for family in families]
     return prepared.rows.sparkSession.createDataFrame(
         rows, "classifier string, train_accuracy double, test_accuracy double")

@@ -142,13 +142,14 @@ def best_splits(counts: np.ndarray, impurity: str) -> tuple[np.ndarray, ...]:
 
 def grow(alike: RDD, trees: list[Tree], width: int, n_bins: int, classes: int) -> None:
     """Split the nodes of all trees, level by level, until none gains by it or has its tree's greatest depth."""
-    random = np.random.default_rng(SEED)
+    # Those of forests try the same features whether or not single trees grow beside them.
+    single, drawn = np.random.default_rng(SEED), np.random.default_rng(SEED)
     for depth in range(max(tree.depth for tree in trees)):
         growing = [(k, tree) for k, tree in enumerate(trees) if len(tree.open) and depth < tree.depth]
         if not growing:
             break
         for _, tree in growing:
-            order = random.permuted(np.tile(np.arange(width, dtype=np.int32), (len(tree.open), 1)), axis=1)
+            order = (drawn if tree.draw else single).permuted(np.tile(np.arange(width, dtype=np.int32), (len(tree.open), 1)), axis=1)
             tree.tried = order[:, :tree.tried.shape[1]]
 
         def counts(part: Iterator, growing=growing, depth=depth) -> Iterator[tuple[int, np.ndarray]]:

@@ -151,6 +151,19 @@ def test_comparison_reports_families(spark):
     assert all(0.0 <= r["train_accuracy"] <= 1.0 and 0.0 <= r["test_accuracy"] <= 1.0 for r in report)
 
 
+def test_comparison_searches_trees_and_forests_together(spark, monkeypatch):
+    search, asked = md.trees.cross_validated, []
+    monkeypatch.setattr(md.trees, "cross_validated", lambda rows, blocks, candidates, *sizes: asked.append(len(candidates)) or search(
+        rows, blocks, candidates, *sizes))
+    rows = _rows_by_corner(spark)
+    with md.cached_folds(rows, 2) as folds:
+        alone = [[r.cv_accuracy for r in find(rows, folds, refit=False)[0].collect()] for find in (md.decision_tree_search, md.random_forest_search)]
+        assert md._scores(rows, [md._decision_trees(rows), md._random_forests(rows)], folds) == alone
+    asked.clear()
+    report = md.compare_classifiers(rows, ("random_forest", "decision_tree"), num_folds=2).collect()
+    assert {r["classifier"] for r in report} == {"random_forest", "decision_tree"} and asked == [24]
+
+
 def test_saved_model_round_trip(spark, sf001, scratch):
     path = os.path.join(scratch, "model")
     known = jobs.train_scoring_model(spark, sf001, path).collect()
