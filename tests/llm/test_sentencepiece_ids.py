@@ -39,3 +39,13 @@ def test_scores_without_merges_give_the_best_sum():
         found = list(pieces.cut(text))
         assert "".join(found) == text and total(found) == best
     assert "".join(pieces.cut("abcab" * 2_000)) == "abcab" * 2_000
+
+
+def test_kept_ids_are_sent_to_python_once(spark, capsys):
+    file = jobs.tokenizer_file("piece_bpe_32k.model")
+    encode = sentencepiece.SentencePieceProcessor(model_file=file).encode
+    rows = [(1, encode("two words")), (2, None), (3, []), (4, encode("a third"))]
+    decoded = sentencepiece_ids.decode_ids(spark.createDataFrame(rows, "doc_id long, ids array<int>"), file, ["doc_id", "ids"])
+    decoded.explain()
+    assert "_text" not in capsys.readouterr().out
+    assert [tuple(r) for r in decoded.orderBy("doc_id").collect()] == [(*row, text) for row, text in zip(rows, ("two words", "", "", "a third"))]
