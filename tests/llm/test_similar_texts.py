@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lumenflow.llm import jobs, similar_texts
 from lumenflow.llm.components import connected_components
@@ -56,6 +57,22 @@ def test_all_links_are_found(spark, monkeypatch, size, percent, block):
     assert sorted(map(tuple, found.collect())) == expected(texts, size, percent)
 
 
+def test_blocks_of_one_group_are_compared_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similar_texts, "BLOCK_SHINGLES", 500)
+    words = " ".join(f"w{i}" for i in range(102))
+    texts = spark.createDataFrame([(i, f"{words} x{i}") for i in range(60)], "own_id long, text string")
+    candidates = texts.selectExpr("own_id", "own_id AS id", "own_id div 100000 AS component", "101L AS n")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():  # as with tables too large to broadcast
+        spark.conf.set(name, value)
+    try:
+        links = similar_texts._links(texts, candidates, 3, 90).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert len({row.task for row in links}) > 4
+
+
 def test_sets_give_no_more_signatures_than_links_need():
     for count in (40, 200, 1000):
         own = similar_texts.shingles(" ".join(f"w{i}" for i in range(count)), 5)
