@@ -53,6 +53,18 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(own)))}
 
 
+def byte_level_ids(tokenizer: str) -> dict[bytes, int]:
+    """The id of each token's bytes in a byte-level tokenizer file, where lower ids are merged first. Other files raise ``ValueError``."""
+    rule, symbols = json.loads(tokenizer), byte_symbols()
+    splitter, vocabulary = rule.get("pre_tokenizer") or {}, rule["model"]["vocab"]
+    ids = {bytes(symbols[c] for c in name): i for name, i in vocabulary.items()}
+    merges = (vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in rule["model"]["merges"])
+    if (rule.get("normalizer") or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter.get("add_prefix_space")
+            or any(i != at for at, i in enumerate(merges, 256))):
+        raise ValueError("the tokenizer must be a byte-level file that leaves texts as they are and numbers its merges in order")
+    return ids
+
+
 def expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The positions from each start on, as many as its size, one run after the other."""
     ends = np.cumsum(sizes)
@@ -94,13 +106,7 @@ class WordAligner:
     """Groups and linked ids of the distinct words of some texts."""
 
     def __init__(self, tokenizer: str, model: bytes):
-        rule, symbols = json.loads(tokenizer), byte_symbols()
-        splitter, vocabulary = rule.get("pre_tokenizer") or {}, rule["model"]["vocab"]
-        ids = {bytes(symbols[c] for c in name): i for name, i in vocabulary.items()}
-        merges = (vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in rule["model"]["merges"])
-        if (rule.get("normalizer") or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or splitter.get("add_prefix_space")
-                or any(i != at for at, i in enumerate(merges, 256))):
-            raise ValueError("tokens are aligned for byte-level files that leave texts as they are and number their merges in order")
+        ids = byte_level_ids(tokenizer)
         self.a = tiktoken.Encoding("a", pat_str=BYTE_LEVEL, mergeable_ranks=ids, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]

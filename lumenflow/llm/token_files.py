@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,45 +19,55 @@ from tokenizers import Tokenizer
 from lumenflow.llm import id_coder
 from lumenflow.llm.arrow import slices
 from lumenflow.llm.shipping import ship_package
+from lumenflow.llm.token_alignment import BYTE_LEVEL, byte_level_ids
 from lumenflow.llm.workers import keep
 
 #: Ids that are coded together, in whole documents; a longer document makes a longer segment.
 SEGMENT_IDS = 2 << 20
-MAX_CACHED = 400_000
-#: A run of spaces and newlines with what follows it, letters and the signs after them apart. A byte-level tokenizer
-#: never joins the end of one with the next.
-CHUNK = re.compile(r"[ \n]*(?:[^\W\d_]++(?!\w)|[^ \n]+)|[ \n]+")
-OTHER_SPACE = re.compile(r"[^\S \n]")
+
+
+def _fast_encoding(model: str) -> tiktoken.Encoding | None:
+    """The tokenizer for ``tiktoken``, which takes a third of the time, or none if only its own library gives its ids."""
+    rule = json.loads(model)
+    added = rule.get("added_tokens") or []
+    if (any(rule["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+            or any(token.get(name) for token in added for name in ("single_word", "lstrip", "rstrip"))):
+        return None
+    try:
+        ids = byte_level_ids(model)
+    except (KeyError, ValueError):
+        return None
+    return tiktoken.Encoding("ids", pat_str=BYTE_LEVEL, mergeable_ranks=ids, special_tokens={token["content"]: token["id"] for token in added})
 
 
 class TextIds:
-    """Ids of texts under a byte-level tokenizer, remembered for up to ``MAX_CACHED`` chunks of text."""
+    """Ids of whole texts under a byte-level tokenizer."""
 
     def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.chunks: dict[str, list[int]] = {}
+        self.model = model
+        self.fast = _fast_encoding(model)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.model)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        parts = [[text] if OTHER_SPACE.search(text) else CHUNK.findall(text) for text in texts]
-        new = list(set(chain.from_iterable(parts)).difference(self.chunks))
-        if len(self.chunks) + len(new) > MAX_CACHED:
-            self.chunks = {}
-            new = list(set(chain.from_iterable(parts)))
-        for at in range(0, len(new), 20_000):
-            some = new[at:at + 20_000]
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.chunks.update(zip(some, (e.ids for e in encoded), strict=True))
-        ids = [np.fromiter(chain.from_iterable(map(self.chunks.__getitem__, own)), np.uint32) for own in parts]
-        for own in parts:  # whole texts would fill the memory
-            if len(own) == 1 and len(own[0]) > 100:
-                self.chunks.pop(own[0], None)
-        return ids
+        return [self._ids(text) for text in texts]
+
+    def _ids(self, text: str) -> np.ndarray:
+        if self.fast:
+            try:
+                return self.fast.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # a run of a million spaces is too long for its regular expressions
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def _encoder_of(model: str) -> TextIds:
-    """One object for each worker process, which keeps the chunks that earlier tasks have encoded."""
+    """One object for each worker process, as a vocabulary takes a while to load."""
     return keep((TextIds, model), lambda: TextIds(model))
 
 
@@ -75,8 +86,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     The folder holds Parquet files. Each row is a segment: consecutive documents, their numbers
     of ids, and their ids in blocks of the code described in ``id_coder``. Null and empty texts
     have only the end id; rows that repeat an id are all written, and a null id comes first.
-    ``partitions`` defaults to the session's shuffle partitions. The tokenizer must be
-    byte-level, so that no token spans the end of a word and the space after it.
+    ``partitions`` defaults to the session's shuffle partitions.
     """
     model = Path(tokenizer_file).read_text(encoding="utf-8")
     ship_package(docs.sparkSession)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 
 import numpy as np
@@ -52,6 +53,24 @@ def test_files_hold_the_tokenizers_ids(spark, sf001, scratch, monkeypatch, segme
     assert not found
 
 
+@pytest.mark.parametrize("change", ["none", "prefix space", "token takes spaces", "merges out of order"])
+def test_whole_texts_have_the_tokenizers_ids(change):
+    with open(jobs.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        rule = json.load(file)
+    if change == "prefix space":
+        rule["pre_tokenizer"]["add_prefix_space"] = True
+    if change == "token takes spaces":
+        rule["added_tokens"][0]["lstrip"] = True
+    if change == "merges out of order":
+        rule["model"]["merges"].reverse()
+    encoder, tokenizer = token_files.TextIds(json.dumps(rule)), Tokenizer.from_str(json.dumps(rule))
+    assert (encoder.fast is not None) == (change == "none")
+    texts = [text or "" for text in ODD] + ["a" + " " * 1_200_000 + "b", "they'll\r\n\r\n  go", "x1_é\u2028\u200b٣", "word word  <|endoftext|>"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids.dtype == np.uint32
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_ids(docs, f"{scratch}/none", jobs.tokenizer_file("byte_bpe_50k.json"), 0)
