@@ -18,6 +18,9 @@ NAN = float("nan")
 # Lines per piece when a file is rebuilt: pieces are joined in parallel, then in order.
 RECONSTRUCT_PIECE_LINES = 4096
 
+# Words with more than this share of all distinct pairs are broadcast: at most 100,000 of them, a few MB however many pairs there are.
+COMMON_WORD_SHARE = 1e-5
+
 
 def safe_mean(total, count):
     """``total / count`` as a double, NaN (not null) when ``count`` is 0."""
@@ -155,6 +158,7 @@ def word_collocations(pairs: DataFrame) -> DataFrame:
     rows, total = pairs.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     scored = pairs
     for side, name in (("first", "a"), ("second", "b")):
-        scored = look_up(scored, pairs.groupBy(side).agg(F.sum("n").alias(name), F.count(F.lit(1)).alias("n_rows")), side, rows)
+        totals = pairs.groupBy(side).agg(F.sum("n").alias(name), F.count(F.lit(1)).alias("n_rows"))
+        scored = look_up(scored, totals, side, rows, common_share=COMMON_WORD_SHARE)
     more_than_chance = F.col("n").cast("double") * total / (F.col("a").cast("double") * F.col("b"))
     return scored.select("first", "second", "n", (F.col("n") * F.log(more_than_chance)).alias("score"))

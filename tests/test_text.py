@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from lumenflow.operators import text as ops
+from lumenflow.operators.joins import look_up
 from lumenflow.functions.text import newline_segments
 from lumenflow.plans import text as jobs
 from lumenflow.sources import text_files
@@ -153,3 +156,25 @@ def test_sql_over_views(spark):
     df = spark.createDataFrame([(1, None), (2, "a")], "id int, c string")
     out = sql_over_views(spark, "SELECT id FROM rows_seen WHERE c IS NOT NULL", rows_seen=df)
     assert [r["id"] for r in out.collect()] == [2]
+
+
+def test_collocations_of_common_and_rare_words(spark):
+    lines = [None, "", "  ", "one", "a b", "a b", "a b \x1cc", "b\u200b a", "the The, the the"] + [f"the w{i} of w{i + 1}" for i in range(400)]
+    counts = Counter(pair for line in lines for pair in itertools.pairwise((line or "").split()))
+    firsts, seconds = Counter(), Counter()
+    for (first, second), n in counts.items():
+        firsts[first] += n
+        seconds[second] += n
+    pairs = ops.word_pairs(spark.createDataFrame([(line,) for line in lines], "value string")).cache()
+    found = {(r.first, r.second): (r.n, r.score) for r in ops.word_collocations(pairs).collect()}
+    assert {pair: n for pair, (n, _) in found.items()} == counts
+    for (first, second), (n, score) in found.items():
+        assert math.isclose(score, n * math.log(n * counts.total() / (firsts[first] * seconds[second])), abs_tol=1e-9)
+
+
+def test_look_up_finds_the_same_facts_for_any_share(spark):
+    rows = spark.createDataFrame([("often", i) for i in range(50)] + [("twice", 1), ("twice", 1), (None, 2), ("unknown", 3)], "k string, v int")
+    facts = spark.createDataFrame([("often", 50, "x"), ("twice", 2, "y"), (None, 1, "z")], "k string, n_rows long, fact string")
+    want = Counter({("often", i, "x"): 1 for i in range(50)} | {("twice", 1, "y"): 2})
+    for share in (0.0, 1e-5, 0.1, 1.0):
+        assert Counter(map(tuple, look_up(rows, facts, "k", rows.count(), common_share=share).collect())) == want
