@@ -143,10 +143,15 @@ def words_by_file(lines: DataFrame) -> DataFrame:
 
 
 def word_pairs(lines: DataFrame) -> DataFrame:
-    """``first, second, n``: occurrences of each pair of neighbouring words within a line."""
+    """``first, second, n``: occurrences of each pair of neighbouring words within a line.
+
+    Pairs are counted as one text each, which makes smaller rows to shuffle; words have no spaces, so one parts them again.
+    """
     found = lines.select(words("value").alias("w")).where(F.size("w") > 1)
     pairs = F.explode(F.arrays_zip(F.expr("slice(w, 1, size(w) - 1)").alias("first"), F.expr("slice(w, 2, size(w) - 1)").alias("second")))
-    return found.select(pairs.alias("pair")).select("pair.first", "pair.second").groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    joined = found.select(pairs.alias("pair")).select(F.concat_ws(" ", "pair.first", "pair.second").alias("pair"))
+    counted = joined.groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(F.substring_index("pair", " ", 1).alias("first"), F.substring_index("pair", " ", -1).alias("second"), "n")
 
 
 def word_collocations(pairs: DataFrame) -> DataFrame:

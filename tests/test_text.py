@@ -168,6 +168,7 @@ def test_collocations_of_common_and_rare_words(spark):
     pairs = ops.word_pairs(spark.createDataFrame([(line,) for line in lines], "value string")).cache()
     found = {(r.first, r.second): (r.n, r.score) for r in ops.word_collocations(pairs).collect()}
     assert {pair: n for pair, (n, _) in found.items()} == counts
+    assert ops.word_pairs(spark.createDataFrame([], "value string")).count() == 0
     for (first, second), (n, score) in found.items():
         assert math.isclose(score, n * math.log(n * counts.total() / (firsts[first] * seconds[second])), abs_tol=1e-9)
 
